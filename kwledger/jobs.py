@@ -144,3 +144,213 @@ def blocked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
     plan = R.prepare(inputs)
     return H.blocked_corrections(plan.enriched, H.import_master(inputs.master_history))
+
+
+# ---- feed and catalog reports ---------------------------------------------
+
+from kwledger.plans import feed_reports as FR
+from kwledger.plans import master_reports as MR
+
+
+def _plan(spark: SparkSession, data_dir: str) -> R.Prepared:
+    return R.prepare(_inputs(spark, data_dir))
+
+
+def orphan_feed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed keywords no catalog row tracks; candidates for the catalog."""
+    return FR.orphan_feed_keywords(_plan(spark, data_dir))
+
+
+def missing_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog keywords without a volume, by cause."""
+    return FR.missing_volume_report(_plan(spark, data_dir))
+
+
+def secondary_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary against secondary volumes for keywords both feeds delivered."""
+    return FR.secondary_overrides(_plan(spark, data_dir))
+
+
+def feed_duplicate_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords repeated inside one feed file."""
+    return FR.feed_duplicate_keywords(_plan(spark, data_dir))
+
+
+def header_folder_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary files whose header month differs from the batch folder's."""
+    return FR.header_folder_mismatch(_plan(spark, data_dir))
+
+
+def catalog_case_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog keywords repeated for one bank in another case spelling."""
+    return FR.catalog_case_twins(_plan(spark, data_dir))
+
+
+def multi_bank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog keywords listed under several banks of one sheet."""
+    return FR.multi_bank_keywords(_plan(spark, data_dir))
+
+
+def near_miss_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan feed keywords that differ from a catalog keyword only by white space or Unicode form."""
+    return FR.near_miss_keywords(_plan(spark, data_dir))
+
+
+def catalog_coverage_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sheet's catalog that received a volume, per batch."""
+    return FR.catalog_coverage_by_sheet(_plan(spark, data_dir))
+
+
+def _batch_names(inputs: Inputs) -> list[str]:
+    # One name per delivered batch folder: a short list of months.
+    return sorted(r["batch"] for r in inputs.drop_files.select("batch").distinct().collect())
+
+
+def sheet_batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and sheet: feeds arrived, usable, row counts and outcome."""
+    inputs = _inputs(spark, data_dir)
+    return FR.sheet_batch_status(R.prepare(inputs), inputs.drop_files, _batch_names(inputs))
+
+
+def refresh_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch control totals of a full backfill."""
+    inputs = _inputs(spark, data_dir)
+    plan = R.prepare(inputs)
+    inserted = H.new_rows(plan.updates, H.import_master(inputs.master_history), plan.unit)
+    return FR.refresh_control_totals(plan, inserted, inputs.drop_files)
+
+
+def translation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog keywords linked through shared English translations."""
+    return FR.translation_clusters(_plan(spark, data_dir))
+
+
+# ---- master analytics -----------------------------------------------------
+
+PIVOT_YEAR = 2025
+SEARCH_TERM = "card"
+SAMPLE_FRACTION = 0.01
+
+
+def _master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.import_master(_inputs(spark, data_dir).master_history)
+
+
+def volume_by_bank_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total recorded volume per market, bank and month."""
+    return MR.volume_by_bank_month(_master(spark, data_dir))
+
+
+def year_to_date_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative volume per market and bank from January."""
+    return MR.year_to_date_by_bank(_master(spark, data_dir))
+
+
+def master_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the master per month."""
+    return MR.master_period_counts(_master(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword series with holes between their first and last month."""
+    return MR.series_gaps(_master(spark, data_dir))
+
+
+def keyword_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First tracked month, and first month with a volume, per market and keyword."""
+    return MR.keyword_first_seen(_master(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword-months at three times or more the previous month's volume."""
+    return MR.volume_spikes(_master(spark, data_dir))
+
+
+def keyword_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change against the previous calendar month."""
+    return MR.keyword_month_over_month(_master(spark, data_dir))
+
+
+def keyword_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change against the same month a year earlier."""
+    return MR.keyword_year_over_year(_master(spark, data_dir))
+
+
+def rolling_three_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing three-month mean volume per series."""
+    return MR.rolling_three_month_volume(_master(spark, data_dir))
+
+
+def country_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume per market and month, each keyword counted once."""
+    return MR.country_month_volume(_master(spark, data_dir))
+
+
+def top_keywords_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most searched keywords per market and month."""
+    return MR.top_keywords_by_country(_master(spark, data_dir))
+
+
+def keyword_rank_within_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each keyword within its market, bank and month."""
+    return MR.keyword_rank_within_bank(_master(spark, data_dir))
+
+
+def bank_share_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's share of its market's volume per month."""
+    return MR.bank_share_of_search(_master(spark, data_dir))
+
+
+def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume rolled up bank, segment, market, all markets."""
+    return MR.segment_rollup(_master(spark, data_dir))
+
+
+def keyword_year_pivot(spark: SparkSession, data_dir: str, year: int = PIVOT_YEAR) -> DataFrame:
+    """A year of each series' volumes as twelve month columns."""
+    return MR.keyword_year_pivot(_master(spark, data_dir), year)
+
+
+def keyword_search(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM) -> DataFrame:
+    """Master rows whose keyword contains a term, ignoring case."""
+    return MR.keyword_search(_master(spark, data_dir), term)
+
+
+def cross_market_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords tracked in several markets."""
+    return MR.cross_market_keywords(_master(spark, data_dir))
+
+
+def descriptor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords whose descriptive columns changed over time."""
+    return MR.descriptor_drift(_master(spark, data_dir))
+
+
+def history_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys recorded more than once in the history."""
+    return MR.history_duplicate_keys(_inputs(spark, data_dir).master_history)
+
+
+def history_case_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords recorded under several case spellings."""
+    return MR.history_case_split_keys(_inputs(spark, data_dir).master_history)
+
+
+def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keywords per market and month."""
+    return MR.approx_distinct_keywords(_master(spark, data_dir))
+
+
+def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate volume percentiles per market."""
+    return MR.approx_volume_quantiles(_master(spark, data_dir))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords carrying at least one percent of their market's volume."""
+    return MR.heavy_keywords(_master(spark, data_dir))
+
+
+def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """A one-percent Bernoulli sample of master rows."""
+    return MR.sample_master(_master(spark, data_dir), fraction)
