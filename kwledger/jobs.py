@@ -354,3 +354,45 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """A one-percent Bernoulli sample of master rows."""
     return MR.sample_master(_master(spark, data_dir), fraction)
+
+
+# ---- streaming ------------------------------------------------------------
+
+from kwledger.streaming import drops as ST
+
+
+def _listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The listing table itself is the landing folder's only listing file.
+    return ST.read_drop_stream(spark, data_dir, "drop_files.parquet")
+
+
+def stream_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate files as they land; returns the accumulated rejection log."""
+    inputs = _inputs(spark, data_dir)
+    run_dir = new_run_dir(spark, "validation-log")
+    query = ST.start_validation_log(
+        _listing_stream(spark, data_dir), inputs.feed_cells, inputs.catalog_cells, f"{run_dir}/log", f"{run_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/log")
+
+
+def stream_batch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files arrived per batch and UTC day, maintained as files land."""
+    run_dir = new_run_dir(spark, "arrivals")
+    query = ST.start_batch_arrivals(_listing_stream(spark, data_dir), f"{run_dir}/summary", f"{run_dir}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/summary")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply deliveries to the master as they land; returns the master after all of them."""
+    inputs = _inputs(spark, data_dir)
+    run_dir = new_run_dir(spark, "incremental")
+    master_path = f"{run_dir}/master"
+    R.import_master_table(inputs, master_path)
+    query = ST.start_incremental_refresh(
+        _listing_stream(spark, data_dir), inputs, master_path, f"{run_dir}/state", f"{run_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return M.master_view(M.read_master(spark, master_path))

@@ -24,7 +24,7 @@ _KEY = (
 # {files_where} selects batches; {catalog} picks catalog_std or catalog_legacy.
 _PIPELINE = """
 WITH files AS (
-  SELECT DISTINCT ON (file_id) file_id, path, batch, feed,
+  SELECT DISTINCT ON (file_id) file_id, path, {batch_expr} AS batch, feed,
          left(file_name, length(file_name) - 5) AS sheet, arrived_at
   FROM drop_files
   WHERE suffix(file_name, '.xlsx') AND NOT starts_with(file_name, '.') AND NOT starts_with(file_name, '~$')
@@ -164,9 +164,9 @@ final_master AS (
 _KEY_MATCH = " AND ".join(f"i.{c} IS NOT DISTINCT FROM w.{c}" for c in _KEY.split(", "))
 
 
-def _pipeline(files_where: str = "true", catalog: str = "catalog_std") -> str:
+def _pipeline(files_where: str = "true", catalog: str = "catalog_std", batch_expr: str = "batch") -> str:
     return (
-        _PIPELINE.format(files_where=files_where, catalog=catalog)
+        _PIPELINE.format(files_where=files_where, catalog=catalog, batch_expr=batch_expr)
         .replace("MONTHS", _MONTHS)
         .replace("FOLD_KEYWORDS", _FOLD.format("r.keywords"))
         .replace("FOLD_CATALOG", _FOLD.format("c.keywords"))
@@ -192,3 +192,10 @@ REFRESH_NEW_ROWS_SQL = _ALL + _KEY.join(["SELECT ", ", date, search_volume, batc
 MONTHLY_REFRESH_SQL = _pipeline("batch = '2026-12'") + "SELECT * FROM final_master"
 MASTER_AFTER_BATCH_SQL = _pipeline("batch <= '2026-11'") + "SELECT * FROM final_master"
 LEGACY_DEFAULTS_REFRESH_SQL = _pipeline(catalog="catalog_legacy") + "SELECT * FROM final_master"
+
+# Daily deliveries: the UTC arrival day leads the batch name, so the run unit
+# orders by day first and each day's files of a batch form their own unit.
+INCREMENTAL_REFRESH_SQL = (
+    _pipeline(batch_expr="strftime(timezone('UTC', arrived_at), '%Y-%m-%d') || '|' || batch")
+    + "SELECT * FROM final_master"
+)
