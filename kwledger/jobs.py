@@ -396,3 +396,28 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return M.master_view(M.read_master(spark, master_path))
+
+
+# ---- workbook export --------------------------------------------------------
+
+from kwledger.sources import workbooks as WB
+
+
+def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each batch and sheet's merged volumes as a workbook; returns the rows read back."""
+    plan = _plan(spark, data_dir)
+    folder = out_dir or new_run_dir(spark, "updates")
+    rows = plan.merged.join(plan.manifest.select("batch", "sheet", "volume_header"), ["batch", "sheet"])
+    WB.export_workbooks(rows, folder).write.parquet(f"{folder}/_written")
+    cells = WB.read_workbooks(spark, folder)
+    file_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 2)
+    batch_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 1)
+    headers = cells.where(F.col("row_no") == 1).select("path", F.get("cells", 1).alias("volume_header"))
+    data = cells.where(F.col("row_no") >= 2).select(
+        "path",
+        F.get("cells", 0).alias("keywords"),
+        F.get("cells", 1).cast("long").alias("search_volume"),
+    )
+    return data.join(headers, "path").select(
+        batch_part.alias("batch"), file_part.alias("sheet"), "keywords", "search_volume", "volume_header"
+    )
