@@ -9,6 +9,7 @@ from kwledger import schema as S
 from kwledger.functions import fold_keyword
 from kwledger.functions.text import loose_form
 from kwledger.plans.refresh import Prepared
+from kwledger.session import ship_package
 
 
 def _catalog_keys(plan: Prepared) -> DataFrame:
@@ -126,6 +127,7 @@ def multi_bank_keywords(plan: Prepared) -> DataFrame:
 
 def near_miss_keywords(plan: Prepared) -> DataFrame:
     """Orphan feed keywords equal to a catalog keyword once white space and Unicode form are ignored."""
+    ship_package(plan.catalog.sparkSession)
     orphans = orphan_feed_keywords(plan).where(F.col("keywords").isNotNull()).select(
         *plan.unit, "sheet", F.col("keywords").alias("feed_keyword")
     ).withColumn("loose", loose_form(F.col("feed_keyword")))

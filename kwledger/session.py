@@ -81,3 +81,33 @@ def ensure_local_dir(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as --py-files would).
+
+    Jobs that run Python inside tasks (workbook codecs, pandas UDFs) call this
+    once per SparkContext; the zip goes to the shared work folder and Spark
+    distributes it to executors.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "kwledger.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
