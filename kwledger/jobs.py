@@ -421,3 +421,26 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return data.join(headers, "path").select(
         batch_part.alias("batch"), file_part.alias("sheet"), "keywords", "search_volume", "volume_header"
     )
+
+
+# ---- estimates ----------------------------------------------------------------
+
+from kwledger.plans import models as ML
+
+
+def forecast_next_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's volume per keyword series, from a damped linear trend."""
+    return ML.forecast_next_month(_master(spark, data_dir))
+
+
+def impute_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the master's blank volumes."""
+    return ML.impute_missing_volumes(_master(spark, data_dir))
+
+
+def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyword group for each orphan feed keyword, learned from the catalog."""
+    plan = _plan(spark, data_dir)
+    model = ML.train_grouping_model(plan.catalog)
+    orphans = FR.orphan_feed_keywords(plan).select("sheet", "keywords")
+    return ML.suggest_grouping(model, orphans)
