@@ -9,13 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans at runtime: it broadcasts a join
-# side only after measuring it below the threshold, splits skewed join
-# partitions, and coalesces or splits shuffle partitions to a target size.
+# side only after measuring it below spark.sql.autoBroadcastJoinThreshold (left
+# at its 10MB default), splits skewed join partitions, and coalesces or splits
+# shuffle partitions to a target size.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +35,9 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # Local mode runs every task in the driver JVM.
+        conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
