@@ -99,10 +99,19 @@ def _previous(offset_from: int, offset_to: int) -> Window:
     return _series_window().rangeBetween(offset_from, offset_to)
 
 
+def _previous_month_volume() -> F.Column:
+    """Volume of the series' row in the calendar month before (none for rows without a month).
+
+    Range frames treat null order keys as peers, so rows without a calendar
+    month are excluded explicitly.
+    """
+    prev = F.max(F.struct(F.col(_IDX), F.col("search_volume"))).over(_previous(-1, -1))
+    return F.when(F.col(_IDX).isNotNull(), prev["search_volume"])
+
+
 def volume_spikes(master: DataFrame, factor: int = 3, floor: int = 10) -> DataFrame:
     """Keyword-months whose volume reached `factor` times the previous month's (at least `floor`)."""
-    prev = F.max(F.struct(F.col(_IDX), F.col("search_volume"))).over(_previous(-1, -1))
-    df = _with_index(master).withColumn("prev_volume", prev["search_volume"])
+    df = _with_index(master).withColumn("prev_volume", _previous_month_volume())
     return df.where(
         (F.col("prev_volume") >= floor) & (F.col("search_volume") >= F.col("prev_volume") * factor)
     ).select(
@@ -123,8 +132,7 @@ def _change_columns(df: DataFrame, prev_col: str) -> DataFrame:
 
 def keyword_month_over_month(master: DataFrame) -> DataFrame:
     """Each series' volume against the calendar month before."""
-    prev = F.max(F.struct(F.col(_IDX), F.col("search_volume"))).over(_previous(-1, -1))
-    df = _with_index(master).withColumn("prev_volume", prev["search_volume"])
+    df = _with_index(master).withColumn("prev_volume", _previous_month_volume())
     return _change_columns(df, "prev_volume").select(
         *S.SERIES, "year", "month", "search_volume", "prev_volume", "change", "pct_change"
     )
@@ -134,7 +142,8 @@ def keyword_year_over_year(master: DataFrame) -> DataFrame:
     """Each series' volume against the same month name a year earlier."""
     w = Window.partitionBy(*S.SERIES, "month").orderBy("year").rangeBetween(-1, -1)
     prev = F.max(F.struct(F.col("year"), F.col("search_volume"))).over(w)
-    df = master.withColumn("prev_year_volume", prev["search_volume"])
+    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
+    df = master.withColumn("prev_year_volume", F.when(dated, prev["search_volume"]))
     return _change_columns(df, "prev_year_volume").select(
         *S.SERIES, "year", "month", "search_volume", "prev_year_volume", "change", "pct_change"
     )
@@ -143,13 +152,14 @@ def keyword_year_over_year(master: DataFrame) -> DataFrame:
 def rolling_three_month_volume(master: DataFrame) -> DataFrame:
     """Trailing three-calendar-month mean of each series' non-null volumes."""
     w = _previous(-2, 0)
+    dated = F.col(_IDX).isNotNull()
     used = F.size(F.collect_set(F.when(F.col("search_volume").isNotNull(), F.col(_IDX))).over(w))
     return _with_index(master).select(
         *S.SERIES,
         "year",
         "month",
-        F.avg("search_volume").over(w).cast("double").alias("avg_volume"),
-        used.cast("int").alias("months_used"),
+        F.when(dated, F.avg("search_volume").over(w)).cast("double").alias("avg_volume"),
+        F.when(dated, used).otherwise(F.lit(0)).cast("int").alias("months_used"),
     )
 
 

@@ -59,7 +59,8 @@ def test_job_matches_reference_sql(spark, sf_small, name):
 
 
 ODD = ["merge_feeds", "enrich_catalog", "import_master", "backfill_refresh", "feed_duplicate_keywords",
-       "history_duplicate_keys", "keyword_month_over_month", "sheet_batch_status", "validate_inputs"]
+       "history_duplicate_keys", "keyword_month_over_month", "keyword_year_over_year",
+       "rolling_three_month_volume", "volume_spikes", "sheet_batch_status", "validate_inputs"]
 
 
 @pytest.mark.parametrize("name", ODD)
