@@ -444,3 +444,8 @@ def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ML.train_grouping_model(plan.catalog)
     orphans = FR.orphan_feed_keywords(plan).select("sheet", "keywords")
     return ML.suggest_grouping(model, orphans)
+
+
+def keyword_grouping_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume per market, keyword group and month, each keyword counted once."""
+    return MR.keyword_grouping_volume(_master(spark, data_dir))

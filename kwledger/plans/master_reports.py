@@ -378,3 +378,23 @@ def heavy_keywords(master: DataFrame, min_share: float = 0.01) -> DataFrame:
 def sample_master(master: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
     """Bernoulli sample: every row independently with probability `fraction`."""
     return master.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def keyword_grouping_volume(master: DataFrame) -> DataFrame:
+    """Volume per market, keyword group and month, each keyword once at its largest figure."""
+    group = ["country", "keywords_grouping", "year", "month"]
+    per_keyword = (
+        _keyword_volumes(master, group)
+        .groupBy(*group)
+        .agg(F.count("*").alias("distinct_keywords"), F.sum("volume").alias("total_volume"))
+    )
+    banks = (
+        master.where(F.col("keywords").isNotNull())
+        .groupBy(*[F.col(c).alias(f"b_{c}") for c in group])
+        .agg(F.countDistinct("bank").alias("banks"))
+    )
+    cond = None
+    for c in group:
+        term = F.col(c).eqNullSafe(F.col(f"b_{c}"))
+        cond = term if cond is None else cond & term
+    return per_keyword.join(banks, cond).select(*group, "distinct_keywords", "total_volume", "banks")

@@ -542,3 +542,16 @@ SELECT DISTINCT f.batch, f.sheet, f.x AS feed_keyword, c.x AS catalog_keyword
 FROM loose f JOIN loose c ON f.side = 'feed' AND c.side = 'catalog' AND f.sheet = c.sheet AND f.lx = c.lx
 WHERE f.x <> c.x
 """
+
+KEYWORD_GROUPING_VOLUME_SQL = _ALL + f"""
+, kv AS (SELECT country, keywords_grouping, year, month, {_FOLD.format("keywords")} AS keyword,
+                max(search_volume) AS volume
+         FROM imported WHERE keywords IS NOT NULL GROUP BY ALL)
+SELECT k.country, k.keywords_grouping, k.year, k.month, count(*) AS distinct_keywords, sum(volume) AS total_volume,
+       any_value(b.banks) AS banks
+FROM kv k JOIN (SELECT country, keywords_grouping, year, month, count(DISTINCT bank) AS banks
+                FROM imported WHERE keywords IS NOT NULL GROUP BY ALL) b
+  ON b.country IS NOT DISTINCT FROM k.country AND b.keywords_grouping IS NOT DISTINCT FROM k.keywords_grouping
+ AND b.year IS NOT DISTINCT FROM k.year AND b.month IS NOT DISTINCT FROM k.month
+GROUP BY k.country, k.keywords_grouping, k.year, k.month
+"""
