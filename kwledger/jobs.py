@@ -143,7 +143,7 @@ def blocked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes offered for recorded keys that the insert-only rule ignores."""
     inputs = _inputs(spark, data_dir)
     plan = R.prepare(inputs)
-    return H.blocked_corrections(plan.enriched, H.import_master(inputs.master_history))
+    return H.blocked_corrections(plan.enriched, H.import_master(inputs.master_history, ("search_volume",)))
 
 
 # ---- feed and catalog reports ---------------------------------------------
@@ -216,7 +216,7 @@ def refresh_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch control totals of a full backfill."""
     inputs = _inputs(spark, data_dir)
     plan = R.prepare(inputs)
-    inserted = H.new_rows(plan.updates, H.import_master(inputs.master_history), plan.unit)
+    inserted = H.new_rows(plan.updates, H.import_master(inputs.master_history, payload=()), plan.unit)
     return FR.refresh_control_totals(plan, inserted, inputs.drop_files)
 
 
@@ -232,8 +232,12 @@ SEARCH_TERM = "card"
 SAMPLE_FRACTION = 0.01
 
 
-def _master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.import_master(_inputs(spark, data_dir).master_history)
+def _master(spark: SparkSession, data_dir: str, payload: tuple = ("search_volume",)) -> DataFrame:
+    """The imported master with only the payload columns a report reads."""
+    return H.import_master(_inputs(spark, data_dir).master_history, payload)
+
+
+_FULL = ("date", "search_volume", "remarks")
 
 
 def volume_by_bank_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +252,7 @@ def year_to_date_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the master per month."""
-    return MR.master_period_counts(_master(spark, data_dir))
+    return MR.master_period_counts(_master(spark, data_dir, ("date", "search_volume")))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +317,7 @@ def keyword_year_pivot(spark: SparkSession, data_dir: str, year: int = PIVOT_YEA
 
 def keyword_search(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM) -> DataFrame:
     """Master rows whose keyword contains a term, ignoring case."""
-    return MR.keyword_search(_master(spark, data_dir), term)
+    return MR.keyword_search(_master(spark, data_dir, _FULL), term)
 
 
 def cross_market_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +357,7 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """A one-percent Bernoulli sample of master rows."""
-    return MR.sample_master(_master(spark, data_dir), fraction)
+    return MR.sample_master(_master(spark, data_dir, _FULL), fraction)
 
 
 # ---- streaming ------------------------------------------------------------
@@ -435,7 +439,7 @@ def forecast_next_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the master's blank volumes."""
-    return ML.impute_missing_volumes(_master(spark, data_dir))
+    return ML.impute_missing_volumes(_master(spark, data_dir, ("date", "search_volume")))
 
 
 def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,17 @@ def catalog_headers(catalog_cells: DataFrame) -> DataFrame:
     """One row per worksheet with its header cells (row 1)."""
     return (
         catalog_cells.where(F.col("row_no") == 1)
-        .groupBy(F.col("worksheet").alias("sheet"))
-        .agg(F.max("cells").alias("header"))
+        .select(F.col("worksheet").alias("sheet"), F.col("cells").alias("header"))
+        .distinct()
     )
 
 
 def _catalog_data(catalog_cells: DataFrame) -> DataFrame:
+    # Copies of a catalog row are identical: a hash distinct removes them.
     return (
         catalog_cells.where(F.col("row_no") >= 2)
         .select(F.col("worksheet").alias("sheet"), "row_no", "cells")
-        .dropDuplicates(["sheet", "row_no"])
+        .distinct()
     )
 
 

@@ -41,8 +41,8 @@ def file_facts(feed_cells: DataFrame) -> DataFrame:
     )
     headers = (
         feed_cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") == 1))
-        .groupBy("file_id")
-        .agg(F.max("cells").alias("header"))
+        .select("file_id", F.col("cells").alias("header"))
+        .distinct()
     )
     return has_keywords.join(headers, "file_id", "full")
 
@@ -98,10 +98,12 @@ def data_rows(feed_cells: DataFrame, valid: DataFrame, unit=UNIT) -> DataFrame:
     sheet, row_no, keywords (raw cell), volume_text (raw cell), volume_header,
     volume_ok, search_volume.
     """
+    # Copies of a worksheet row are identical, so a hash distinct removes them
+    # (dropDuplicates would sort, as it keeps the array column as a payload).
     rows = (
         feed_cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") >= 2))
         .select("file_id", "row_no", "cells")
-        .dropDuplicates(["file_id", "row_no"])
+        .distinct()
     )
     files = valid.select("file_id", *unit, "feed", "sheet", "volume_header")
     decoded = rows.join(files, "file_id").select(
@@ -165,11 +167,9 @@ def merge_feeds(rows: DataFrame, manifest: DataFrame, unit=UNIT) -> DataFrame:
     in one task.
     """
     keys = [*unit, "sheet"]
-    primary = rows.where(F.col("source") == "primary")
-    secondary = rows.where(F.col("source") == "secondary").join(
-        manifest.select(*keys), keys, "left_semi"
-    )
-    stacked = primary.unionByName(secondary).select(
+    # Every primary row has its manifest row, so one semi-join keeps all of
+    # them and drops the secondary rows of sheets without a valid primary file.
+    stacked = rows.join(manifest.select(*keys), keys, "left_semi").select(
         *keys,
         fold_keyword("keywords").alias("keywords"),
         F.struct(

@@ -14,27 +14,36 @@ from kwledger import schema as S
 from kwledger.operators.feeds import UNIT
 
 
-def import_master(history: DataFrame) -> DataFrame:
+def import_master(history: DataFrame, payload: tuple = ("date", "search_volume", "remarks")) -> DataFrame:
     """One row per key: the row with the highest row_no, whole; date loses its time.
 
     The keep-last is a grouped max over a struct led by row_no, so repeated
-    keys collapse with map-side partial aggregation before the shuffle.
+    keys collapse with map-side partial aggregation before the shuffle. The
+    struct buffer makes Spark aggregate by sorting; grouping by a hash of the
+    key first lets most comparisons stop at one long (equality is still
+    decided by all thirteen columns, so a hash collision changes nothing).
+
+    `payload` names the non-key columns to carry. Reports that need only the
+    volume pass ("search_volume",), so the scan and the shuffle skip dates and
+    long remarks (pruning cannot see through the struct otherwise).
     """
-    rest = [c for c in S.IMPORTED if c not in S.KEY]
+    kept = F.max(F.struct("row_no", *payload)).alias("kept")
+    out = [F.to_date("kept.date").alias("date") if c == "date" else F.col(f"kept.{c}").alias(c) for c in payload]
     return (
-        history.groupBy(*S.KEY)
-        .agg(F.max(F.struct(*rest)).alias("kept"))
-        .select(
-            "kept.row_no",
-            *S.KEY,
-            F.to_date("kept.date").alias("date"),
-            "kept.search_volume",
-            "kept.remarks",
-        )
-        .select(*S.IMPORTED)
+        history.groupBy(key_hash(), *S.KEY)
+        .agg(kept)
+        .select("kept.row_no", *S.KEY, *out)
     )
 
 
+def key_hash() -> F.Column:
+    """A 64-bit hash of the thirteen key columns that tells null from any text."""
+    parts = []
+    for c in S.KEY:
+        parts += [F.col(c).isNull(), F.coalesce(F.col(c).cast("string"), F.lit(""))]
+    return F.xxhash64(*parts).alias("_key_hash")
+
+
 def pick_updates(updates: DataFrame, unit=UNIT) -> DataFrame:
     """One update per key: the earliest unit, then greatest sheet, then highest row_no."""
     order = [F.col(c).asc() for c in unit] + [F.col("sheet").desc(), F.col("row_no").desc()]

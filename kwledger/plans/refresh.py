@@ -20,6 +20,7 @@ from kwledger.operators import feeds as FD
 from kwledger.operators import history as H
 from kwledger.operators.files import list_feed_files
 from kwledger.sources import master_table as M
+from kwledger.session import work_dir
 from kwledger.sources.tables import Inputs
 
 
@@ -72,7 +73,11 @@ def prepare(
     if batch_filter is not None:
         files = files.where(batch_filter)
     if checked is None:
-        checked = FD.check_files(files, inputs.feed_cells, inputs.catalog_cells)
+        # One row per file, read by every later step: checkpoint it once
+        # (reliably, in the shared checkpoint folder) instead of recomputing
+        # the per-file scans for each consumer.
+        work_dir(inputs.feed_cells.sparkSession)
+        checked = FD.check_files(files, inputs.feed_cells, inputs.catalog_cells).checkpoint()
     valid = FD.valid_files(checked)
     rows = FD.data_rows(inputs.feed_cells, valid, unit)
     feed_rows = FD.feed_rows(rows, unit)
@@ -113,10 +118,13 @@ def refresh(
     key the recorded row wins, then the earliest unit, the greatest sheet and
     the highest catalog row.
     """
-    first = prepare(inputs, batch_filter, legacy_defaults, files, unit)
-    first.checked.write.parquet(f"{run_dir}/file_checks")
+    if files is None:
+        files = list_feed_files(inputs.drop_files)
+    if batch_filter is not None:
+        files = files.where(batch_filter)
+    FD.check_files(files, inputs.feed_cells, inputs.catalog_cells).write.parquet(f"{run_dir}/file_checks")
     checked = spark.read.parquet(f"{run_dir}/file_checks")
-    plan = prepare(inputs, batch_filter, legacy_defaults, first.files, unit, checked=checked)
+    plan = prepare(inputs, None, legacy_defaults, files, unit, checked=checked)
     plan.rejected.write.parquet(f"{run_dir}/rejected_files")
     plan.quarantined.write.parquet(f"{run_dir}/quarantined_rows")
 
@@ -134,7 +142,7 @@ def refresh(
 def backfill_new_rows(inputs: Inputs, batch_filter: Column | None = None, legacy_defaults: bool = False) -> DataFrame:
     """Rows a backfill of the selected batches inserts, as a lazy plan (no writes)."""
     plan = prepare(inputs, batch_filter, legacy_defaults)
-    master = H.import_master(inputs.master_history)
+    master = H.import_master(inputs.master_history, payload=())
     return H.new_rows(plan.updates, master, plan.unit).select(
         *S.KEY, "date", "search_volume", *plan.unit, "sheet"
     )
