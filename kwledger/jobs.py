@@ -453,3 +453,13 @@ def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_grouping_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per market, keyword group and month, each keyword counted once."""
     return MR.keyword_grouping_volume(_master(spark, data_dir))
+
+
+def feed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and sheet: merged volume split into catalogued and orphan keywords."""
+    return FR.feed_volume_reconciliation(_plan(spark, data_dir))
+
+
+def bank_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's monthly volume per market against the month before."""
+    return MR.bank_volume_change(_master(spark, data_dir))

@@ -245,3 +245,31 @@ def translation_clusters(plan: Prepared) -> DataFrame:
     labels = connected_components(nodes, links)
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("size"))
     return labels.join(sizes, "cluster").select("node", "cluster", "size")
+
+
+def feed_volume_reconciliation(plan: Prepared) -> DataFrame:
+    """Per batch and sheet: where the merged volume goes.
+
+    merged_volume splits exactly into matched_volume (keywords the catalog
+    tracks, which reach the update rows) and orphan_volume (keywords the
+    refresh drops); from_secondary counts merged keywords the secondary feed
+    supplied.
+    """
+    keys = [*plan.unit, "sheet"]
+    orphans = orphan_feed_keywords(plan).select(*keys, "keywords").withColumn("orphan", F.lit(True))
+    cond = F.col("keywords").eqNullSafe(F.col("o_keywords"))
+    for c in keys:
+        cond = cond & (F.col(c) == F.col(f"o_{c}"))
+    tagged = plan.merged.join(
+        orphans.select(*[F.col(c).alias(f"o_{c}") for c in keys], F.col("keywords").alias("o_keywords"), "orphan"),
+        cond,
+        "left",
+    )
+    is_orphan = F.coalesce(F.col("orphan"), F.lit(False))
+    return tagged.groupBy(*keys).agg(
+        F.count("*").alias("merged_keywords"),
+        F.sum((F.col("source") == "secondary").cast("long")).alias("from_secondary"),
+        F.coalesce(F.sum("search_volume"), F.lit(0)).cast("long").alias("merged_volume"),
+        F.coalesce(F.sum(F.when(~is_orphan, F.col("search_volume"))), F.lit(0)).cast("long").alias("matched_volume"),
+        F.coalesce(F.sum(F.when(is_orphan, F.col("search_volume"))), F.lit(0)).cast("long").alias("orphan_volume"),
+    )

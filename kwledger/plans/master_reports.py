@@ -398,3 +398,20 @@ def keyword_grouping_volume(master: DataFrame) -> DataFrame:
         term = F.col(c).eqNullSafe(F.col(f"b_{c}"))
         cond = term if cond is None else cond & term
     return per_keyword.join(banks, cond).select(*group, "distinct_keywords", "total_volume", "banks")
+
+
+def bank_volume_change(master: DataFrame) -> DataFrame:
+    """Each bank's total volume per market and month against the calendar month before.
+
+    prev_volume is null when the bank has no rows in that market the month
+    before; change and pct_change follow (pct_change null when prev is 0).
+    """
+    per_bank = volume_by_bank_month(master).select("country", "bank", "year", "month", F.col("total_volume").alias("bank_volume"))
+    idx = month_index(F.col("year"), F.col("month"))
+    w = Window.partitionBy("country", "bank").orderBy(idx).rangeBetween(-1, -1)
+    prev = F.max(F.struct(idx, F.col("bank_volume"))).over(w)
+    df = per_bank.withColumn("prev_volume", F.when(idx.isNotNull(), prev["bank_volume"]))
+    change = F.col("bank_volume") - F.col("prev_volume")
+    return df.withColumn("change", change).withColumn(
+        "pct_change", F.when(F.col("prev_volume") != 0, change / F.col("prev_volume")).cast("double")
+    )

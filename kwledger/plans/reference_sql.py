@@ -555,3 +555,25 @@ FROM kv k JOIN (SELECT country, keywords_grouping, year, month, count(DISTINCT b
  AND b.year IS NOT DISTINCT FROM k.year AND b.month IS NOT DISTINCT FROM k.month
 GROUP BY k.country, k.keywords_grouping, k.year, k.month
 """
+
+FEED_VOLUME_RECONCILIATION_SQL = ORPHAN_FEED_KEYWORDS_SQL.replace(
+    "SELECT m.* FROM merged m", ", orphans AS (SELECT m.* FROM merged m", 1
+) + """)
+SELECT m.batch, m.sheet, count(*) AS merged_keywords, count(*) FILTER (WHERE m.source = 'secondary') AS from_secondary,
+       coalesce(sum(m.search_volume), 0) AS merged_volume,
+       coalesce(sum(m.search_volume) FILTER (WHERE o.sheet IS NULL), 0) AS matched_volume,
+       coalesce(sum(m.search_volume) FILTER (WHERE o.sheet IS NOT NULL), 0) AS orphan_volume
+FROM merged m LEFT JOIN orphans o
+  ON o.batch = m.batch AND o.sheet = m.sheet AND o.keywords IS NOT DISTINCT FROM m.keywords
+GROUP BY m.batch, m.sheet
+"""
+
+BANK_VOLUME_CHANGE_SQL = _ALL + f"""
+, b AS (SELECT country, bank, year, month, sum(search_volume) AS bank_volume, {_IDX.format("imported")} AS ix
+        FROM imported GROUP BY country, bank, year, month)
+SELECT a.country, a.bank, a.year, a.month, a.bank_volume, p.bank_volume AS prev_volume,
+       a.bank_volume - p.bank_volume AS change,
+       CASE WHEN p.bank_volume <> 0 THEN CAST(a.bank_volume - p.bank_volume AS DOUBLE) / p.bank_volume END AS pct_change
+FROM b a LEFT JOIN b p ON p.country IS NOT DISTINCT FROM a.country AND p.bank IS NOT DISTINCT FROM a.bank
+                      AND p.ix = a.ix - 1
+"""
