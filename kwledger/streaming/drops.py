@@ -20,6 +20,7 @@ from kwledger.functions import utc_day
 from kwledger.operators import feeds as FD
 from kwledger.operators.files import list_feed_files
 from kwledger.plans import refresh as R
+from kwledger.session import path_exists
 from kwledger.sources import master_table as M
 from kwledger.sources.tables import Inputs
 
@@ -138,12 +139,9 @@ def start_incremental_refresh(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         files = list_feed_files(batch)
-        try:
+        if path_exists(spark, processed_path):
             seen = spark.read.parquet(processed_path).select("file_id")
             files = files.join(seen, "file_id", "left_anti")
-        except Exception as exc:  # the table does not exist before the first delivery
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
         run_dir = f"{state_dir}/runs/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
         files.write.parquet(f"{run_dir}/files")
         files = spark.read.parquet(f"{run_dir}/files").withColumn("delivery", utc_day(F.col("arrived_at")))
