@@ -395,10 +395,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "incremental")
     master_path = f"{run_dir}/master"
     R.import_master_table(inputs, master_path)
-    query = ST.start_incremental_refresh(
-        _listing_stream(spark, data_dir), inputs, master_path, f"{run_dir}/state", f"{run_dir}/checkpoint"
-    )
+    state = f"{run_dir}/state"
+    query = ST.start_incremental_refresh(_listing_stream(spark, data_dir), inputs, master_path, state, f"{run_dir}/checkpoint")
     query.awaitTermination()
+    ST.apply_complete_deliveries(spark, inputs, master_path, state, ST.cutoff_day())
     return M.master_view(M.read_master(spark, master_path))
 
 

@@ -118,39 +118,71 @@ def start_batch_arrivals(drops: DataFrame, table_path: str, checkpoint: str) ->
     )
 
 
+def apply_complete_deliveries(
+    spark: SparkSession, inputs: Inputs, master_path: str, state_dir: str, before_day
+) -> int:
+    """Apply every received delivery whose UTC day is before `before_day`, once.
+
+    A delivery is all files that arrived on one UTC day. Days are applied in
+    order, each batch with only that day's files. Returns the number of files
+    applied. Safe to repeat: applied files are logged, and the master append
+    is insert-if-absent, so a replay after a failure inserts nothing twice.
+    """
+    received_path, applied_path = f"{state_dir}/received_files", f"{state_dir}/applied_files"
+    if not path_exists(spark, received_path):
+        return 0
+    due = spark.read.parquet(received_path).where(F.col("delivery") < F.lit(before_day))
+    if path_exists(spark, applied_path):
+        due = due.join(spark.read.parquet(applied_path).select("file_id"), "file_id", "left_anti")
+    run_dir = f"{state_dir}/runs/{uuid.uuid4().hex[:12]}"
+    due.write.parquet(f"{run_dir}/files")
+    files = spark.read.parquet(f"{run_dir}/files")
+    n = files.count()
+    if n:
+        R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
+        files.select("file_id", "delivery").write.mode("append").parquet(applied_path)
+    return n
+
+
 def start_incremental_refresh(
     drops: DataFrame,
     inputs: Inputs,
     master_path: str,
     state_dir: str,
     checkpoint: str,
+    before_day=None,
 ) -> StreamingQuery:
     """Keep the master current as deliveries land.
 
-    Each micro-batch holds whole deliveries: the files that arrived on one UTC
-    day. A file listed again in a later micro-batch is skipped through the
-    processed-files table. Deliveries apply in day order and, within a day, in
-    batch order, each batch using only that delivery's files (the delivery day
-    leads the refresh's run unit). The master append is insert-if-absent, so a
-    micro-batch replayed after a failure appends nothing twice.
+    Every trigger appends the newly listed counted files (each file once, even
+    if listed again later) to a received-files table, then applies the
+    deliveries that are complete: all files that arrived on a UTC day before
+    `before_day` (by default the run's current UTC date). So a delivery is
+    always applied whole, even when its files are listed across several
+    triggers, and a backlog of days is applied day by day in one run. Call
+    `apply_complete_deliveries` after the query ends to apply days that
+    completed without new files arriving.
     """
     spark = drops.sparkSession
-    processed_path = f"{state_dir}/processed_files"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        files = list_feed_files(batch)
-        if path_exists(spark, processed_path):
-            seen = spark.read.parquet(processed_path).select("file_id")
-            files = files.join(seen, "file_id", "left_anti")
-        run_dir = f"{state_dir}/runs/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
-        files.write.parquet(f"{run_dir}/files")
-        files = spark.read.parquet(f"{run_dir}/files").withColumn("delivery", utc_day(F.col("arrived_at")))
-        R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
-        files.select("file_id", "arrived_at").write.mode("append").parquet(processed_path)
+    received_path = f"{state_dir}/received_files"
+
+    def receive(batch: DataFrame, epoch_id: int) -> None:
+        files = list_feed_files(batch).withColumn("delivery", utc_day(F.col("arrived_at")))
+        if path_exists(spark, received_path):
+            files = files.join(spark.read.parquet(received_path).select("file_id"), "file_id", "left_anti")
+        files.write.mode("append").parquet(received_path)
+        apply_complete_deliveries(spark, inputs, master_path, state_dir, cutoff_day(before_day))
 
     return (
-        drops.writeStream.foreachBatch(apply)
+        drops.writeStream.foreachBatch(receive)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def cutoff_day(before_day=None):
+    """The first UTC day not yet complete: `before_day`, or today in UTC."""
+    import datetime as dt
+
+    return before_day or dt.datetime.now(dt.timezone.utc).date()

@@ -19,28 +19,37 @@ def _land(inputs, landing, days):
 
 def test_incremental_refresh_restart_equals_one_pass(spark, sf_small, tmp_path):
     inputs = Inputs.load(spark, sf_small)
-    days = sorted(r[0] for r in inputs.drop_files.select(utc_day(F.col("arrived_at"))).distinct().collect())
-    half = len(days) // 2
+    day = utc_day(F.col("arrived_at"))
+    days = sorted(r[0] for r in inputs.drop_files.select(day).distinct().collect())
+    split = days[len(days) // 2]
     landing = str(tmp_path / "landing")
-
-    def run(master, state):
-        query = ST.start_incremental_refresh(
-            ST.read_drop_stream(spark, landing), inputs, master, state, str(tmp_path / f"ckpt-{os.path.basename(master)}")
-        )
-        query.awaitTermination()
-
     restarted = str(tmp_path / "restarted")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     R.import_master_table(inputs, restarted)
-    _land(inputs, landing, days[:half])
-    run(restarted, str(tmp_path / "state-r"))
-    # The second landing repeats one earlier listing row (a file listed twice).
-    _land(inputs, landing, days[half:] + days[:1])
-    run(restarted, str(tmp_path / "state-r"))
-    run(restarted, str(tmp_path / "state-r"))
+
+    def run(before_day=None):
+        ST.start_incremental_refresh(
+            ST.read_drop_stream(spark, landing), inputs, restarted, state, ckpt, before_day
+        ).awaitTermination()
+
+    # First landing: the days before `split` and part of `split`'s files; that
+    # day is not over yet at the first run, so it must wait for the rest.
+    first = (day < F.lit(split)) | ((day == F.lit(split)) & (F.col("file_id") % 2 == 0))
+    inputs.drop_files.where(first).coalesce(1).write.mode("append").parquet(landing)
+    run(before_day=split)
+    applied = spark.read.parquet(f"{state}/applied_files")
+    assert applied.where(F.col("delivery") >= F.lit(split)).count() == 0
+    assert spark.read.parquet(f"{state}/received_files").where(F.col("delivery") == F.lit(split)).count() > 0
+    # Second landing: the rest, plus one listing row again (a file listed twice).
+    rest = inputs.drop_files.where(~first).unionByName(inputs.drop_files.where(first).limit(1))
+    rest.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    run()
+    ST.apply_complete_deliveries(spark, inputs, restarted, state, ST.cutoff_day())
 
     one_pass = str(tmp_path / "one_pass")
     R.import_master_table(inputs, one_pass)
-    files = list_feed_files(inputs.drop_files).withColumn("delivery", utc_day(F.col("arrived_at")))
+    files = list_feed_files(inputs.drop_files).withColumn("delivery", day)
     R.refresh(spark, inputs, one_pass, str(tmp_path / "run"), files=files, unit=("delivery", "batch"))
 
     def rows(path):
