@@ -51,14 +51,42 @@ def pick_updates(updates: DataFrame, unit=UNIT) -> DataFrame:
     return updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def absent_from(updates: DataFrame, master: DataFrame) -> DataFrame:
-    """Updates whose key is absent from the master (null-safe anti-join)."""
-    m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
+def _key_match(prefix: str) -> F.Column:
     cond = None
     for c in S.KEY:
-        term = F.col(c).eqNullSafe(F.col(f"r_{c}"))
+        term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
         cond = term if cond is None else cond & term
-    return updates.join(m, cond, "left_anti")
+    return cond
+
+
+def recorded_keys(master: DataFrame, updates: DataFrame) -> DataFrame:
+    """Master keys that some update also carries.
+
+    A semi-join streamed over the master against the (much smaller) update
+    keys: the master is scanned, not shuffled, when adaptive execution finds
+    the update side small enough to broadcast, and it keeps a sort-merge join
+    otherwise. On a lazily imported master the semi-join is pushed below the
+    import's aggregation, so only history rows of updated keys are shuffled.
+    """
+    keys = updates.select(*[F.col(c).alias(f"u_{c}") for c in S.KEY])
+    return master.select(*S.KEY).join(keys, _key_match("u_"), "left_semi")
+
+
+def absent_from(updates: DataFrame, master: DataFrame) -> DataFrame:
+    """Updates whose key is absent from the master (null-safe anti-join)."""
+    m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
+    return updates.join(m, _key_match("r_"), "left_anti")
+
+
+def absent_from_table(staged_updates: DataFrame, master_table: DataFrame) -> DataFrame:
+    """Staged updates whose key is absent from a master table.
+
+    The master table is only semi-joined against the update keys (see
+    `recorded_keys`), and the anti-join then runs between two small sides.
+    `staged_updates` should be materialised, as it is read twice.
+    """
+    present = recorded_keys(master_table, staged_updates).select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
+    return staged_updates.join(present, _key_match("r_"), "left_anti")
 
 
 def new_rows(updates: DataFrame, master: DataFrame, unit=UNIT) -> DataFrame:

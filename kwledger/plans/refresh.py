@@ -113,8 +113,9 @@ def refresh(
     Order of work: (1) check every file and write the check table and the
     rejection report, before anything touches the master; (2) write the
     quarantined volume cells to a side table; (3) compute the inserted rows
-    against only the touched master partitions and stage them; (4) append the
-    staged rows to the master. Batches apply as if one after another: for each
+    against only the touched master partitions (the winning updates are
+    staged first, then the master is semi-joined against their keys) and stage
+    them; (4) append the staged rows to the master. Batches apply as if one after another: for each
     key the recorded row wins, then the earliest unit, the greatest sheet and
     the highest catalog row.
     """
@@ -130,9 +131,9 @@ def refresh(
 
     periods = touched_periods(plan.manifest)
     master = M.read_master(spark, master_path).where(H.periods_filter(periods))
-    inserted = H.new_rows(plan.updates, master, unit).select(
-        *unit, "sheet", *S.KEY, "date", "search_volume"
-    )
+    H.pick_updates(plan.updates, unit).write.parquet(f"{run_dir}/winning_updates")
+    winners = spark.read.parquet(f"{run_dir}/winning_updates")
+    inserted = H.absent_from_table(winners, master).select(*unit, "sheet", *S.KEY, "date", "search_volume")
     inserted.write.parquet(f"{run_dir}/inserted_rows")
     staged = spark.read.parquet(f"{run_dir}/inserted_rows")
     M.append_master(H.as_master_rows(staged), master_path)
