@@ -185,8 +185,10 @@ def train_grouping_model(catalog: DataFrame) -> dict:
     feature_counts = feats.groupBy("feature", "grouping").agg(F.count("*").alias("c"))
     per_group = feats.groupBy("grouping").agg(F.count("*").alias("feature_total"))
     docs = train.groupBy("grouping").agg(F.count("*").alias("docs"))
-    vocab = feats.select(F.countDistinct("feature").alias("vocab"))
-    docs_total = train.select(F.count("*").alias("docs_total"))
+    # Two scalars of the model, fetched as numbers rather than joined as
+    # one-row tables.
+    vocab = feats.select(F.countDistinct("feature")).first()[0]
+    docs_total = train.count()
     per_sheet = train.groupBy("sheet", "grouping").agg(F.count("*").alias("n"))
     w = Window.partitionBy("sheet").orderBy(F.col("n").desc(), F.col("grouping").asc())
     sheet_default = per_sheet.withColumn("r", F.row_number().over(w)).where("r = 1").select(
@@ -202,7 +204,9 @@ def train_grouping_model(catalog: DataFrame) -> dict:
     return {
         "known": by_token_set,
         "feature_counts": feature_counts,
-        "groups": docs.join(per_group, "grouping").join(vocab).join(docs_total),
+        "groups": docs.join(per_group, "grouping").select(
+            "*", F.lit(vocab).alias("vocab"), F.lit(docs_total).alias("docs_total")
+        ),
         "sheet_default": sheet_default,
         "token_totals": token_totals,
         "brand_tokens": brand_tokens,
