@@ -232,102 +232,110 @@ SEARCH_TERM = "card"
 SAMPLE_FRACTION = 0.01
 
 
-def _master(spark: SparkSession, data_dir: str, payload: tuple = ("search_volume",)) -> DataFrame:
-    """The imported master with only the payload columns a report reads."""
+def _master(
+    spark: SparkSession, data_dir: str, payload: tuple = ("search_volume",), master_path: str | None = None
+) -> DataFrame:
+    """The master a report reads, with only the payload columns it needs.
+
+    With `master_path` the report scans the written master table, which is
+    already one row per key; otherwise it imports the history on the fly.
+    """
+    if master_path is not None:
+        return M.read_master(spark, master_path).select("row_no", *S.KEY, *payload)
     return H.import_master(_inputs(spark, data_dir).master_history, payload)
 
 
 _FULL = ("date", "search_volume", "remarks")
 
 
-def volume_by_bank_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_bank_month(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Total recorded volume per market, bank and month."""
-    return MR.volume_by_bank_month(_master(spark, data_dir))
+    return MR.volume_by_bank_month(_master(spark, data_dir, master_path=master_path))
 
 
-def year_to_date_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_to_date_by_bank(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Cumulative volume per market and bank from January."""
-    return MR.year_to_date_by_bank(_master(spark, data_dir))
+    return MR.year_to_date_by_bank(_master(spark, data_dir, master_path=master_path))
 
 
-def master_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_period_counts(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Control totals of the master per month."""
-    return MR.master_period_counts(_master(spark, data_dir, ("date", "search_volume")))
+    return MR.master_period_counts(_master(spark, data_dir, ("date", "search_volume"), master_path))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Keyword series with holes between their first and last month."""
-    return MR.series_gaps(_master(spark, data_dir))
+    return MR.series_gaps(_master(spark, data_dir, master_path=master_path))
 
 
-def keyword_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_first_seen(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """First tracked month, and first month with a volume, per market and keyword."""
-    return MR.keyword_first_seen(_master(spark, data_dir))
+    return MR.keyword_first_seen(_master(spark, data_dir, master_path=master_path))
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_spikes(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Keyword-months at three times or more the previous month's volume."""
-    return MR.volume_spikes(_master(spark, data_dir))
+    return MR.volume_spikes(_master(spark, data_dir, master_path=master_path))
 
 
-def keyword_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_month_over_month(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Change against the previous calendar month."""
-    return MR.keyword_month_over_month(_master(spark, data_dir))
+    return MR.keyword_month_over_month(_master(spark, data_dir, master_path=master_path))
 
 
-def keyword_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_year_over_year(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Change against the same month a year earlier."""
-    return MR.keyword_year_over_year(_master(spark, data_dir))
+    return MR.keyword_year_over_year(_master(spark, data_dir, master_path=master_path))
 
 
-def rolling_three_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_three_month_volume(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Trailing three-month mean volume per series."""
-    return MR.rolling_three_month_volume(_master(spark, data_dir))
+    return MR.rolling_three_month_volume(_master(spark, data_dir, master_path=master_path))
 
 
-def country_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_month_volume(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Volume per market and month, each keyword counted once."""
-    return MR.country_month_volume(_master(spark, data_dir))
+    return MR.country_month_volume(_master(spark, data_dir, master_path=master_path))
 
 
-def top_keywords_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_keywords_by_country(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Ten most searched keywords per market and month."""
-    return MR.top_keywords_by_country(_master(spark, data_dir))
+    return MR.top_keywords_by_country(_master(spark, data_dir, master_path=master_path))
 
 
-def keyword_rank_within_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_rank_within_bank(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Rank of each keyword within its market, bank and month."""
-    return MR.keyword_rank_within_bank(_master(spark, data_dir))
+    return MR.keyword_rank_within_bank(_master(spark, data_dir, master_path=master_path))
 
 
-def bank_share_of_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_share_of_search(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Each bank's share of its market's volume per month."""
-    return MR.bank_share_of_search(_master(spark, data_dir))
+    return MR.bank_share_of_search(_master(spark, data_dir, master_path=master_path))
 
 
-def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_rollup(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Volume rolled up bank, segment, market, all markets."""
-    return MR.segment_rollup(_master(spark, data_dir))
+    return MR.segment_rollup(_master(spark, data_dir, master_path=master_path))
 
 
-def keyword_year_pivot(spark: SparkSession, data_dir: str, year: int = PIVOT_YEAR) -> DataFrame:
+def keyword_year_pivot(spark: SparkSession, data_dir: str, year: int = PIVOT_YEAR, master_path: str | None = None) -> DataFrame:
     """A year of each series' volumes as twelve month columns."""
-    return MR.keyword_year_pivot(_master(spark, data_dir), year)
+    return MR.keyword_year_pivot(_master(spark, data_dir, master_path=master_path), year)
 
 
-def keyword_search(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM) -> DataFrame:
+def keyword_search(spark: SparkSession, data_dir: str, term: str = SEARCH_TERM, master_path: str | None = None) -> DataFrame:
     """Master rows whose keyword contains a term, ignoring case."""
-    return MR.keyword_search(_master(spark, data_dir, _FULL), term)
+    return MR.keyword_search(_master(spark, data_dir, _FULL, master_path), term)
 
 
-def cross_market_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_market_keywords(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Keywords tracked in several markets."""
-    return MR.cross_market_keywords(_master(spark, data_dir))
+    return MR.cross_market_keywords(_master(spark, data_dir, master_path=master_path))
 
 
-def descriptor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptor_drift(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Keywords whose descriptive columns changed over time."""
-    return MR.descriptor_drift(_master(spark, data_dir))
+    return MR.descriptor_drift(_master(spark, data_dir, master_path=master_path))
 
 
 def history_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,24 +348,24 @@ def history_case_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return MR.history_case_split_keys(_inputs(spark, data_dir).master_history)
 
 
-def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keywords(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Estimated distinct keywords per market and month."""
-    return MR.approx_distinct_keywords(_master(spark, data_dir))
+    return MR.approx_distinct_keywords(_master(spark, data_dir, master_path=master_path))
 
 
-def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_volume_quantiles(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Approximate volume percentiles per market."""
-    return MR.approx_volume_quantiles(_master(spark, data_dir))
+    return MR.approx_volume_quantiles(_master(spark, data_dir, master_path=master_path))
 
 
-def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_keywords(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Keywords carrying at least one percent of their market's volume."""
-    return MR.heavy_keywords(_master(spark, data_dir))
+    return MR.heavy_keywords(_master(spark, data_dir, master_path=master_path))
 
 
-def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, master_path: str | None = None) -> DataFrame:
     """A one-percent Bernoulli sample of master rows."""
-    return MR.sample_master(_master(spark, data_dir, _FULL), fraction)
+    return MR.sample_master(_master(spark, data_dir, _FULL, master_path), fraction)
 
 
 # ---- streaming ------------------------------------------------------------
@@ -432,14 +440,14 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 from kwledger.plans import models as ML
 
 
-def forecast_next_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_month_volume(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Next month's volume per keyword series, from a damped linear trend."""
-    return ML.forecast_next_month(_master(spark, data_dir))
+    return ML.forecast_next_month(_master(spark, data_dir, master_path=master_path))
 
 
-def impute_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_volumes(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Estimates for the master's blank volumes."""
-    return ML.impute_missing_volumes(_master(spark, data_dir, ("date", "search_volume")))
+    return ML.impute_missing_volumes(_master(spark, data_dir, ("date", "search_volume"), master_path))
 
 
 def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,9 +458,9 @@ def suggest_keyword_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.suggest_grouping(model, orphans)
 
 
-def keyword_grouping_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_grouping_volume(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Volume per market, keyword group and month, each keyword counted once."""
-    return MR.keyword_grouping_volume(_master(spark, data_dir))
+    return MR.keyword_grouping_volume(_master(spark, data_dir, master_path=master_path))
 
 
 def feed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,6 +468,6 @@ def feed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.feed_volume_reconciliation(_plan(spark, data_dir))
 
 
-def bank_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_volume_change(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Each bank's monthly volume per market against the month before."""
-    return MR.bank_volume_change(_master(spark, data_dir))
+    return MR.bank_volume_change(_master(spark, data_dir, master_path=master_path))

@@ -59,3 +59,16 @@ def test_result_does_not_depend_on_partitioning(spark, sf_small):
     a = sorted((tuple(r) for r in R.backfill_new_rows(inputs).collect()), key=repr)
     b = sorted((tuple(r) for r in R.backfill_new_rows(shuffled).collect()), key=repr)
     assert a == b
+
+
+def test_reports_from_the_master_table_equal_reports_from_history(spark, sf_small, tmp_path):
+    from kwledger import jobs
+
+    inputs = Inputs.load(spark, sf_small)
+    master = str(tmp_path / "master")
+    R.import_master_table(inputs, master)
+    for name in ("volume_by_bank_month", "keyword_month_over_month", "keyword_search", "master_period_counts"):
+        job = getattr(jobs, name)
+        a = sorted((tuple(r) for r in job(spark, sf_small).collect()), key=repr)
+        b = sorted((tuple(r) for r in job(spark, sf_small, master_path=master).collect()), key=repr)
+        assert a == b, name
