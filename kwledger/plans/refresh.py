@@ -110,22 +110,16 @@ def refresh(
 ) -> DataFrame:
     """Apply the selected batches to the master table; returns the inserted rows.
 
-    Order of work: (1) check every file and write the check table and the
-    rejection report, before anything touches the master; (2) write the
-    quarantined volume cells to a side table; (3) compute the inserted rows
-    against only the touched master partitions (the winning updates are
-    staged first, then the master is semi-joined against their keys) and stage
-    them; (4) append the staged rows to the master. Batches apply as if one after another: for each
+    Order of work: (1) check every file (checkpointed once) and write the
+    rejection report, the run's first write; (2) write the quarantined volume
+    cells to a side table; (3) compute the inserted rows against only the
+    touched master partitions (the winning updates are staged first, then the
+    master is semi-joined against their keys) and stage them; (4) append the
+    staged rows to the master. Batches apply as if one after another: for each
     key the recorded row wins, then the earliest unit, the greatest sheet and
     the highest catalog row.
     """
-    if files is None:
-        files = list_feed_files(inputs.drop_files)
-    if batch_filter is not None:
-        files = files.where(batch_filter)
-    FD.check_files(files, inputs.feed_cells, inputs.catalog_cells).write.parquet(f"{run_dir}/file_checks")
-    checked = spark.read.parquet(f"{run_dir}/file_checks")
-    plan = prepare(inputs, None, legacy_defaults, files, unit, checked=checked)
+    plan = prepare(inputs, batch_filter, legacy_defaults, files, unit)
     plan.rejected.write.parquet(f"{run_dir}/rejected_files")
     plan.quarantined.write.parquet(f"{run_dir}/quarantined_rows")
 
