@@ -21,7 +21,6 @@ from kwledger.operators import feeds as FD
 from kwledger.operators.files import list_feed_files
 from kwledger.plans import refresh as R
 from kwledger.session import path_exists
-from kwledger.sources import master_table as M
 from kwledger.sources.tables import Inputs
 
 # How long a file listed twice may trail its first listing and still be

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from kwledger import schema as S
 from kwledger.sources.tables import Inputs
 
@@ -60,11 +58,3 @@ def history_row(row_no, country, bank, keywords, en, month, year, volume, extra=
 
 def utc(*args):
     return dt.datetime(*args, tzinfo=dt.timezone.utc)
-
-
-def key_tuples(df, cols):
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
-
-
-def as_date(col):
-    return F.col(col).cast("date")

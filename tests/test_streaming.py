@@ -1,6 +1,5 @@
 """Streaming jobs survive a restart: no listing row is applied twice or skipped."""
 
-import os
 
 from pyspark.sql import functions as F
 
