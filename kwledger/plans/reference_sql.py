@@ -66,20 +66,20 @@ raw AS (
 parsed AS (
   SELECT *, trim(volume_text) AS t, TRY_CAST(trim(volume_text) AS DOUBLE) AS d FROM raw
 ),
-judged AS (
+classified AS (
   SELECT *, (t IS NULL OR t = '') AS blank,
          CASE WHEN regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
                AND d = floor(d) THEN CAST(d AS BIGINT) END AS vol
   FROM parsed
 ),
 quarantined AS (
-  SELECT file_id, batch, feed, sheet, row_no, keywords, volume_text FROM judged
+  SELECT file_id, batch, feed, sheet, row_no, keywords, volume_text FROM classified
   WHERE NOT blank AND vol IS NULL
 ),
 feed_rows AS (
   SELECT batch, feed AS source, sheet, row_no, keywords, volume_header,
          CASE WHEN blank THEN NULL ELSE vol END AS search_volume
-  FROM judged WHERE blank OR vol IS NOT NULL
+  FROM classified WHERE blank OR vol IS NOT NULL
 ),
 manifest AS (
   SELECT batch, sheet, header[14] AS volume_header, substr(header[14], 16, 3) AS month,
@@ -299,11 +299,11 @@ grid AS (
   UNION
   SELECT b.batch, c.sheet FROM (SELECT DISTINCT batch FROM drop_files) b, (SELECT DISTINCT sheet FROM catalog_std) c
 ),
-counts AS (SELECT batch, sheet, count(*) FILTER (WHERE source = 'primary') AS pr,
-                  count(*) FILTER (WHERE source = 'secondary') AS sr FROM feed_rows GROUP BY ALL)
+counts AS (SELECT batch, sheet, count(*) FILTER (WHERE source = 'primary') AS prim_rows,
+                  count(*) FILTER (WHERE source = 'secondary') AS sec_rows FROM feed_rows GROUP BY ALL)
 SELECT g.batch, g.sheet, coalesce(p.primary_ok, false) AS primary_ok, coalesce(p.secondary_ok, false) AS secondary_ok,
-       coalesce(p.rejected_files, 0) AS rejected_files, coalesce(c.pr, 0) AS primary_rows,
-       coalesce(c.sr, 0) AS secondary_rows,
+       coalesce(p.rejected_files, 0) AS rejected_files, coalesce(c.prim_rows, 0) AS primary_rows,
+       coalesce(c.sec_rows, 0) AS secondary_rows,
        CASE WHEN p.primary_ok AND p.secondary_ok THEN 'merged'
             WHEN p.primary_ok THEN 'primary_only'
             WHEN p.secondary_ok THEN 'secondary_ignored'
