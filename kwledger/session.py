@@ -93,9 +93,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as --py-files would).
 
     Jobs that run Python inside tasks (workbook codecs, pandas UDFs) call this
-    once per SparkContext; the zip goes to the shared work folder and Spark
-    distributes it to executors.
+    once per application. The zip is built in memory, written to the shared
+    work folder through the Hadoop file system (local, HDFS or an object
+    store alike), and Spark distributes it to the executors.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -103,16 +105,22 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "kwledger.zip")
-    with zipfile.ZipFile(archive, "w") as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/kwledger.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
