@@ -388,7 +388,7 @@ def stream_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
         _listing_stream(spark, data_dir), inputs.feed_cells, inputs.catalog_cells, f"{run_dir}/log", f"{run_dir}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run_dir}/log")
+    return ST.read_validation_log(spark, f"{run_dir}/log")
 
 
 def stream_batch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,26 +62,26 @@ def start_validation_log(
     log_path: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Check each counted file once, as it lands, and append its failed checks to a log table.
+    """Check each counted file once, as it lands, and log its failed checks.
 
-    The per-file facts (worksheet names, header row) and catalog sheets are a
-    static side joined to the stream; files without decoded rows still get a
-    row through the outer join and fail their checks.
+    Each trigger checks only the files that landed in it: the decoded rows are
+    semi-joined to their ids before the per-file facts are aggregated. A
+    trigger's log rows go to their own `epoch=<id>` folder, overwritten if the
+    trigger is replayed after a failure, so no log row is written twice.
+    Read the log with `read_validation_log`.
     """
     files = _dedupe(list_feed_files_stream(drops))
-    checked = FD.check_files(files, feed_cells, catalog_cells)
-    log = checked.select(
-        "file_id",
-        "batch",
-        "feed",
-        "sheet",
-        "path",
-        F.explode("reasons").alias("reason"),
-        "arrived_at",
-    )
+
+    def log_batch(landed: DataFrame, epoch_id: int) -> None:
+        cells = feed_cells.join(landed.select("file_id"), "file_id", "left_semi")
+        checked = FD.check_files(landed, cells, catalog_cells)
+        rows = checked.select(
+            "file_id", "batch", "feed", "sheet", "path", F.explode("reasons").alias("reason"), "arrived_at"
+        )
+        rows.write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
+
     return (
-        log.writeStream.format("parquet")
-        .option("path", log_path)
+        files.writeStream.foreachBatch(log_batch)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
@@ -89,6 +89,14 @@ def start_validation_log(
     )
 
 
+def read_validation_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The accumulated validation log: one row per failed check per rejected file."""
+    schema = "file_id bigint, batch string, feed string, sheet string, path string, reason string, arrived_at timestamp"
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(log_path).select(*[c.split()[0] for c in schema.split(", ")])
+
+
 def start_batch_arrivals(drops: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Running counts of arrived files per batch and UTC arrival day.
 

@@ -70,7 +70,7 @@ def test_validation_log_and_arrivals_restart(spark, sf_small, tmp_path):
         ST.start_batch_arrivals(ST.read_drop_stream(spark, landing), summary, str(tmp_path / "c2")).awaitTermination()
     plan = R.prepare(inputs)
     expected = sorted((r["file_id"], r["reason"]) for r in plan.rejected.collect())
-    got = sorted((r["file_id"], r["reason"]) for r in spark.read.parquet(log).collect())
+    got = sorted((r["file_id"], r["reason"]) for r in ST.read_validation_log(spark, log).collect())
     assert got == expected
     files = plan.files.groupBy("batch").count().collect()
     arrived = spark.read.parquet(summary).groupBy("batch").agg(F.sum("files").alias("n")).collect()
