@@ -3,7 +3,7 @@
 All three are expressed with grouped aggregates, windows and equi-joins, so
 the learning runs distributed and JVM-side:
 
-- a damped linear trend per keyword series forecasts next month's volume;
+- a least-squares trend level per keyword series forecasts next month's volume;
 - blank volumes are filled by interpolation along the series, else from the
   same keyword's figures at other banks, else from its keyword group;
 - a multinomial naive Bayes over keyword tokens suggests a keyword group for
@@ -25,13 +25,18 @@ def _index_to_date(idx: F.Column) -> F.Column:
     return F.make_date((F.floor(idx / 12)).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))
 
 
-def forecast_next_month(master: DataFrame, window_months: int = 12, damping: float = 0.5) -> DataFrame:
+def forecast_next_month(master: DataFrame, window_months: int = 36, damping: float = 0.0) -> DataFrame:
     """Forecast each series' volume for the month after its latest recorded month.
 
     Fits volume = a + b * x by least squares over the non-null volumes of the
     last `window_months` months (x = months before the latest, so the latest is
     0) and forecasts a + damping * b, floored at zero. With fewer than three
     points the forecast is their mean; with none it is null.
+
+    The defaults (three years, no trend extrapolation: the fitted level at the
+    latest month) had the lowest error when each series' latest month was held
+    out and forecast from the rest, ahead of the last value, a three-month
+    mean, the same month a year earlier and damped or full trends.
     """
     rows = master.withColumn(_IDX, month_index(F.col("year"), F.col("month"))).where(F.col(_IDX).isNotNull())
     last = F.max(_IDX).over(Window.partitionBy(*S.SERIES))
@@ -53,7 +58,7 @@ def forecast_next_month(master: DataFrame, window_months: int = 12, damping: flo
     intercept = (sy - slope * sx) / n
     trend = F.greatest(intercept + F.lit(damping) * slope, F.lit(0.0))
     method = (
-        F.when(n >= 3, "damped_linear_trend").when(n > 0, "recent_mean").otherwise("no_history")
+        F.when(n >= 3, "linear_trend_level").when(n > 0, "recent_mean").otherwise("no_history")
     )
     forecast = F.when(n >= 3, trend).when(n > 0, sy / n)
     return stats.select(

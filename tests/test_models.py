@@ -33,14 +33,18 @@ def test_forecast_matches_least_squares(spark):
     series += [("gold card", "A", 2026, "Jan", None)]
     series += [("new card", "A", 2026, "Mar", 40), ("new card", "A", 2026, "Apr", 60)]
     got = {r["keywords"]: r for r in ML.forecast_next_month(_master(spark, series)).collect()}
-    # The latest month is Jan 2026 (x = 0); the window keeps x > -12, so Feb-Dec 2025.
-    xs = np.array([i - 12 for i in range(1, 12)], dtype=float)
-    ys = np.array([100 + 10 * i + (5 if i % 2 else 0) for i in range(1, 12)], dtype=float)
-    slope, intercept = np.polyfit(xs, ys, 1)
+    # The latest month is Jan 2026 (x = 0, blank); the 36-month window keeps all of 2025.
+    xs = np.array([i - 12 for i in range(12)], dtype=float)
+    ys = np.array([100 + 10 * i + (5 if i % 2 else 0) for i in range(12)], dtype=float)
+    _, intercept = np.polyfit(xs, ys, 1)
     g = got["gold card"]
     assert g["last_month"] == dt.date(2026, 1, 1) and g["forecast_month"] == dt.date(2026, 2, 1)
-    assert math.isclose(g["forecast_volume"], max(intercept + 0.5 * slope, 0.0), rel_tol=1e-9)
-    assert g["history_months"] == 11
+    assert math.isclose(g["forecast_volume"], max(intercept, 0.0), rel_tol=1e-9)
+    assert g["history_months"] == 12
+    trended = {r["keywords"]: r for r in ML.forecast_next_month(_master(spark, series), window_months=12, damping=0.5).collect()}
+    xs12, ys12 = xs[1:], ys[1:]
+    slope12, intercept12 = np.polyfit(xs12, ys12, 1)
+    assert math.isclose(trended["gold card"]["forecast_volume"], intercept12 + 0.5 * slope12, rel_tol=1e-9)
     n = got["new card"]
     assert n["method"] == "recent_mean" and n["forecast_volume"] == 50.0
 
