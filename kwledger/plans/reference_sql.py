@@ -577,3 +577,18 @@ SELECT a.country, a.bank, a.year, a.month, a.bank_volume, p.bank_volume AS prev_
 FROM b a LEFT JOIN b p ON p.country IS NOT DISTINCT FROM a.country AND p.bank IS NOT DISTINCT FROM a.bank
                       AND p.ix = a.ix - 1
 """
+
+TRANSLATION_CLUSTERS_SQL = _ALL + f"""
+, links AS (SELECT {_FOLD.format("keywords")} AS u, {_FOLD.format("en_translations")} AS v FROM catalog_std
+            WHERE keywords IS NOT NULL AND en_translations IS NOT NULL AND en_translations <> '-'),
+edges AS (SELECT u, v FROM links UNION SELECT v, u FROM links),
+nodes AS (SELECT u AS node FROM edges UNION SELECT v FROM edges),
+reach AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.v FROM r JOIN edges e ON e.u = r.other)
+  SELECT * FROM r),
+labels AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
+SELECT node, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM labels
+"""
