@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwledger.functions import utc_day
@@ -49,11 +49,16 @@ def skipped_files(drop_files: DataFrame) -> DataFrame:
 
 
 def late_files(files: DataFrame) -> DataFrame:
-    """Counted files that arrived on a later UTC day than the first of their batch."""
+    """Counted files that arrived on a later UTC day than the first of their batch.
+
+    The first day per batch is a grouped minimum (partial per task) joined
+    back, so a batch with very many files never sits in one window partition.
+    """
     day = utc_day(F.col("arrived_at"))
-    first = F.min(day).over(Window.partitionBy("batch"))
+    first = files.groupBy(F.col("batch").alias("first_batch")).agg(F.min(day).alias("first_day"))
     return (
-        files.withColumn("days_late", F.datediff(day, first))
+        files.join(first, F.col("batch").eqNullSafe(F.col("first_batch")))
+        .withColumn("days_late", F.datediff(day, F.col("first_day")))
         .where(F.col("days_late") >= 1)
         .select("file_id", "batch", "feed", "sheet", "arrived_at", F.col("days_late").cast("int"))
     )
