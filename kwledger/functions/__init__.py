@@ -8,7 +8,6 @@ from kwledger.functions.columns import (
     month_index,
     month_number,
     month_start,
-    null_safe_join_condition,
     parse_volume,
     trim_white,
     utc_day,

@@ -82,12 +82,3 @@ def parse_volume(text: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def null_safe_join_condition(left, right, columns) -> Column:
-    """AND of null-safe equalities between two aliased frames."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

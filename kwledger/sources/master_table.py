@@ -8,7 +8,6 @@ repeated run is safe (it finds its rows present and appends nothing).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kwledger import schema as S
 
@@ -39,8 +38,3 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 def master_view(table: DataFrame) -> DataFrame:
     """The master table in master column order, without row_no."""
     return table.select(*S.MASTER)
-
-
-def touched(table: DataFrame, periods_predicate: F.Column) -> DataFrame:
-    """The master restricted to some partitions (pruned at the scan)."""
-    return table.where(periods_predicate)
