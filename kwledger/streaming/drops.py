@@ -141,14 +141,14 @@ def apply_complete_deliveries(
     due = spark.read.parquet(received_path).where(F.col("delivery") < F.lit(before_day))
     if path_exists(spark, applied_path):
         due = due.join(spark.read.parquet(applied_path).select("file_id"), "file_id", "left_anti")
+    if due.isEmpty():
+        return 0
     run_dir = f"{state_dir}/runs/{uuid.uuid4().hex[:12]}"
     due.write.parquet(f"{run_dir}/files")
     files = spark.read.parquet(f"{run_dir}/files")
-    n = files.count()
-    if n:
-        R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
-        files.select("file_id", "delivery").write.mode("append").parquet(applied_path)
-    return n
+    R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
+    files.select("file_id", "delivery").write.mode("append").parquet(applied_path)
+    return files.count()
 
 
 def start_incremental_refresh(
