@@ -425,7 +425,9 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     cells = WB.read_workbooks(spark, folder)
     file_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 2)
     batch_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 1)
-    headers = cells.where(F.col("row_no") == 1).select("path", F.get("cells", 1).alias("volume_header"))
+    headers = cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") == 1)).select(
+        "path", F.get("cells", 1).alias("volume_header")
+    )
     data = cells.where(F.col("row_no") >= 2).select(
         "path",
         F.get("cells", 0).alias("keywords"),

@@ -69,3 +69,23 @@ def test_spark_export_then_read_back(spark, tmp_path):
     assert sorted(by_file["2026-10/hk en-0.xlsx"]) == [
         (1, ["Keywords", "Search Volume (Oct 2026)"]), (2, ["gold card", "10"]), (3, [])]
     assert sorted(by_file["2026-11/sg-0.xlsx"]) == [(1, ["Keywords", "Search Volume (Nov 2026)"]), (2, ["akaun", "8"])]
+
+
+def test_long_worksheets_continue_in_further_worksheets():
+    body = [[f"k{i}", i] for i in range(7)]
+    buf = io.BytesIO()
+    n = xlsx.write_workbook(buf, "a-sheet-name-longer-than-thirty-one", [["Keywords", "H"]] + body, max_rows=3)
+    got = list(xlsx.read_workbook(buf.getvalue()))
+    assert n == 8
+    assert [r[3] for r in got if r[2] >= 2] == [[f"k{i}", str(i)] for i in range(7)]
+    assert [r[0] for r in got if r[2] == 1] == [
+        "a-sheet-name-longer-than-thirty",
+        "a-sheet-name-longer-than-th (2)",
+        "a-sheet-name-longer-than-th (3)",
+        "a-sheet-name-longer-than-th (4)",
+    ]
+    assert all(len(r[0]) <= 31 for r in got)
+    # Rows ending exactly at the limit leave no empty continuation worksheet.
+    buf = io.BytesIO()
+    xlsx.write_workbook(buf, "s", [["Keywords", "H"], ["a", 1], ["b", 2]], max_rows=3)
+    assert {r[0] for r in xlsx.read_workbook(buf.getvalue())} == {"s"}
