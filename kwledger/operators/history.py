@@ -105,13 +105,16 @@ def periods_filter(periods: list[tuple]) -> F.Column:
 
 
 def as_master_rows(rows: DataFrame) -> DataFrame:
-    """Inserted rows in the master table's layout: no row_no, no remarks."""
+    """Inserted rows in the master table's layout: no row_no, no remarks,
+    and the batch and sheet that supplied them."""
     return rows.select(
         F.lit(None).cast("long").alias("row_no"),
         *S.KEY,
         "date",
         "search_volume",
         F.lit(None).cast("string").alias("remarks"),
+        F.col("batch").alias("source_batch"),
+        F.col("sheet").alias("source_sheet"),
     )
 
 

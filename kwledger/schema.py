@@ -115,6 +115,8 @@ MASTER_HISTORY = T.StructType(
 )
 
 # The partitioned master table: year and month are directory partitions.
+# source_batch and source_sheet record which batch and sheet inserted a row
+# (null on rows of the imported history).
 MASTER_TABLE = T.StructType(
     [T.StructField("row_no", T.LongType())]
     + [T.StructField(c, _S) for c in KEY[:11]]
@@ -122,6 +124,8 @@ MASTER_TABLE = T.StructType(
         T.StructField("date", T.DateType()),
         T.StructField("search_volume", T.LongType()),
         T.StructField("remarks", _S),
+        T.StructField("source_batch", _S),
+        T.StructField("source_sheet", _S),
         T.StructField("year", T.LongType()),
         T.StructField("month", _S),
     ]

@@ -8,16 +8,19 @@ repeated run is safe (it finds its rows present and appends nothing).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kwledger import schema as S
 
-_COLUMNS = [f.name for f in S.MASTER_TABLE.fields]
-
-
 def _prepare(rows: DataFrame) -> DataFrame:
+    # Columns the rows lack (lineage on imported history) are written as nulls.
     # Rebalance by the partition columns: AQE splits a month that holds a
     # large share of the rows across several writers and merges small ones.
-    return rows.select(*_COLUMNS).hint("rebalance", "year", "month")
+    cols = [
+        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in S.MASTER_TABLE.fields
+    ]
+    return rows.select(*cols).hint("rebalance", "year", "month")
 
 
 def write_master(rows: DataFrame, path: str) -> None:

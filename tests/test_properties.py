@@ -72,3 +72,19 @@ def test_reports_from_the_master_table_equal_reports_from_history(spark, sf_smal
         a = sorted((tuple(r) for r in job(spark, sf_small).collect()), key=repr)
         b = sorted((tuple(r) for r in job(spark, sf_small, master_path=master).collect()), key=repr)
         assert a == b, name
+
+
+def test_master_table_records_which_batch_and_sheet_inserted_a_row(spark, sf_small, tmp_path):
+    inputs = Inputs.load(spark, sf_small)
+    master = str(tmp_path / "master")
+    R.import_master_table(inputs, master)
+    R.refresh(spark, inputs, master, str(tmp_path / "run"))
+    table = M.read_master(spark, master)
+    lineage = sorted(
+        (tuple(r) for r in table.where(F.col("source_batch").isNotNull())
+         .select(*S.KEY, "source_batch", "source_sheet").collect()),
+        key=repr,
+    )
+    expected = sorted((tuple(r) for r in R.backfill_new_rows(inputs).select(*S.KEY, "batch", "sheet").collect()), key=repr)
+    assert lineage == expected
+    assert table.where(F.col("source_batch").isNull()).count() == H.import_master(inputs.master_history).count()
