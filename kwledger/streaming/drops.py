@@ -65,7 +65,8 @@ def start_validation_log(
     """Check each counted file once, as it lands, and log its failed checks.
 
     Each trigger checks only the files that landed in it: the decoded rows are
-    semi-joined to their ids before the per-file facts are aggregated. A
+    restricted to their ids (pushed into the scan when the set is modest,
+    a semi-join otherwise) before the per-file facts are aggregated. A
     trigger's log rows go to their own `epoch=<id>` folder, overwritten if the
     trigger is replayed after a failure, so no log row is written twice.
     Read the log with `read_validation_log`.
@@ -73,7 +74,7 @@ def start_validation_log(
     files = _dedupe(list_feed_files_stream(drops))
 
     def log_batch(landed: DataFrame, epoch_id: int) -> None:
-        cells = feed_cells.join(landed.select("file_id"), "file_id", "left_semi")
+        cells = _cells_of(feed_cells, landed)
         checked = FD.check_files(landed, cells, catalog_cells)
         rows = checked.select(
             "file_id", "batch", "feed", "sheet", "path", F.explode("reasons").alias("reason"), "arrived_at"
@@ -89,6 +90,20 @@ def start_validation_log(
     )
 
 
+# Up to this many landed files, their ids go into the scan as an IN filter
+# (Parquet skips row groups whose file_id range misses them); beyond it the
+# decoded rows are semi-joined to the landed files instead.
+PUSHDOWN_IDS = 10_000
+
+
+def _cells_of(feed_cells: DataFrame, landed: DataFrame) -> DataFrame:
+    """Decoded rows of the landed files only."""
+    ids = landed.select("file_id").distinct().limit(PUSHDOWN_IDS + 1).collect()
+    if len(ids) <= PUSHDOWN_IDS:
+        return feed_cells.where(F.col("file_id").isin([r["file_id"] for r in ids]))
+    return feed_cells.join(landed.select("file_id"), "file_id", "left_semi")
+
+
 def read_validation_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The accumulated validation log: one row per failed check per rejected file."""
     schema = "file_id bigint, batch string, feed string, sheet string, path string, reason string, arrived_at timestamp"
