@@ -12,27 +12,28 @@ def _is_counted(name):
     return name.endswith(".xlsx") & ~name.startswith(".") & ~name.startswith("~$")
 
 
-def list_feed_files(drop_files: DataFrame) -> DataFrame:
-    """Feed workbooks a run counts: '.xlsx' names that are neither hidden nor locks.
+def counted_files(drop_files: DataFrame) -> DataFrame:
+    """Feed workbooks a run counts, one row per listing row (works on streams too).
 
-    A file listed twice counts once. The sheet is the file name without '.xlsx',
-    spaces kept. Columns: file_id, path, batch, feed, sheet, arrived_at.
+    A file counts when its name ends with '.xlsx' and starts with neither '.'
+    nor '~$'. The sheet is the file name without '.xlsx', spaces kept.
+    Columns: file_id, path, batch, feed, sheet, arrived_at.
     """
-    name = F.col("file_name")
-    return (
-        drop_files.where(_is_counted(name))
-        .dropDuplicates(["file_id"])
-        .select(
-            "file_id",
-            "path",
-            "batch",
-            "feed",
-            F.expr("left(file_name, char_length(file_name) - 5)").alias("sheet"),
-            "arrived_at",
-        )
+    return drop_files.where(_is_counted(F.col("file_name"))).select(
+        "file_id",
+        "path",
+        "batch",
+        "feed",
+        F.expr("left(file_name, char_length(file_name) - 5)").alias("sheet"),
+        "arrived_at",
     )
 
 
+def list_feed_files(drop_files: DataFrame) -> DataFrame:
+    """Counted feed workbooks, a file listed twice counting once."""
+    return counted_files(drop_files).dropDuplicates(["file_id"])
+
+
 def skipped_files(drop_files: DataFrame) -> DataFrame:
     """Files in the drop folders a run leaves out, with the reason."""
     name = F.col("file_name")

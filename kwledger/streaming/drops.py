@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kwledger import schema as S
 from kwledger.functions import utc_day
 from kwledger.operators import feeds as FD
-from kwledger.operators.files import list_feed_files
+from kwledger.operators.files import counted_files, list_feed_files
 from kwledger.plans import refresh as R
 from kwledger.session import path_exists
 from kwledger.sources.tables import Inputs
@@ -37,20 +37,6 @@ def read_drop_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.
     )
 
 
-def list_feed_files_stream(drops: DataFrame) -> DataFrame:
-    """Counted files of a streaming listing (deduplicated separately)."""
-    name = F.col("file_name")
-    counted = name.endswith(".xlsx") & ~name.startswith(".") & ~name.startswith("~$")
-    return drops.where(counted).select(
-        "file_id",
-        "path",
-        "batch",
-        "feed",
-        F.expr("left(file_name, char_length(file_name) - 5)").alias("sheet"),
-        "arrived_at",
-    )
-
-
 def _dedupe(files: DataFrame) -> DataFrame:
     return files.withWatermark("arrived_at", DUPLICATE_HORIZON).dropDuplicatesWithinWatermark(["file_id"])
 
@@ -71,7 +57,7 @@ def start_validation_log(
     trigger is replayed after a failure, so no log row is written twice.
     Read the log with `read_validation_log`.
     """
-    files = _dedupe(list_feed_files_stream(drops))
+    files = _dedupe(counted_files(drops))
 
     def log_batch(landed: DataFrame, epoch_id: int) -> None:
         cells = _cells_of(feed_cells, landed)
@@ -118,7 +104,7 @@ def start_batch_arrivals(drops: DataFrame, table_path: str, checkpoint: str) ->
     A streaming aggregation keeps one state row per batch and day; each
     micro-batch replaces the small summary table with the complete result.
     """
-    files = _dedupe(list_feed_files_stream(drops))
+    files = _dedupe(counted_files(drops))
     summary = files.groupBy("batch", utc_day(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count("*").alias("files"),
         F.sum((F.col("feed") == "primary").cast("long")).alias("primary_files"),
