@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwledger.llm import pieces, quality, simhash, winnowing
+from kwledger.llm import (
+    chat_repair,
+    kd_shards,
+    licenses,
+    ngram_trie,
+    pieces,
+    quality,
+    simhash,
+    top_products,
+    winnowing,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -48,3 +58,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every fiftieth vector."""
+    return top_products.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes."""
+    return kd_shards.shard_documents(_table(spark, folder, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.license_scan(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model trained without the held-out seventh."""
+    docs = _table(spark, folder, "documents")
+    held_out = _id_remainder(7) == 2
+    scores = ngram_trie.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with their roles in a legal order, rendered turn by turn."""
+    return chat_repair.repair_roles(_table(spark, folder, "conversations"))
