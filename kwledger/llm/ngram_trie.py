@@ -193,7 +193,7 @@ class BlockView:
         self.owner = np.repeat(np.arange(len(self.words)), spread)
         turn = np.arange(len(self.owner)) - first[self.owner]
         hashes = self.words[self.owner]
-        shard = ((hashes + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(shards)).astype(np.int64)
+        shard = ((hashes % np.uint64(shards)).astype(np.int64) + turn) % shards  # a context meets each shard once
         order = np.lexsort((hashes, shard))
         self.owner, self.shard, self.is_first = self.owner[order], shard[order], turn[order] == 0
         place = np.argsort(order)
@@ -311,7 +311,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         .agg(F.sum("often_counts").alias("n"))
         .where(F.col("n") >= FREQUENT * n_tokens)  # 1 / FREQUENT words at most
     )
-    dealt = {r["often"] % 2**64: -(-4 * r["n"] * shards // n_tokens) for r in often.collect()}
+    dealt = {r["often"] % 2**64: min(shards, -(-4 * r["n"] * shards // n_tokens)) for r in often.collect()}
     requests = blocks.mapInPandas(lambda parts: _ask(parts, shards, dealt), _REQUEST)
     answers = requests.groupBy("shard").applyInPandas(_answer, _ANSWER)
     answers = kept(answers, "answers")
