@@ -79,7 +79,7 @@ def _survivors(queries: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: i
 
 def _best_of_pairs(parts: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     for part in parts:
-        for row in part.itertuples(index=False):
+        for row in part[part["width"] == part["q_width"]].itertuples(index=False):
             ids, q_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.q_ids, np.int64)
             vectors = np.frombuffer(row.codes, np.int64).reshape(len(ids), -1)
             queries = np.frombuffer(row.q_codes, np.int64).reshape(len(q_ids), -1)
@@ -128,8 +128,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     blocks = coded.mapInPandas(_pack(BLOCK_ROWS, True), "width int, ids binary, codes binary, lists binary").checkpoint()
     asked = coded.where(is_query).mapInPandas(_pack(QUERY_ROWS, False), "width int, ids binary, codes binary")
     queries = asked.toDF("q_width", "q_ids", "q_codes").checkpoint()
-    # Blocks of the stated queries meet all blocks of vectors; there are few of either.
-    pairs = blocks.crossJoin(queries).where("width = q_width")
-    best = pairs.mapInPandas(lambda parts: _best_of_pairs(parts, k), "query_id long, vec_id long, score long")
+    # Blocks of the stated queries meet all blocks of vectors. Lengths are compared later: as a join key,
+    # the one common length would bring all blocks to one task.
+    best = blocks.crossJoin(queries).mapInPandas(lambda parts: _best_of_pairs(parts, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
