@@ -78,7 +78,8 @@ _SENTENCE_END = "(?<=[.!?])\\s+(?=[^\\s\\d])|\\n\\s*\\n"
 
 def _normalised(sentence: Column) -> Column:
     """Lower case, without comment marks, quotes and the closing stop; words parted by one space."""
-    plain = F.regexp_replace(F.lower(sentence), "(?m)^\\s*(//+|#+|/?\\*+/?|--|;+)|[\"'“”‘’`]", " ")
+    unquoted = F.regexp_replace(F.lower(sentence), "[\"'“”‘’`]", "")
+    plain = F.regexp_replace(unquoted, "(?m)^\\s*(//+|#+|/?\\*+/?|--|;+)", " ")
     return F.regexp_replace(F.regexp_replace(plain, "\\s+", " "), "^ | ?[.!;:,]* ?$", "")
 
 
