@@ -70,9 +70,17 @@ def parse_volume(text: Column) -> Column:
     """
     t = trim_white(text)
     blank = t.isNull() | (t == "")
-    dec = F.when(t.rlike(_NUMBER), t.try_cast("decimal(38,6)"))
-    whole = dec.isNotNull() & (dec == F.floor(dec))
-    value = F.when(whole, dec.try_cast("bigint"))
+    # Wholeness is read off the digits, as a decimal type would round small fractions away.
+    fraction, exponent = F.regexp_extract(t, r"\.([0-9]*)", 1), F.regexp_extract(t, r"[eE](.*)$", 1)
+    digits = F.concat(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), fraction)
+    significant = F.regexp_replace(digits, "^0+|0+$", "")
+    zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")) - F.length(fraction) + zeros
+    whole = F.concat(F.when(t.startswith("-"), "-").otherwise(""), significant, F.repeat(F.lit("0"), F.least(shift, F.lit(20))))
+    value = F.when(
+        t.rlike(_NUMBER),
+        F.when(significant == "", F.lit(0).cast("bigint")).when(shift >= 0, whole.try_cast("bigint")),
+    )
     return F.struct(
         (blank | value.isNotNull()).alias("valid"),
         F.when(~blank, value).alias("value"),

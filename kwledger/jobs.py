@@ -7,6 +7,8 @@ in a fresh folder under spark.checkpoint.dir unless given an output path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from kwledger.plans import feed_reports as FR
 from kwledger.plans import master_reports as MR
 from kwledger.plans import models as ML
 from kwledger.plans import refresh as R
-from kwledger.session import new_run_dir
+from kwledger.session import new_run_dir, path_exists
 from kwledger.sources import master_table as M
 from kwledger.sources import workbooks as WB
-from kwledger.sources.tables import Inputs
+from kwledger.sources.drop_folder import delivered_inputs
+from kwledger.sources.tables import Inputs, read_table
 from kwledger.streaming import drops as ST
 
 MONTHLY_BATCH = "2026-12"
@@ -56,8 +59,10 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_volume_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows whose volume cell is neither blank nor a whole number."""
-    return R.prepare(_inputs(spark, data_dir)).quarantined
+    """Write the feed rows whose volume cell is neither blank nor a whole number to a side table and return it."""
+    path = new_run_dir(spark, "quarantine") + "/quarantined_rows"
+    R.prepare(_inputs(spark, data_dir)).quarantined.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +117,7 @@ def import_master(spark: SparkSession, data_dir: str, master_path: str | None =
 def _run_refresh(spark, data_dir, batch_filter, legacy_defaults=False, master_path=None) -> DataFrame:
     inputs = _inputs(spark, data_dir)
     run_dir = new_run_dir(spark, "refresh")
-    if master_path is None:
-        master_path = f"{run_dir}/master"
-        R.import_master_table(inputs, master_path)
+    master_path = master_path or f"{run_dir}/master"
     R.refresh(spark, inputs, master_path, run_dir, batch_filter, legacy_defaults)
     return M.master_view(M.read_master(spark, master_path))
 
@@ -144,6 +147,30 @@ def refresh_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.backfill_new_rows(_inputs(spark, data_dir))
 
 
+def master_row_lineage(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
+    """Each row of the fully refreshed master with the batch and sheet that inserted it; null if it was imported."""
+    run_dir = new_run_dir(spark, "lineage")
+    master_path = master_path or f"{run_dir}/master"
+    R.refresh(spark, _inputs(spark, data_dir), master_path, run_dir)
+    return M.read_master(spark, master_path).select(*S.KEY, "search_volume", "source_batch", "source_sheet")
+
+
+def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worksheet rows of the delivered workbook files."""
+    return WB.workbook_cells(spark.read.parquet(f"{data_dir}/workbook_files.parquet"))
+
+
+def refresh_from_workbooks(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
+    """Apply the feed and catalog workbooks delivered as files to the master and return it."""
+    run_dir = new_run_dir(spark, "workbooks")
+    inputs = delivered_inputs(
+        spark.read.parquet(f"{data_dir}/workbook_files.parquet"), read_table(spark, data_dir, "master_history"), f"{run_dir}/cells"
+    )
+    master_path = master_path or f"{run_dir}/master"
+    R.refresh(spark, inputs, master_path, run_dir)
+    return M.master_view(M.read_master(spark, master_path))
+
+
 def blocked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes offered for recorded keys that the insert-only rule ignores."""
     inputs = _inputs(spark, data_dir)
@@ -186,12 +213,12 @@ def header_folder_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_case_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog keywords repeated for one bank in another case spelling."""
-    return FR.catalog_case_twins(_plan(spark, data_dir))
+    return FR.catalog_case_twins(catalog_rows(spark, data_dir))
 
 
 def multi_bank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog keywords listed under several banks of one sheet."""
-    return FR.multi_bank_keywords(_plan(spark, data_dir))
+    return FR.multi_bank_keywords(catalog_rows(spark, data_dir))
 
 
 def near_miss_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +246,13 @@ def refresh_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch control totals of a full backfill."""
     inputs = _inputs(spark, data_dir)
     plan = R.prepare(inputs)
-    inserted = H.new_rows(plan.updates, H.import_master(inputs.master_history, payload=()), plan.unit)
+    inserted = H.new_rows(plan.updates, inputs.master_history, plan.unit)
     return FR.refresh_control_totals(plan, inserted, inputs.drop_files)
 
 
 def translation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog keywords linked through shared English translations."""
-    return FR.translation_clusters(_plan(spark, data_dir))
+    return FR.translation_clusters(catalog_rows(spark, data_dir))
 
 
 # ---- master analytics -----------------------------------------------------
@@ -376,8 +403,8 @@ def sample_master_by_country(spark: SparkSession, data_dir: str, fraction: float
 
 
 def _listing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The listing table itself is the landing folder's only listing file.
-    return ST.read_drop_stream(spark, data_dir, "drop_files.parquet")
+    # A stream reads folders or patterns; this pattern fits the table as one file and as a folder of part files.
+    return ST.read_drop_stream(spark, f"{data_dir}/drop_files.parque[t]")
 
 
 def stream_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,16 +426,23 @@ def stream_batch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/summary")
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply deliveries to the master as they land; returns the master after all of them."""
+def incremental_refresh(spark: SparkSession, data_dir: str, before_day: dt.date | None = None) -> DataFrame:
+    """Apply deliveries to the master as they land; returns the master after all of them.
+
+    A scheduled run passes its own day as `before_day`, so that it leaves the day's delivery until it is complete.
+    """
     inputs = _inputs(spark, data_dir)
     run_dir = new_run_dir(spark, "incremental")
     master_path = f"{run_dir}/master"
-    R.import_master_table(inputs, master_path)
     state = f"{run_dir}/state"
-    query = ST.start_incremental_refresh(_listing_stream(spark, data_dir), inputs, master_path, state, f"{run_dir}/checkpoint")
+    # The listing is received whole before any day is applied.
+    query = ST.start_incremental_refresh(
+        _listing_stream(spark, data_dir), inputs, master_path, state, f"{run_dir}/checkpoint", dt.date(1900, 1, 1)
+    )
     query.awaitTermination()
-    ST.apply_complete_deliveries(spark, inputs, master_path, state, ST.cutoff_day())
+    ST.apply_complete_deliveries(spark, inputs, master_path, state, before_day)
+    if not path_exists(spark, master_path):
+        R.import_master_table(inputs, master_path)
     return M.master_view(M.read_master(spark, master_path))
 
 

@@ -40,6 +40,11 @@ def _has(header_text: str) -> F.Column:
     return F.coalesce(F.array_contains(F.col("header"), F.lit(header_text)), F.lit(False))
 
 
+def catalog_sheets(catalog_cells: DataFrame) -> DataFrame:
+    """The sheets that have a catalog worksheet, with or without data rows."""
+    return catalog_cells.select(F.col("worksheet").alias("sheet")).distinct()
+
+
 def catalog_rows(catalog_cells: DataFrame, legacy_defaults: bool = False) -> DataFrame:
     """Every catalog row in the eleven descriptive columns, with sheet and row_no.
 

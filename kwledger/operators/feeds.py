@@ -19,6 +19,7 @@ from kwledger.functions import (
     month_start,
     parse_volume,
 )
+from kwledger.operators.catalog import catalog_sheets
 
 UNIT = ("batch",)
 
@@ -54,10 +55,8 @@ def check_files(files: DataFrame, feed_cells: DataFrame, catalog_cells: DataFram
     only) and 'sheet_not_in_catalog'. Columns: the file columns, header,
     volume_header, reasons array<string>.
     """
-    catalog_sheets = catalog_cells.select(F.col("worksheet").alias("sheet")).distinct().withColumn(
-        "in_catalog", F.lit(True)
-    )
-    df = files.join(file_facts(feed_cells), "file_id", "left").join(catalog_sheets, "sheet", "left")
+    in_catalog = catalog_sheets(catalog_cells).withColumn("in_catalog", F.lit(True))
+    df = files.join(file_facts(feed_cells), "file_id", "left").join(in_catalog, "sheet", "left")
     header = F.col("header")
     width = F.when(header.isNull(), F.lit(0)).otherwise(F.size(header))
     primary = F.col("feed") == "primary"
@@ -98,23 +97,22 @@ def data_rows(feed_cells: DataFrame, valid: DataFrame, unit=UNIT) -> DataFrame:
     sheet, row_no, keywords (raw cell), volume_text (raw cell), volume_header,
     volume_ok, search_volume.
     """
-    # Copies of a worksheet row are identical, so a hash distinct removes them
-    # (dropDuplicates would sort, as it keeps the array column as a payload).
-    rows = (
-        feed_cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") >= 2))
-        .select("file_id", "row_no", "cells")
-        .distinct()
-    )
+    rows = feed_cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") >= 2)).select("file_id", "row_no", "cells")
     files = valid.select("file_id", *unit, "feed", "sheet", "volume_header")
-    decoded = rows.join(files, "file_id").select(
-        "file_id",
-        *unit,
-        "feed",
-        "sheet",
-        "row_no",
-        F.get("cells", _per_feed(S.KEYWORD_CELL)).alias("keywords"),
-        F.get("cells", _per_feed(S.VOLUME_CELL)).alias("volume_text"),
-        "volume_header",
+    # Only the two cells that count, of the files that count, are compared for copies.
+    decoded = (
+        rows.join(files, "file_id")
+        .select(
+            "file_id",
+            *unit,
+            "feed",
+            "sheet",
+            "row_no",
+            F.get("cells", _per_feed(S.KEYWORD_CELL)).alias("keywords"),
+            F.get("cells", _per_feed(S.VOLUME_CELL)).alias("volume_text"),
+            "volume_header",
+        )
+        .distinct()
     )
     parsed = parse_volume(F.col("volume_text"))
     return decoded.withColumn("volume_ok", parsed["valid"]).withColumn("search_volume", parsed["value"])

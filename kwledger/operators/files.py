@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwledger.functions import utc_day
 
 
-def _is_counted(name):
+def is_counted(name: Column) -> Column:
+    """Whether a run counts a file of this name."""
     return name.endswith(".xlsx") & ~name.startswith(".") & ~name.startswith("~$")
 
 
@@ -19,7 +20,7 @@ def counted_files(drop_files: DataFrame) -> DataFrame:
     nor '~$'. The sheet is the file name without '.xlsx', spaces kept.
     Columns: file_id, path, batch, feed, sheet, arrived_at.
     """
-    return drop_files.where(_is_counted(F.col("file_name"))).select(
+    return drop_files.where(is_counted(F.col("file_name"))).select(
         "file_id",
         "path",
         "batch",
@@ -43,7 +44,7 @@ def skipped_files(drop_files: DataFrame) -> DataFrame:
         .otherwise("not_a_workbook")
     )
     return (
-        drop_files.where(~_is_counted(name))
+        drop_files.where(~is_counted(name))
         .dropDuplicates(["file_id"])
         .select("file_id", "batch", "feed", "path", reason.alias("reason"))
     )

@@ -19,7 +19,7 @@ def _catalog_keys(plan: Prepared) -> DataFrame:
 def orphan_feed_keywords(plan: Prepared) -> DataFrame:
     """Merged feed keywords that no catalog row of their sheet tracks."""
     cat = _catalog_keys(plan).withColumnRenamed("sheet", "c_sheet")
-    sheets = plan.catalog.select("sheet").distinct()
+    sheets = plan.catalog_sheets
     cond = (F.col("sheet") == F.col("c_sheet")) & F.col("keywords").eqNullSafe(F.col("c_keyword"))
     return (
         plan.merged.join(sheets, "sheet", "left_semi")
@@ -103,20 +103,20 @@ def header_folder_mismatch(plan: Prepared) -> DataFrame:
     )
 
 
-def catalog_case_twins(plan: Prepared) -> DataFrame:
+def catalog_case_twins(catalog: DataFrame) -> DataFrame:
     """Catalog rows repeating a keyword for one bank in another case spelling."""
     return (
-        plan.catalog.where(F.col("keywords").isNotNull())
+        catalog.where(F.col("keywords").isNotNull())
         .groupBy("sheet", "bank", fold_keyword("keywords").alias("keyword"))
         .agg(F.array_sort(F.collect_set("keywords")).alias("variants"), F.count("*").alias("catalog_rows"))
         .where(F.size("variants") >= 2)
     )
 
 
-def multi_bank_keywords(plan: Prepared) -> DataFrame:
+def multi_bank_keywords(catalog: DataFrame) -> DataFrame:
     """Catalog keywords listed under several banks of one sheet."""
     return (
-        plan.catalog.where(F.col("keywords").isNotNull())
+        catalog.where(F.col("keywords").isNotNull())
         .groupBy("sheet", fold_keyword("keywords").alias("keyword"))
         .agg(F.array_sort(F.collect_set("bank")).alias("banks"), F.count("*").alias("catalog_rows"))
         .withColumn("bank_count", F.size("banks"))
@@ -185,7 +185,7 @@ def sheet_batch_status(plan: Prepared, drop_files: DataFrame, batch_names: list[
     # (few) batch names is exploded per worksheet instead of a cross join.
     names = F.array(*[F.lit(b) for b in batch_names]).cast("array<string>")
     catalog_sheets = (
-        plan.catalog.select("sheet").distinct().select(F.explode(names).alias("batch"), "sheet")
+        plan.catalog_sheets.select(F.explode(names).alias("batch"), "sheet")
     )
     grid = files.join(catalog_sheets, ["batch", "sheet"], "full")
     out = grid.join(counts, ["batch", "sheet"], "left").select(
@@ -228,7 +228,7 @@ def refresh_control_totals(plan: Prepared, inserted: DataFrame, drop_files: Data
     return out.select("batch", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def translation_clusters(plan: Prepared) -> DataFrame:
+def translation_clusters(catalog: DataFrame) -> DataFrame:
     """Catalog keywords of all languages linked through shared English translations.
 
     Each catalog row with a keyword and a translation links the two lower-cased
@@ -236,7 +236,7 @@ def translation_clusters(plan: Prepared) -> DataFrame:
     """
     from kwledger.operators.graph import connected_components
 
-    links = plan.catalog.where(
+    links = catalog.where(
         F.col("keywords").isNotNull()
         & F.col("en_translations").isNotNull()
         & (F.col("en_translations") != S.PLACEHOLDER)

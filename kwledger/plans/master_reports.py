@@ -369,7 +369,7 @@ def heavy_keywords(master: DataFrame, min_share: float = 0.01) -> DataFrame:
     totals = per_kw.groupBy(F.col("country").alias("t_country")).agg(F.sum("v").alias("total"))
     return (
         per_kw.join(totals, F.col("country").eqNullSafe(F.col("t_country")))
-        .withColumn("share", (F.col("v") / F.col("total")).cast("double"))
+        .withColumn("share", F.try_divide("v", "total").cast("double"))  # null in a market without any volume
         .where(F.col("share") >= min_share)
         .select("country", "keyword", "share")
     )

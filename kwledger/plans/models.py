@@ -25,47 +25,45 @@ def _index_to_date(idx: F.Column) -> F.Column:
     return F.make_date((F.floor(idx / 12)).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))
 
 
-def forecast_next_month(master: DataFrame, window_months: int = 36, damping: float = 0.0) -> DataFrame:
-    """Forecast each series' volume for the month after its latest recorded month.
-
-    Fits volume = a + b * x by least squares over the non-null volumes of the
-    last `window_months` months (x = months before the latest, so the latest is
-    0) and forecasts a + damping * b, floored at zero. With fewer than three
-    points the forecast is their mean; with none it is null.
-
-    The defaults (three years, no trend extrapolation: the fitted level at the
-    latest month) had the lowest error when each series' latest month was held
-    out and forecast from the rest, ahead of the last value, a three-month
-    mean, the same month a year earlier and damped or full trends.
+def forecast_next_month(
+    master: DataFrame, half_life: float = 12.0, damping: float = 0.0, retired_after: int = 3
+) -> DataFrame:
+    """Forecast each series' volume for the month after the master's latest month.
+
+    Fits volume = a + b * x by least squares over all recorded volumes, x being
+    the months before the latest one. A volume's weight halves every `half_life`
+    months. The forecast is a + damping * b, floored at zero; with fewer than
+    three points it is their weighted mean. A series without a row in the last
+    `retired_after` months is marked retired and gets no forecast.
     """
     rows = master.withColumn(_IDX, month_index(F.col("year"), F.col("month"))).where(F.col(_IDX).isNotNull())
-    last = F.max(_IDX).over(Window.partitionBy(*S.SERIES))
-    rows = rows.withColumn("last_idx", last).withColumn("x", (F.col(_IDX) - F.col("last_idx")).cast("double"))
-    recent = (F.col("x") > -window_months) & F.col("search_volume").isNotNull()
-    x = F.when(recent, F.col("x"))
-    y = F.when(recent, F.col("search_volume").cast("double"))
+    latest = rows.agg(F.max(_IDX)).first()[0]
+    y = F.col("search_volume").cast("double")
+    x = F.when(y.isNotNull(), (F.col(_IDX) - F.lit(latest)).cast("double"))
+    w = F.pow(F.lit(0.5), -x / half_life)
     stats = rows.groupBy(*S.SERIES).agg(
-        F.max("last_idx").alias("last_idx"),
+        F.max(_IDX).alias("last_idx"),
         F.count(y).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"),
-    )
-    n, sx, sy, sxx, sxy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy"))
-    denom = n * sxx - sx * sx
-    slope = F.when((n >= 3) & (denom != 0), (n * sxy - sx * sy) / denom).otherwise(F.lit(0.0))
-    intercept = (sy - slope * sx) / n
-    trend = F.greatest(intercept + F.lit(damping) * slope, F.lit(0.0))
+        F.sum(w).alias("sw"),
+        F.sum(w * x).alias("sx"),
+        F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"),
+        F.sum(w * x * y).alias("sxy"),
+    )
+    n, sw, sx, sy, sxx, sxy = (F.col(c) for c in ("n", "sw", "sx", "sy", "sxx", "sxy"))
+    spread = sw * sxx - sx * sx
+    # Points of one month have no trend; rounding can leave them a tiny spread.
+    slope = F.when((n >= 3) & (spread > 1e-9 * sw * sxx), (sw * sxy - sx * sy) / spread).otherwise(F.lit(0.0))
+    level = F.try_divide(sy - slope * sx, sw)
+    retired = F.col("last_idx") <= F.lit(latest) - retired_after
     method = (
-        F.when(n >= 3, "linear_trend_level").when(n > 0, "recent_mean").otherwise("no_history")
+        F.when(retired, "retired").when(n >= 3, "linear_trend_level").when(n > 0, "recent_mean").otherwise("no_history")
     )
-    forecast = F.when(n >= 3, trend).when(n > 0, sy / n)
     return stats.select(
         *S.SERIES,
         _index_to_date(F.col("last_idx")).alias("last_month"),
-        _index_to_date(F.col("last_idx") + 1).alias("forecast_month"),
-        forecast.cast("double").alias("forecast_volume"),
+        _index_to_date(F.lit(latest) + 1).alias("forecast_month"),
+        F.when(~retired & (n > 0), F.greatest(level + F.lit(damping) * slope, F.lit(0.0))).alias("forecast_volume"),
         n.cast("int").alias("history_months"),
         method.alias("method"),
     )
@@ -80,8 +78,9 @@ def impute_missing_volumes(master: DataFrame) -> DataFrame:
     the median of its keyword group in the market that month.
     """
     rows = master.withColumn(_IDX, month_index(F.col("year"), F.col("month")))
+    dated = F.col(_IDX).isNotNull()
     w = Window.partitionBy(*S.SERIES).orderBy(F.col(_IDX))
-    point = F.when(F.col("search_volume").isNotNull(), F.struct(F.col(_IDX).alias("i"), F.col("search_volume").alias("v")))
+    point = F.when(dated & F.col("search_volume").isNotNull(), F.struct(F.col(_IDX).alias("i"), F.col("search_volume").alias("v")))
     rows = rows.withColumn(
         "before", F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("after", F.first(point, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
@@ -104,18 +103,20 @@ def impute_missing_volumes(master: DataFrame) -> DataFrame:
     joined = blanks.join(same_kw, kw_cond, "left").join(same_group, g_cond, "left")
 
     b, a = F.col("before"), F.col("after")
-    interp = b["v"] + (a["v"] - b["v"]) * (F.col(_IDX) - b["i"]) / (a["i"] - b["i"])
+    # A month recorded under two spellings can stand on both sides of the row, at no distance.
+    apart = F.greatest(a["i"] - b["i"], F.lit(1))
+    interp = b["v"] + (a["v"] - b["v"]) * (F.col(_IDX) - b["i"]) / apart
     value = (
-        F.when(b.isNotNull() & a.isNotNull() & F.col(_IDX).isNotNull(), interp)
-        .when(b.isNotNull(), b["v"])
-        .when(a.isNotNull(), a["v"])
+        F.when(dated & b.isNotNull() & a.isNotNull(), interp)
+        .when(dated & b.isNotNull(), b["v"])
+        .when(dated & a.isNotNull(), a["v"])
         .when(F.col("kw_median").isNotNull(), F.col("kw_median"))
         .otherwise(F.col("group_median"))
     )
     method = (
-        F.when(b.isNotNull() & a.isNotNull() & F.col(_IDX).isNotNull(), "interpolated")
-        .when(b.isNotNull(), "carried_forward")
-        .when(a.isNotNull(), "carried_back")
+        F.when(dated & b.isNotNull() & a.isNotNull(), "interpolated")
+        .when(dated & b.isNotNull(), "carried_forward")
+        .when(dated & a.isNotNull(), "carried_back")
         .when(F.col("kw_median").isNotNull(), "same_keyword_in_market")
         .when(F.col("group_median").isNotNull(), "keyword_group_in_market")
         .otherwise("no_evidence")

@@ -19,7 +19,7 @@ from kwledger.operators import feeds as FD
 from kwledger.operators import history as H
 from kwledger.operators.files import list_feed_files
 from kwledger.sources import master_table as M
-from kwledger.session import work_dir
+from kwledger.session import path_exists, work_dir
 from kwledger.sources.tables import Inputs
 
 
@@ -36,6 +36,7 @@ class Prepared:
     manifest: DataFrame
     merged: DataFrame
     catalog: DataFrame
+    catalog_sheets: DataFrame
     updates: DataFrame
 
     @property
@@ -84,7 +85,7 @@ def prepare(
     merged = FD.merge_feeds(feed_rows, manifest, unit)
     catalog = C.catalog_rows(inputs.catalog_cells, legacy_defaults)
     updates = E.enrich_with_row_no(catalog, manifest, merged, unit)
-    return Prepared(unit, files, checked, valid, rows, feed_rows, manifest, merged, catalog, updates)
+    return Prepared(unit, files, checked, valid, rows, feed_rows, manifest, merged, catalog, C.catalog_sheets(inputs.catalog_cells), updates)
 
 
 def import_master_table(inputs: Inputs, master_path: str) -> None:
@@ -111,7 +112,8 @@ def refresh(
 
     Order of work: (1) check every file (checkpointed once) and write the
     rejection report, the run's first write; (2) write the quarantined volume
-    cells to a side table; (3) compute the inserted rows against only the
+    cells to a side table; a master table that doesn't exist yet is then
+    imported from the history; (3) compute the inserted rows against only the
     touched master partitions (the winning updates are staged first, then the
     master is semi-joined against their keys) and stage them; (4) append the
     staged rows to the master. Batches apply as if one after another: for each
@@ -121,6 +123,8 @@ def refresh(
     plan = prepare(inputs, batch_filter, legacy_defaults, files, unit)
     plan.rejected.write.parquet(f"{run_dir}/rejected_files")
     plan.quarantined.write.parquet(f"{run_dir}/quarantined_rows")
+    if not path_exists(spark, master_path):
+        import_master_table(inputs, master_path)
 
     periods = touched_periods(plan.manifest)
     master = M.read_master(spark, master_path).where(H.periods_filter(periods))
@@ -136,7 +140,7 @@ def refresh(
 def backfill_new_rows(inputs: Inputs, batch_filter: Column | None = None, legacy_defaults: bool = False) -> DataFrame:
     """Rows a backfill of the selected batches inserts, as a lazy plan (no writes)."""
     plan = prepare(inputs, batch_filter, legacy_defaults)
-    master = H.import_master(inputs.master_history, payload=())
-    return H.new_rows(plan.updates, master, plan.unit).select(
+    # Whether a key is recorded doesn't depend on how often, so the history is not deduplicated.
+    return H.new_rows(plan.updates, inputs.master_history, plan.unit).select(
         *S.KEY, "date", "search_volume", *plan.unit, "sheet"
     )

@@ -28,13 +28,15 @@ DEFAULT_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "kwledger",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the ledger's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        # On a cluster the deployment's own number holds unless one is given.
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     if master.startswith("local"):
         # Local mode runs every task in the driver JVM.
         conf["spark.driver.memory"] = "8g"

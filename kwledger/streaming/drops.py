@@ -23,22 +23,14 @@ from kwledger.plans import refresh as R
 from kwledger.session import path_exists
 from kwledger.sources.tables import Inputs
 
-# How long a file listed twice may trail its first listing and still be
-# recognised as the same file by the deduplicating stream operators.
-DUPLICATE_HORIZON = "30 days"
-
-
-def read_drop_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The drop-folder listing as a stream of Parquet files in `landing_dir`."""
-    return (
-        spark.readStream.schema(S.DROP_FILES)
-        .option("pathGlobFilter", file_glob)
-        .parquet(landing_dir)
-    )
+def read_drop_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The drop-folder listing as a stream of the Parquet files that `landing` names: a folder or a pattern."""
+    return spark.readStream.schema(S.DROP_FILES).parquet(landing)
 
 
 def _dedupe(files: DataFrame) -> DataFrame:
-    return files.withWatermark("arrived_at", DUPLICATE_HORIZON).dropDuplicatesWithinWatermark(["file_id"])
+    # One small state row for each file ever listed; without a watermark no file is too late to count.
+    return files.dropDuplicates(["file_id"])
 
 
 def start_validation_log(
@@ -51,8 +43,7 @@ def start_validation_log(
     """Check each counted file once, as it lands, and log its failed checks.
 
     Each trigger checks only the files that landed in it: the decoded rows are
-    restricted to their ids (pushed into the scan when the set is modest,
-    a semi-join otherwise) before the per-file facts are aggregated. A
+    semi-joined to them before the per-file facts are aggregated. A
     trigger's log rows go to their own `epoch=<id>` folder, overwritten if the
     trigger is replayed after a failure, so no log row is written twice.
     Read the log with `read_validation_log`.
@@ -60,7 +51,7 @@ def start_validation_log(
     files = _dedupe(counted_files(drops))
 
     def log_batch(landed: DataFrame, epoch_id: int) -> None:
-        cells = _cells_of(feed_cells, landed)
+        cells = feed_cells.join(landed.select("file_id"), "file_id", "left_semi")
         checked = FD.check_files(landed, cells, catalog_cells)
         rows = checked.select(
             "file_id", "batch", "feed", "sheet", "path", F.explode("reasons").alias("reason"), "arrived_at"
@@ -76,20 +67,6 @@ def start_validation_log(
     )
 
 
-# Up to this many landed files, their ids go into the scan as an IN filter
-# (Parquet skips row groups whose file_id range misses them); beyond it the
-# decoded rows are semi-joined to the landed files instead.
-PUSHDOWN_IDS = 10_000
-
-
-def _cells_of(feed_cells: DataFrame, landed: DataFrame) -> DataFrame:
-    """Decoded rows of the landed files only."""
-    ids = landed.select("file_id").distinct().limit(PUSHDOWN_IDS + 1).collect()
-    if len(ids) <= PUSHDOWN_IDS:
-        return feed_cells.where(F.col("file_id").isin([r["file_id"] for r in ids]))
-    return feed_cells.join(landed.select("file_id"), "file_id", "left_semi")
-
-
 def read_validation_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The accumulated validation log: one row per failed check per rejected file."""
     schema = "file_id bigint, batch string, feed string, sheet string, path string, reason string, arrived_at timestamp"
@@ -127,9 +104,9 @@ def start_batch_arrivals(drops: DataFrame, table_path: str, checkpoint: str) ->
 
 
 def apply_complete_deliveries(
-    spark: SparkSession, inputs: Inputs, master_path: str, state_dir: str, before_day
+    spark: SparkSession, inputs: Inputs, master_path: str, state_dir: str, before_day=None
 ) -> int:
-    """Apply every received delivery whose UTC day is before `before_day`, once.
+    """Apply every received delivery once, or only those of UTC days before `before_day`.
 
     A delivery is all files that arrived on one UTC day. Days are applied in
     order, each batch with only that day's files. Returns the number of files
@@ -139,7 +116,9 @@ def apply_complete_deliveries(
     received_path, applied_path = f"{state_dir}/received_files", f"{state_dir}/applied_files"
     if not path_exists(spark, received_path):
         return 0
-    due = spark.read.parquet(received_path).where(F.col("delivery") < F.lit(before_day))
+    due = spark.read.parquet(received_path)
+    if before_day is not None:
+        due = due.where(F.col("delivery") < F.lit(before_day))
     if path_exists(spark, applied_path):
         due = due.join(spark.read.parquet(applied_path).select("file_id"), "file_id", "left_anti")
     if due.isEmpty():

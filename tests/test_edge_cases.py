@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from kwledger.operators import catalog as C
+from kwledger.plans import feed_reports as FR
 from kwledger.plans import refresh as R
 
 from tests.helpers import SECONDARY_HEADER, build_inputs, primary_rows, secondary_rows, utc
@@ -108,3 +109,27 @@ def test_secondary_header_is_not_checked_for_a_period(spark):
     plan = R.prepare(build_inputs(spark, files, [_catalog("sg")], []))
     assert plan.rejected.count() == 0
     assert [(r["search_volume"], r["source"]) for r in plan.merged.where(F.col("keywords") == "gold card").collect()] == [(4, "secondary")]
+
+
+def test_catalog_worksheet_with_a_header_only(spark):
+    """Its keywords are all orphans, and months without a file for it say so."""
+    files = [
+        (1, "b1", "primary", "sg.xlsx", T0, primary_rows(HEADER, [("gold card", "5")])),
+        (2, "b2", "primary", "my.xlsx", T0, primary_rows(HEADER, [("gold card", "7")])),
+    ]
+    inputs = build_inputs(spark, files, [("sg", BASE, []), _catalog("my")], [])
+    plan = R.prepare(inputs)
+    assert [(r["sheet"], r["search_volume"]) for r in FR.orphan_feed_keywords(plan).collect()] == [("sg", 5)]
+    volumes = {r["sheet"]: (r["matched_volume"], r["orphan_volume"]) for r in FR.feed_volume_reconciliation(plan).collect()}
+    assert volumes == {"sg": (0, 5), "my": (7, 0)}
+    status = {(r["batch"], r["sheet"]): r["status"] for r in FR.sheet_batch_status(plan, inputs.drop_files, ["b1", "b2"]).collect()}
+    assert status == {("b1", "sg"): "primary_only", ("b1", "my"): "no_feed", ("b2", "sg"): "no_feed", ("b2", "my"): "primary_only"}
+
+
+def test_one_batch_costs_its_own_rows(spark):
+    """Copies are removed after the join with the batch's files, without whole cell arrays."""
+    files = [(1, "b", "primary", "sg.xlsx", T0, primary_rows(HEADER, [("gold card", "5")]))]
+    plan = R.prepare(build_inputs(spark, files, [_catalog("sg")], []))
+    text = plan.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Aggregate") < text.index("Join")
+    assert "cells" not in text[text.index("Aggregate") : text.index("Project")]

@@ -19,6 +19,17 @@ def test_parse_volume_accepts_whole_numbers_only(spark):
         "   ": (True, None),
         None: (True, None),
         "1E40": (False, None),
+        "1200.0000001": (False, None),
+        "0.0000001": (False, None),
+        "1E-9": (False, None),
+        "0E-9": (True, 0),
+        "0.0": (True, 0),
+        "-1200E-2": (True, -12),
+        "1.25E1": (False, None),
+        "1E99999999999": (False, None),
+        "9223372036854775807": (True, 9223372036854775807),
+        "9223372036854775808": (False, None),
+        "007.": (True, 7),
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: (r["p"]["valid"], r["p"]["value"]) for r in df.select("t", parse_volume(F.col("t")).alias("p")).collect()}

@@ -8,7 +8,9 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from kwledger import jobs
 from kwledger import schema as S
+from kwledger.functions.columns import month_index
 from kwledger.operators.graph import connected_components
 from kwledger.operators import history as H
 from kwledger.plans import master_reports as MR
@@ -21,32 +23,60 @@ def _master(spark, rows):
     """rows: (keywords, bank, year, month, volume); other descriptors constant."""
     data = []
     for i, (kw, bank, year, month, vol) in enumerate(rows):
-        date = dt.date(year, S.MONTHS.index(month) + 1, 1)
+        date = dt.date(year, S.MONTHS.index(month) + 1, 1) if month in S.MONTHS else None
         data.append((i, bank, "-", "Affluent", "-", "-", "-", "Cards", "-", kw, "sg", "EN", month, year, date, vol, None))
     schema = "row_no long, " + ", ".join(f"{c} string" for c in S.KEY[:12]) + ", year long, date date, search_volume long, remarks string"
     return spark.createDataFrame(data, schema)
 
 
-def test_forecast_matches_least_squares(spark):
-    months = S.MONTHS
-    series = [("gold card", "A", 2025, m, 100 + 10 * i + (5 if i % 2 else 0)) for i, m in enumerate(months)]
-    series += [("gold card", "A", 2026, "Jan", None)]
-    series += [("new card", "A", 2026, "Mar", 40), ("new card", "A", 2026, "Apr", 60)]
+def test_forecast_matches_weighted_least_squares(spark):
+    series = [("gold card", "A", 2025, m, 100 + 10 * i + (5 if i % 2 else 0)) for i, m in enumerate(S.MONTHS)]
+    series += [("gold card", "A", 2026, "Jan", None), ("gold card", "A", 2020, "Jan", 5000)]
+    series += [("new card", "A", 2026, "Mar", 40), ("new card", "A", 2026, "Mar", 60)]
+    series += [("old card", "A", 2025, "Dec", 70), ("undated", "A", 2026, None, 7)]
     got = {r["keywords"]: r for r in ML.forecast_next_month(_master(spark, series)).collect()}
-    # The latest month is Jan 2026 (x = 0, blank); the 36-month window keeps all of 2025.
-    xs = np.array([i - 12 for i in range(12)], dtype=float)
-    ys = np.array([100 + 10 * i + (5 if i % 2 else 0) for i in range(12)], dtype=float)
-    _, intercept = np.polyfit(xs, ys, 1)
+    # The master's latest month is Mar 2026 (x = 0).
+    xs = np.array([i - 14 for i in range(12)] + [-74], dtype=float)
+    ys = np.array([100 + 10 * i + (5 if i % 2 else 0) for i in range(12)] + [5000], dtype=float)
+    slope, level = np.polyfit(xs, ys, 1, w=np.sqrt(0.5 ** (-xs / 12)))
     g = got["gold card"]
-    assert g["last_month"] == dt.date(2026, 1, 1) and g["forecast_month"] == dt.date(2026, 2, 1)
-    assert math.isclose(g["forecast_volume"], max(intercept, 0.0), rel_tol=1e-9)
-    assert g["history_months"] == 12
-    trended = {r["keywords"]: r for r in ML.forecast_next_month(_master(spark, series), window_months=12, damping=0.5).collect()}
-    xs12, ys12 = xs[1:], ys[1:]
-    slope12, intercept12 = np.polyfit(xs12, ys12, 1)
-    assert math.isclose(trended["gold card"]["forecast_volume"], intercept12 + 0.5 * slope12, rel_tol=1e-9)
-    n = got["new card"]
-    assert n["method"] == "recent_mean" and n["forecast_volume"] == 50.0
+    assert g["last_month"] == dt.date(2026, 1, 1)
+    assert {r["forecast_month"] for r in got.values()} == {dt.date(2026, 4, 1)}
+    assert math.isclose(g["forecast_volume"], max(level, 0.0), rel_tol=1e-9)
+    assert g["history_months"] == 13
+    trended = {r["keywords"]: r for r in ML.forecast_next_month(_master(spark, series), damping=0.5).collect()}
+    assert math.isclose(trended["gold card"]["forecast_volume"], max(level + 0.5 * slope, 0), rel_tol=1e-9)
+    assert (got["new card"]["method"], got["new card"]["forecast_volume"]) == ("recent_mean", 50.0)
+    assert (got["old card"]["method"], got["old card"]["forecast_volume"]) == ("retired", None)
+    assert "undated" not in got
+
+
+def test_forecast_beats_the_last_value(spark, sf_mid):
+    """Each series' latest month is held out and forecast from the months before it."""
+    master = jobs._master(spark, sf_mid).withColumn("i", month_index(F.col("year"), F.col("month")))
+    last = master.agg(F.max("i")).first()[0]
+    actual = master.where((F.col("i") == last) & F.col("search_volume").isNotNull())
+    before = master.where(F.col("i") < last)
+    forecast = ML.forecast_next_month(before.drop("i"))
+    naive = before.groupBy(*S.SERIES).agg(F.max_by("search_volume", F.when(F.col("search_volume").isNotNull(), F.col("i"))).alias("naive"))
+    held = actual.select(*S.SERIES, "search_volume").join(forecast, S.SERIES).join(naive, S.SERIES)
+    error = lambda c: F.avg(F.abs(F.log1p(c) - F.log1p("search_volume")))
+    ours, theirs, n = held.where("forecast_volume is not null and naive is not null").agg(
+        error("forecast_volume"), error("naive"), F.count("*")
+    ).first()
+    assert n > 100 and ours < theirs
+
+
+def test_imputation_uses_dated_anchors_only(spark):
+    rows = [
+        ("gold card", "A", 2025, "Oct", 100), ("gold card", "A", 2025, "oct", None), ("gold card", "A", 2025, "OCT", 300),
+        ("gold card", "B", 2025, None, 900), ("gold card", "B", 2025, "Nov", None), ("gold card", "B", 2025, None, None),
+    ]
+    got = [(r["bank"], r["month"], r["imputed_volume"], r["method"]) for r in ML.impute_missing_volumes(_master(spark, rows)).collect()]
+    assert len(got) == 3
+    for bank, month, value, method in got:
+        assert (value is None) == (method == "no_evidence")
+        assert method != "interpolated" or bank == "A"
 
 
 def test_imputation_interpolates_then_falls_back(spark):

@@ -3,6 +3,7 @@
 
 from pyspark.sql import functions as F
 
+from kwledger import jobs
 from kwledger.functions import utc_day
 from kwledger.operators.files import list_feed_files
 from kwledger.plans import refresh as R
@@ -62,7 +63,8 @@ def test_validation_log_and_arrivals_restart(spark, sf_small, tmp_path):
     days = sorted(r[0] for r in inputs.drop_files.select(utc_day(F.col("arrived_at"))).distinct().collect())
     landing = str(tmp_path / "landing")
     log, summary = str(tmp_path / "log"), str(tmp_path / "summary")
-    for chunk in (days[:2], days[2:], days[:1]):
+    # The newest files land first, and the first days land twice.
+    for chunk in (days[2:], days[:2], days[:1]):
         _land(inputs, landing, chunk)
         ST.start_validation_log(
             ST.read_drop_stream(spark, landing), inputs.feed_cells, inputs.catalog_cells, log, str(tmp_path / "c1")
@@ -75,3 +77,19 @@ def test_validation_log_and_arrivals_restart(spark, sf_small, tmp_path):
     files = plan.files.groupBy("batch").count().collect()
     arrived = spark.read.parquet(summary).groupBy("batch").agg(F.sum("files").alias("n")).collect()
     assert {r["batch"]: r["count"] for r in files} == {r["batch"]: r["n"] for r in arrived}
+
+
+def test_listing_written_as_a_folder_with_very_old_files(spark, sf_small, tmp_path):
+    """The registered streams give the same for a folder of part files, and no file is too old or too new."""
+    inputs = Inputs.load(spark, sf_small)
+    for name in ("feed_cells", "catalog_cells", "master_history"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    shift = F.when(F.col("batch") == "2026-09", F.expr("interval 900 days")).otherwise(F.expr("interval -900 days"))
+    moved = inputs.drop_files.withColumn("arrived_at", F.col("arrived_at") - shift)
+    moved.repartition(3).write.parquet(str(tmp_path / "drop_files.parquet"))
+    folder = str(tmp_path)
+    counted = list_feed_files(moved).count()
+    assert jobs.stream_batch_arrivals(spark, folder).agg(F.sum("files")).first()[0] == counted
+    key = lambda df: sorted((r["file_id"], r["reason"]) for r in df.collect())
+    assert key(jobs.stream_validation_log(spark, folder)) == key(jobs.validate_inputs(spark, sf_small))
+    assert jobs.incremental_refresh(spark, folder).count() == jobs.incremental_refresh(spark, sf_small).count()

@@ -1,8 +1,12 @@
 import io
 import zipfile
 
+from kwledger import jobs
+from kwledger import schema as S
+from kwledger.session import new_run_dir
 from kwledger.sources import xlsx
-from kwledger.sources.workbooks import export_workbooks, read_workbooks
+from kwledger.sources.master_table import read_master
+from kwledger.sources.workbooks import export_workbooks, read_workbooks, workbook_cells
 
 
 def test_round_trip_in_memory():
@@ -89,3 +93,30 @@ def test_long_worksheets_continue_in_further_worksheets():
     buf = io.BytesIO()
     xlsx.write_workbook(buf, "s", [["Keywords", "H"], ["a", 1], ["b", 2]], max_rows=3)
     assert {r[0] for r in xlsx.read_workbook(buf.getvalue())} == {"s"}
+
+
+def test_control_characters_read_back_as_written():
+    texts = ["a\rb\nc\td", "\x00\x1f", "_x000D_", "\ufffe\uffff", "__x0041_ _x41_", "\r\n"]
+    buf = io.BytesIO()
+    xlsx.write_workbook(buf, "s", [[t] for t in texts])
+    assert [r[3][0] for r in xlsx.read_workbook(buf.getvalue())] == texts
+
+
+def test_incomplete_workbooks_give_no_rows(spark):
+    whole = _hand_written_workbook()
+    rows = [(1, "/a", whole), (2, "/b", whole[: len(whole) // 2]), (3, "/c", b"notes"), (4, "/d", b"")]
+    files = spark.createDataFrame([(i, p, bytearray(c)) for i, p, c in rows], "file_id long, path string, content binary")
+    got = workbook_cells(files).collect()
+    assert {(r["file_id"], r["worksheet"], r["row_no"]) for r in got} == {(1, "Sheet1", 1), (1, "Sheet1", 3), (1, "Keywords", 1)}
+
+
+def test_refresh_from_files_equals_refresh_from_their_cells(spark, sf_small):
+    """Each counted feed file is applied, and a second run on the same master appends nothing."""
+    master = new_run_dir(spark, "files") + "/master"
+    first = jobs.refresh_from_workbooks(spark, sf_small, master)
+    recorded = read_master(spark, master)
+    added = recorded.where("source_batch is not null")
+    assert {r[0] for r in added.select("source_batch").distinct().collect()} == {"2027-01", "2027-02"}
+    n = first.count()
+    assert n == recorded.select(*S.KEY).distinct().count()
+    assert jobs.refresh_from_workbooks(spark, sf_small, master).count() == n
