@@ -124,9 +124,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
         .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("codes"))
+        .checkpoint()
     )
-    blocks = coded.mapInPandas(_pack(BLOCK_ROWS, True), "width int, ids binary, codes binary, lists binary").checkpoint()
-    asked = coded.where(is_query).mapInPandas(_pack(QUERY_ROWS, False), "width int, ids binary, codes binary")
+    # Every part of the one side meets every part of the other, so neither has more parts than full blocks.
+    dealt = lambda rows, size: rows.coalesce(rows.count() // size + 1)
+    blocks = dealt(coded, BLOCK_ROWS).mapInPandas(_pack(BLOCK_ROWS, True), "width int, ids binary, codes binary, lists binary").checkpoint()
+    asked = dealt(coded.where(is_query), QUERY_ROWS).mapInPandas(_pack(QUERY_ROWS, False), "width int, ids binary, codes binary")
     queries = asked.toDF("q_width", "q_ids", "q_codes").checkpoint()
     # Blocks of the stated queries meet all blocks of vectors. Lengths are compared later: as a join key,
     # the one common length would bring all blocks to one task.
