@@ -155,7 +155,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         for value in texts:
             value = value or ""
             ids = encoder.encode(value)
-            rows.append((ids, *encoder.spans(value, ids), encoder.decode(ids)))
+            rows.append((np.array(ids, np.int32), *encoder.spans(value, ids), encoder.decode(ids)))
         return pd.DataFrame(rows, columns=["ids", "begins", "ends", "decoded"])
 
     return encode(text)
