@@ -69,6 +69,9 @@ class PieceEncoder:
         kind = sentencepiece_model_pb2.ModelProto.SentencePiece
         no_text = {kind.CONTROL: 0, kind.BYTE: 1}
         self.lengths = np.array([no_text.get(p.type, len(p.piece.encode())) for p in proto.pieces])
+        self.made = np.ones(256, np.uint8)  # normalised bytes for each byte, if there are no rules
+        self.made[32] = len(self.space)
+        self.names = list(map(str, range(len(proto.pieces))))
 
     def encode(self, text: str) -> list[int]:
         return self.processor.encode(text, add_eos=True)
@@ -80,12 +83,11 @@ class PieceEncoder:
         """Running ends of each normalisation step, in normalised and in original bytes."""
         data = text.encode()
         if self.rules is None and not self.spec.remove_extra_whitespaces:
-            source = np.frombuffer(data, np.uint8)
-            made, used = np.where(source == 32, len(self.space), 1), np.ones(len(source), np.int64)
+            made, used = self.made[np.frombuffer(data, np.uint8)], np.ones(len(data), np.uint8)
         else:
             made, used = self._steps(data)
         if self.spec.add_dummy_prefix and len(made):
-            mark = ([len(self.space)], [0])
+            mark = np.array([[len(self.space)], [0]], made.dtype)
             pair = ((made, mark[0]), (used, mark[1])) if self.space_last else ((mark[0], made), (mark[1], used))
             made, used = (np.concatenate(p) for p in pair)
         return np.cumsum(made, dtype=np.int64), np.cumsum(used, dtype=np.int64)
@@ -121,7 +123,7 @@ class PieceEncoder:
         The mark put before the text has no source, so its piece begins at 0. A
         piece that ends inside one normalisation step takes the whole step.
         """
-        lengths = self.lengths[ids]
+        lengths = self.lengths[np.array(ids)]
         if self.processor.unk_id() in ids:
             pieces = self.processor.encode(text, out_type=str)
             lengths = np.array([*map(len, map(str.encode, pieces)), 0])
@@ -147,16 +149,16 @@ def _encoder(model: bytes) -> PieceEncoder:
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
-    """Struct column of a text's ids, the byte span of each, and the decoded text."""
+    """Struct column of a text's ids and the byte span of each."""
 
-    @F.pandas_udf("ids array<int>, begins array<long>, ends array<long>, decoded string")
+    @F.pandas_udf("ids array<int>, begins array<int>, ends array<int>")
     def encode(texts: pd.Series) -> pd.DataFrame:
         encoder, rows = _encoder(model), []
         for value in texts:
             value = value or ""
             ids = encoder.encode(value)
-            rows.append((np.array(ids, np.int32), *encoder.spans(value, ids), encoder.decode(ids)))
-        return pd.DataFrame(rows, columns=["ids", "begins", "ends", "decoded"])
+            rows.append([x.astype(np.int32) for x in (np.array(ids), *encoder.spans(value, ids))])
+        return pd.DataFrame(rows, columns=["ids", "begins", "ends"])
 
     return encode(text)
 
@@ -176,7 +178,7 @@ def digest_pieces(text: Column, model: bytes) -> Column:
             ids = encoder.encode(value)
             begins, ends = encoder.spans(value, ids)
             whole = ends[-1] == len(value.encode()) and bool((begins[1:] <= ends[:-1]).all())
-            joined, decoded = " ".join(map(str, ids)), encoder.decode(ids)
+            joined, decoded = " ".join(map(encoder.names.__getitem__, ids)), encoder.decode(ids)
             rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (joined, decoded)), whole))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "aligned"])
 
