@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwledger.session import ship_package
 
 SPACE_MARK = "▁".encode()
+ENCODED_ROWS = 64
 
 
 class CharacterMap:
@@ -148,23 +151,21 @@ def _encoder(model: bytes) -> PieceEncoder:
     return _ENCODERS[key]
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """Struct column of a text's ids and the byte span of each."""
-
-    @F.pandas_udf("ids array<int>, begins array<int>, ends array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder, rows = _encoder(model), []
-        for value in texts:
-            value = value or ""
-            ids = encoder.encode(value)
-            rows.append([x.astype(np.int32) for x in (np.array(ids), *encoder.spans(value, ids))])
-        return pd.DataFrame(rows, columns=["ids", "begins", "ends"])
-
-    return encode(text)
+def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """Encodings of batches of doc_id and text, in smaller batches: they take several times the texts' memory."""
+    encoder, numbers = _encoder(model), pa.list_(pa.int32())
+    for batch in batches:
+        for at in range(0, batch.num_rows, ENCODED_ROWS):
+            part, rows = batch.slice(at, ENCODED_ROWS), []
+            for text in part.column(1).to_pylist():
+                ids = encoder.encode(text or "")
+                rows.append([x.astype(np.int32) for x in (np.array(ids), *encoder.spans(text or "", ids))])
+            columns = [pa.array(list(c), numbers) for c in zip(*rows)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "ids", "begins", "ends"])
 
 
 def digest_pieces(text: Column, model: bytes) -> Column:
-    """As `encode_pieces`, reduced in the same task to counts and digests.
+    """Struct column of the encoding's token count and digests.
 
     `aligned` says that the pieces' spans cover the text from its first byte to
     its last without a gap.
@@ -198,4 +199,7 @@ def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
     ship_package(docs.sparkSession)
     with open(model_file, "rb") as f:
         model = f.read()
-    return docs.select("doc_id", encode_pieces(F.col("text"), model).alias("e")).select("doc_id", "e.ids", "e.begins", "e.ends")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode_batches(batches, model), f"doc_id {id_type}, ids array<int>, begins array<int>, ends array<int>"
+    )
