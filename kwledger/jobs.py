@@ -20,10 +20,11 @@ from kwledger.plans import feed_reports as FR
 from kwledger.plans import master_reports as MR
 from kwledger.plans import models as ML
 from kwledger.plans import refresh as R
-from kwledger.session import new_run_dir, path_exists
+from kwledger.plans import upkeep as UP
+from kwledger.session import new_run_dir, path_exists, work_dir
 from kwledger.sources import master_table as M
 from kwledger.sources import workbooks as WB
-from kwledger.sources.drop_folder import delivered_inputs
+from kwledger.sources.drop_folder import delivered_catalog, delivered_inputs
 from kwledger.sources.tables import Inputs, read_table
 from kwledger.streaming import drops as ST
 
@@ -171,6 +172,34 @@ def refresh_from_workbooks(spark: SparkSession, data_dir: str, master_path: str
     return M.master_view(M.read_master(spark, master_path))
 
 
+def align_master(spark: SparkSession, data_dir: str, aligned_path: str | None = None) -> DataFrame:
+    """Write the master in the current catalog's descriptions as a new table and return it."""
+    inputs = _inputs(spark, data_dir)
+    path = aligned_path or new_run_dir(spark, "aligned") + "/master"
+    M.write_master(UP.align_to_catalog(inputs.master_history, C.catalog_rows(inputs.catalog_cells)), path)
+    return M.read_master(spark, path).select(*S.IMPORTED)
+
+
+def apply_corrections(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
+    """Apply every batch and the volumes they correct; returns the corrected master.
+
+    Replaced figures are logged beside the master table, in `<master_path>-corrections`.
+    """
+    inputs, run_dir = _inputs(spark, data_dir), new_run_dir(spark, "corrections")
+    master_path = master_path or f"{run_dir}/master"
+    plan = R.prepare(inputs)
+    R.refresh(spark, inputs, master_path, run_dir, plan=plan)
+    return M.master_view(UP.apply_corrections(spark, plan, master_path, f"{master_path}-corrections"))
+
+
+def catalog_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that the delivered catalog edition adds, drops or describes differently."""
+    work_dir(spark)
+    # Decoded once, though headers and rows are read apart.
+    delivered = delivered_catalog(spark.read.parquet(f"{data_dir}/workbook_files.parquet")).checkpoint()
+    return C.edition_changes(catalog_rows(spark, data_dir), C.catalog_rows(delivered))
+
+
 def blocked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes offered for recorded keys that the insert-only rule ignores."""
     inputs = _inputs(spark, data_dir)
@@ -426,12 +455,8 @@ def stream_batch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/summary")
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, before_day: dt.date | None = None) -> DataFrame:
-    """Apply deliveries to the master as they land; returns the master after all of them.
-
-    A scheduled run passes its own day as `before_day`, so that it leaves the day's delivery until it is complete.
-    """
-    inputs = _inputs(spark, data_dir)
+def run_deliveries(spark: SparkSession, inputs: Inputs, data_dir: str, before_day: dt.date | None = None) -> tuple[str, str]:
+    """Receive the listing as a stream and apply its deliveries to a new master; returns the paths of master and state."""
     run_dir = new_run_dir(spark, "incremental")
     master_path = f"{run_dir}/master"
     state = f"{run_dir}/state"
@@ -443,12 +468,33 @@ def incremental_refresh(spark: SparkSession, data_dir: str, before_day: dt.date
     ST.apply_complete_deliveries(spark, inputs, master_path, state, before_day)
     if not path_exists(spark, master_path):
         R.import_master_table(inputs, master_path)
+    return master_path, state
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, before_day: dt.date | None = None) -> DataFrame:
+    """Apply deliveries to the master as they land; returns the master after all of them.
+
+    A scheduled run passes its own day as `before_day`, so that it leaves the day's delivery until it is complete.
+    """
+    master_path, _ = run_deliveries(spark, _inputs(spark, data_dir), data_dir, before_day)
     return M.master_view(M.read_master(spark, master_path))
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str, before_day: dt.date | None = None) -> DataFrame:
+    """Apply deliveries as they land; returns the log with one row per daily run."""
+    _, state = run_deliveries(spark, _inputs(spark, data_dir), data_dir, before_day)
+    return ST.read_run_log(spark, state)
+
+
 # ---- workbook export --------------------------------------------------------
 
 
+def export_master_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fully refreshed master as workbooks for analysts; returns the rows that they hold."""
+    folder = out_dir or new_run_dir(spark, "master-workbooks")
+    WB.export_master(backfill_refresh(spark, data_dir), folder).write.parquet(f"{folder}/_written")
+    return WB.read_master_workbooks(spark, folder)
+
 
 def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each batch and sheet's merged volumes as a workbook; returns the rows read back."""

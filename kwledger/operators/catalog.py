@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwledger import schema as S
+from kwledger.functions import fold_keyword
 
 
 def catalog_headers(catalog_cells: DataFrame) -> DataFrame:
@@ -67,6 +68,49 @@ def catalog_rows(catalog_cells: DataFrame, legacy_defaults: bool = False) -> Dat
     return rows.select("sheet", "row_no", *[out[c].alias(c) for c in S.CATALOG_COLUMNS])
 
 
+def edition_changes(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Keywords that a new catalog edition adds, drops or describes differently.
+
+    Both editions are `catalog_rows`. A sheet, bank and lower-cased keyword is
+    listed if its set of descriptions (the other nine columns) differs;
+    `changed_columns` names the columns whose own sets of values differ.
+    """
+    keys = ["sheet", "bank", "keywords"]
+    described = [c for c in S.CATALOG_COLUMNS if c not in keys]
+
+    def edition(rows, is_new):
+        folded = fold_keyword("keywords").alias("keywords")
+        return rows.select("sheet", "bank", folded, *described, F.lit(is_new).alias("is_new"))
+
+    # Equal descriptions meet here, so what remains of a keyword is small.
+    descriptions = (
+        edition(current, False)
+        .unionByName(edition(new, True))
+        .groupBy(*keys, *described)
+        .agg(F.bool_or(~F.col("is_new")).alias("in_current"), F.bool_or("is_new").alias("in_new"))
+    )
+
+    def values(column, where):
+        # collect_set leaves out nulls, so a value is marked and null becomes an empty text.
+        marked = F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
+        return F.array_sort(F.collect_set(F.when(F.col(where), marked)))
+
+    compared = descriptions.groupBy(*keys).agg(
+        F.bool_or("in_current").alias("had"),
+        F.bool_or("in_new").alias("has"),
+        F.bool_or(F.col("in_current") != F.col("in_new")).alias("differs"),
+        F.array_compact(
+            F.array(*[F.when(values(c, "in_current") != values(c, "in_new"), F.lit(c)) for c in described])
+        ).alias("columns"),
+    )
+    change = F.when(~F.col("had"), "added").when(~F.col("has"), "removed").otherwise("changed")
+    return compared.where("differs").select(
+        *keys,
+        change.alias("change"),
+        F.when(F.col("had") & F.col("has"), F.col("columns")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )
+
+
 def catalog_header_report(catalog_cells: DataFrame) -> DataFrame:
     """Per worksheet: data rows, missing required headers, defaulted and ignored headers."""
     required = list(S.REQUIRED_HEADERS.values())

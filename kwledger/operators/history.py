@@ -51,7 +51,8 @@ def pick_updates(updates: DataFrame, unit=UNIT) -> DataFrame:
     return updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def _key_match(prefix: str) -> F.Column:
+def key_match(prefix: str) -> F.Column:
+    """Whether the key columns equal those whose names start with `prefix`, null equal to null."""
     cond = None
     for c in S.KEY:
         term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
@@ -69,13 +70,13 @@ def recorded_keys(master: DataFrame, updates: DataFrame) -> DataFrame:
     import's aggregation, so only history rows of updated keys are shuffled.
     """
     keys = updates.select(*[F.col(c).alias(f"u_{c}") for c in S.KEY])
-    return master.select(*S.KEY).join(keys, _key_match("u_"), "left_semi")
+    return master.select(*S.KEY).join(keys, key_match("u_"), "left_semi")
 
 
 def absent_from(updates: DataFrame, master: DataFrame) -> DataFrame:
     """Updates whose key is absent from the master (null-safe anti-join)."""
     m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
-    return updates.join(m, _key_match("r_"), "left_anti")
+    return updates.join(m, key_match("r_"), "left_anti")
 
 
 def absent_from_table(staged_updates: DataFrame, master_table: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def absent_from_table(staged_updates: DataFrame, master_table: DataFrame) -> Dat
     `staged_updates` should be materialised, as it is read twice.
     """
     present = recorded_keys(master_table, staged_updates).select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
-    return staged_updates.join(present, _key_match("r_"), "left_anti")
+    return staged_updates.join(present, key_match("r_"), "left_anti")
 
 
 def new_rows(updates: DataFrame, master: DataFrame, unit=UNIT) -> DataFrame:
@@ -106,8 +107,10 @@ def periods_filter(periods: list[tuple]) -> F.Column:
 
 def as_master_rows(rows: DataFrame) -> DataFrame:
     """Inserted rows in the master table's layout: no row_no, no remarks,
-    and the batch and sheet that supplied them."""
+    and the batch, sheet and (in daily runs) delivery day that supplied them."""
+    day = [F.col("delivery").alias("source_delivery")] if "delivery" in rows.columns else []
     return rows.select(
+        *day,
         F.lit(None).cast("long").alias("row_no"),
         *S.KEY,
         "date",
@@ -121,12 +124,8 @@ def as_master_rows(rows: DataFrame) -> DataFrame:
 def blocked_corrections(updates: DataFrame, master: DataFrame, unit=UNIT) -> DataFrame:
     """Updates for recorded keys whose volume differs from the recorded one."""
     m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY], F.col("search_volume").alias("recorded_volume"))
-    cond = None
-    for c in S.KEY:
-        term = F.col(c).eqNullSafe(F.col(f"r_{c}"))
-        cond = term if cond is None else cond & term
     return (
-        updates.join(m, cond, "inner")
+        updates.join(m, key_match("r_"), "inner")
         .where(~F.col("search_volume").eqNullSafe(F.col("recorded_volume")))
         .select(*S.KEY, *unit, "sheet", "recorded_volume", F.col("search_volume").alias("offered_volume"))
     )

@@ -107,8 +107,9 @@ def refresh(
     legacy_defaults: bool = False,
     files: DataFrame | None = None,
     unit: tuple = FD.UNIT,
+    plan: Prepared | None = None,
 ) -> DataFrame:
-    """Apply the selected batches to the master table; returns the inserted rows.
+    """Apply the selected batches, or a prepared `plan`, to the master table; returns the inserted rows.
 
     Order of work: (1) check every file (checkpointed once) and write the
     rejection report, the run's first write; (2) write the quarantined volume
@@ -120,7 +121,7 @@ def refresh(
     key the recorded row wins, then the earliest unit, the greatest sheet and
     the highest catalog row.
     """
-    plan = prepare(inputs, batch_filter, legacy_defaults, files, unit)
+    plan = plan or prepare(inputs, batch_filter, legacy_defaults, files, unit)
     plan.rejected.write.parquet(f"{run_dir}/rejected_files")
     plan.quarantined.write.parquet(f"{run_dir}/quarantined_rows")
     if not path_exists(spark, master_path):

@@ -47,6 +47,9 @@ OPTIONAL_HEADERS = {
     "en_translations": "EN Translations",
 }
 
+# Master column -> header text in the workbooks that analysts receive.
+MASTER_HEADERS = {c: (REQUIRED_HEADERS | OPTIONAL_HEADERS).get(c, c.replace("_", " ").title()) for c in MASTER}
+
 # Header spellings the original tool tested before filling the two segment-name
 # columns (output column -> header it tested).
 LEGACY_TESTED_HEADERS = {
@@ -116,7 +119,8 @@ MASTER_HISTORY = T.StructType(
 
 # The partitioned master table: year and month are directory partitions.
 # source_batch and source_sheet record which batch and sheet inserted a row
-# (null on rows of the imported history).
+# (null on rows of the imported history), source_delivery the arrival day that
+# a daily run applied.
 MASTER_TABLE = T.StructType(
     [T.StructField("row_no", T.LongType())]
     + [T.StructField(c, _S) for c in KEY[:11]]
@@ -126,6 +130,7 @@ MASTER_TABLE = T.StructType(
         T.StructField("remarks", _S),
         T.StructField("source_batch", _S),
         T.StructField("source_sheet", _S),
+        T.StructField("source_delivery", T.DateType()),
         T.StructField("year", T.LongType()),
         T.StructField("month", _S),
     ]

@@ -21,6 +21,7 @@ from kwledger.operators import feeds as FD
 from kwledger.operators.files import counted_files, list_feed_files
 from kwledger.plans import refresh as R
 from kwledger.session import path_exists
+from kwledger.sources import master_table as M
 from kwledger.sources.tables import Inputs
 
 def read_drop_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -127,10 +128,61 @@ def apply_complete_deliveries(
     due.write.parquet(f"{run_dir}/files")
     files = spark.read.parquet(f"{run_dir}/files")
     R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
-    files.select("file_id", "delivery").write.mode("append").parquet(applied_path)
+    outcomes = _file_outcomes(spark, files, run_dir)
+    # Logged before the files count as applied: a run that fails in between is repeated and logs the same again.
+    _log_runs(spark, outcomes, master_path, state_dir)
+    outcomes.write.mode("append").parquet(applied_path)
     return files.count()
 
 
+def _file_outcomes(spark: SparkSession, files: DataFrame, run_dir: str) -> DataFrame:
+    """Each file of a run with its delivery and batch, whether it was rejected, and its quarantined rows."""
+    rejected = spark.read.parquet(f"{run_dir}/rejected_files").select("file_id").distinct().withColumn("rejected", F.lit(1))
+    quarantined = spark.read.parquet(f"{run_dir}/quarantined_rows").groupBy("file_id").agg(F.count("*").alias("quarantined"))
+    return (
+        files.select("file_id", "delivery", "batch")
+        .join(rejected, "file_id", "left")
+        .join(quarantined, "file_id", "left")
+        .fillna(0, ["rejected", "quarantined"])
+    )
+
+
+def _log_runs(spark: SparkSession, outcomes: DataFrame, master_path: str, state_dir: str) -> None:
+    """Append the totals of the deliveries that `outcomes` covers, with their files of earlier runs."""
+    days = outcomes.select("delivery").distinct()
+    files, applied_path = outcomes, f"{state_dir}/applied_files"
+    if path_exists(spark, applied_path):
+        files = files.unionByName(spark.read.parquet(applied_path).join(days, "delivery", "left_semi"))
+    inserted = (
+        M.read_master(spark, master_path)
+        .where(F.col("source_delivery").isNotNull())
+        .groupBy(F.col("source_delivery").alias("delivery"))
+        .agg(F.count("*").alias("inserted_rows"))
+    )
+    totals = files.groupBy("delivery").agg(
+        F.array_sort(F.collect_set("batch")).alias("batches"),
+        F.count("*").alias("counted_files"),
+        F.sum("rejected").alias("rejected_files"),
+        F.sum("quarantined").alias("quarantined_rows"),
+    )
+    totals.join(inserted, "delivery", "left").fillna(0, ["inserted_rows"]).withColumnRenamed("delivery", "run_date").withColumn(
+        "logged_at", F.current_timestamp()
+    ).write.mode("append").parquet(f"{state_dir}/run_log")
+
+
+RUN_LOG = "run_date date, batches array<string>, counted_files long, rejected_files long, quarantined_rows long, inserted_rows long"
+
+
+def read_run_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row per daily run: its batches, files, quarantined and inserted rows, as last logged."""
+    if not path_exists(spark, f"{state_dir}/run_log"):
+        return spark.createDataFrame([], RUN_LOG)
+    log = spark.read.parquet(f"{state_dir}/run_log")
+    totals = [c.split()[0] for c in RUN_LOG.split(", ")[1:]]
+    last = log.groupBy("run_date").agg(F.max(F.struct("logged_at", *totals)).alias("last"))
+    return last.select("run_date", *[f"last.{c}" for c in totals])
+
+
 def start_incremental_refresh(
     drops: DataFrame,
     inputs: Inputs,
