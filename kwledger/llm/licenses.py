@@ -1,9 +1,10 @@
 """Licence notices, recognised sentence by sentence.
 
-A text is cut into sentences, each sentence is normalised and mapped to the
-identifier of a known licence sentence, and the sequence of identifiers is
-matched against the rules from the longest to the shortest. What a rule matches
-is used up, so a sentence counts for one licence only.
+Comment marks are taken out and the text is cut into sentences, also where a
+known sentence begins after a colon, a semicolon or no mark at all. Each sentence
+is normalised and mapped to the identifier of a known licence sentence, and the
+sequence of identifiers is matched against the rules from the longest to the
+shortest. What a rule matches is used up, so a sentence counts for one licence only.
 
 Licence texts are often wrapped at a line width, but a notice can also be a line
 among others. Both readings of the line ends are tried and the one that
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 # Identifier and pattern of each known sentence, after normalisation (lower case, words parted by one space).
 SENTENCES = (
-    ("ApacheV2", "(this .{1,60} is )?licensed under the apache licen[sc]e,? (version )?2\\.0( \\(?the license\\)?)?"),
+    ("ApacheV2", "((this .{1,60} is )?licensed under|(.{1,60} )?licenses? this file to you under) the apache licen[sc]e,? (version )?2\\.0( \\(?the license\\)?)?"),
     ("ApacheUse", "you may not use this file except in compliance with the license"),
-    ("ApacheCopy", "you may obtain a copy of the license at .{0,80}"),
+    ("ApacheCopy", "you may obtain a copy of the license at( .{1,120})?"),
     ("ApacheWarranty", "unless required by applicable law or agreed to in writing, software distributed under the license is distributed on an as is basis.*"),
     ("ApacheSee", "see the license for the specific language governing permissions and limitations under the license"),
     ("MitName", "(this .{1,60} is |code is )?(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e"),
     ("MitGrant", "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.*"),
-    ("MitNotice", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("MitNotice", "the above copyright notice and this permission notice( \\(including the next paragraph\\))? shall be included in all copies or substantial portions of the software"),
     ("MitWarranty", "the software is provided as is, without warranty of any kind.*"),
     ("IscGrant", "permission to use, copy, modify, and/?(or)? ?distribute this software for any purpose with or without fee is hereby granted.*"),
     ("IscWarranty", "the software is provided as is and the author disclaims all warranties.*"),
@@ -67,20 +68,33 @@ RULES = (
     ("CC-BY-SA-4.0", ("CcBySa4",)),
     ("CC-BY-4.0", ("CcBy4",)),
     ("CC0-1.0", ("Cc0",)),
+    (None, ("AllRights", "|")),  # the copyright line of a licence found above
     ("Proprietary", ("AllRights",)),
 )
 
+# First words of known sentences, which can follow another sentence without a full stop.
+OPENINGS = (
+    "you may not use this file except", "you may obtain a copy of the license at",
+    "unless required by applicable law or agreed", "see the license for the specific language",
+    "permission is hereby granted, free of charge", "the above copyright notice and this permission notice (\\(|shall)",
+    "the software is provided .?.?as is", "permission to use, copy, modify,", "redistribution and use in source and binary",
+    "redistributions of source code must", "redistributions in binary form must", "neither the name of",
+    "this software is provided by", "this program is free software", "this program is distributed in the hope",
+    "(?-i:Licensed) under the", "(?-i:This) source code form is subject",
+)
+
 # Every known sentence holds one of these, so other texts and sentences need no further look.
 HINT = "(?i)licen[sc]e|permission|redistribut|warrant|copyright|rights reserved|public domain|cc0"
 
-_SENTENCE_END = "(?<=[.!?])\\s+(?=[^\\s\\d])|\\n\\s*\\n"
+_OPENING = f"\\b(?=(?i:{'|'.join(OPENINGS)}))".replace(" ", "\\s+")
+_SENTENCE_END = f"(?<=[.!?])\\s+(?=[^\\s\\d])|\\n\\s*\\n|{_OPENING}"
+_COMMENT_MARK = "(?m)^[ \\t]*+(//[/!]*+|#++|/?\\*++/?|--++>?|;++|%++|<!--++)|(?<!\\*)\\*++/?(?=[ \\t]*+$)|-->"
 
 
 def _normalised(sentence: Column) -> Column:
-    """Lower case, without comment marks, quotes and the closing stop; words parted by one space."""
+    """Lower case, without quotes and the closing stop; words parted by one space."""
     unquoted = F.regexp_replace(F.lower(sentence), "[\"'“”‘’`]", "")
-    plain = F.regexp_replace(unquoted, "(?m)^\\s*(//+|#+|/?\\*+/?|--|;+)", " ")
-    return F.regexp_replace(F.regexp_replace(plain, "\\s+", " "), "^ | ?[.!;:,]* ?$", "")
+    return F.regexp_replace(F.regexp_replace(unquoted, "\\s+", " "), "^ | ?[.!;:,]* ?$", "")
 
 
 def _identifier(sentence: Column) -> Column:
@@ -101,18 +115,19 @@ def _match_rules(identifiers: Column) -> Column:
     """Licences whose rules match, and how many identifiers no rule used."""
     mark = lambda names: "".join(f" {n} " for n in names)
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(mark(ids)).alias("ids")) for name, ids in RULES))
+    joined = F.array_join(F.transform(identifiers, lambda i: F.concat(F.lit(" "), i, F.lit(" "))), "")
     start = F.struct(
-        F.array_join(F.transform(identifiers, lambda i: F.concat(F.lit(" "), i, F.lit(" "))), "").alias("left"),
+        F.regexp_replace(joined, "( AllRights ){2,}", " AllRights ").alias("left"),
         F.array().cast("array<string>").alias("licenses"),
     )
     step = lambda seen, rule: F.struct(
-        F.replace(seen["left"], rule["ids"], F.lit("|")).alias("left"),
+        F.replace(seen["left"], rule["ids"], F.lit(" | ")).alias("left"),
         F.when(F.contains(seen["left"], rule["ids"]), F.array_union(seen["licenses"], F.array(rule["name"])))
         .otherwise(seen["licenses"])
         .alias("licenses"),
     )
     finish = lambda seen: F.struct(
-        seen["licenses"].alias("licenses"), F.regexp_count(seen["left"], F.lit("[A-Za-z0-9]+")).alias("n_unmatched")
+        F.array_compact(seen["licenses"]).alias("licenses"), F.regexp_count(seen["left"], F.lit("[A-Za-z0-9]+")).alias("n_unmatched")
     )
     return F.aggregate(rules, start, step, finish)
 
@@ -120,7 +135,8 @@ def _match_rules(identifiers: Column) -> Column:
 def license_scan(docs: DataFrame) -> DataFrame:
     """doc_id, the recognised sentences, the licences they state, and how many sentences no rule used."""
     none = F.array().cast("array<string>")
-    hinted = docs.select("doc_id", F.when(F.col("text").rlike(HINT), F.col("text")).alias("text"))
+    plain = F.regexp_replace("text", _COMMENT_MARK, " ")
+    hinted = docs.select("doc_id", F.when(F.col("text").rlike(HINT), plain).alias("text"))
     read = hinted.select(
         "doc_id",
         F.coalesce(_identifiers(F.col("text"), _SENTENCE_END), none).alias("wrapped"),
