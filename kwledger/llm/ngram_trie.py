@@ -4,8 +4,7 @@ Documents are grouped into blocks. A block asks each shard of the model once abo
 of its distinct contexts and their successors, and sends its own counts along, so one
 exchange both trains the model and queries it. A shard adds up the counts and
 builds its trie: a level of contexts, monotone pointers to their successors in
-Elias-Fano form, and a level of successors with quantised smoothed
-probabilities, laid out in one memory-mapped buffer. A word is looked up by
+Elias-Fano form, and a level of successors with quantised counts, laid out in one memory-mapped buffer. A word is looked up by
 successor search within its context's range. The answers return to the blocks,
 which add up the documents' scores.
 
@@ -38,10 +37,21 @@ SHARD_TOKENS = 1 << 21
 FREQUENT = 0.0005  # share of all tokens from which a context may be dealt over shards
 PRIOR = 5.0
 DISCOUNT = 0.9
-CODE_STEP = 0.03  # decades between quantised probabilities
+COUNT_STEP = 1.01  # ratio of neighbouring quantised counts; small ones are exact
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 
 
+def _count_levels() -> np.ndarray:
+    """The counts that codes stand for, up to more than any corpus holds."""
+    levels = [0]
+    while levels[-1] < 1 << 48:
+        levels.append(max(levels[-1] + 1, int(levels[-1] * COUNT_STEP)))
+    return np.array(levels, float)
+
+
+COUNTS = _count_levels()
+
+
 class EliasFano:
     """A non-decreasing sequence: low bits packed, high bits in unary."""
 
@@ -82,17 +92,16 @@ class EliasFano:
 
 
 class TrieShard:
-    """Contexts, pointers, successors and probability codes in one mapped buffer."""
+    """Contexts, pointers, successors and codes of their counts in one mapped buffer."""
 
     def __init__(self, contexts: np.ndarray, totals: np.ndarray, keys: np.ndarray, counts: np.ndarray):
         """`keys` are sorted: a context's position in the upper half, the successor's hash in the lower."""
         owner = (keys >> np.uint64(32)).astype(np.int64)
-        smoothed = np.log10((counts - DISCOUNT) / (totals[owner] + PRIOR))
         levels = {
             "contexts": contexts,
             "totals": totals,
             "words": keys.astype(np.uint32),
-            "codes": np.clip(np.rint(-smoothed / CODE_STEP) + 1, 1, 255).astype(np.uint8),
+            "codes": np.searchsorted((COUNTS[1:] + COUNTS[:-1]) / 2, counts).astype(np.uint16),
         }
         ends = np.searchsorted(owner, np.arange(len(contexts) + 1))
         levels |= {f"pointer_{k}": v for k, v in EliasFano.encode(ends).items()}
@@ -120,7 +129,7 @@ class TrieShard:
             low[active[below]] = middle[below] + 1
             high[active[~below]] = middle[~below]
             active = active[low[active] < high[active]]
-        codes = np.zeros(len(words), np.uint8)
+        codes = np.zeros(len(words), np.uint16)
         inside = np.flatnonzero(low < end)
         inside = inside[self.words[low[inside]] == words[inside]]
         codes[inside] = self.codes[low[inside]]
@@ -269,15 +278,15 @@ def _score(block: pd.DataFrame, answers: pd.DataFrame, shards: int, dealt: dict[
     joined = lambda column, kind: np.frombuffer(b"".join(answers[column]), kind)
     counts = np.zeros(len(view.words), np.int64)
     counts[view.owner] = joined("totals", np.int64)
-    codes = np.zeros(len(view.left), np.uint8)
-    codes[view.pair_order] = joined("codes", np.uint8)
+    codes = np.zeros(len(view.left), np.uint16)
+    codes[view.pair_order] = joined("codes", np.uint16)
     base = np.log10((counts + 1) / (n + v + 1))
     unseen = (once + 1) / (n + 2)
     alone = np.where(counts > 0, counts / max(n, 1) * (1 - unseen), unseen)
     # A context that is dealt over shards has successors in each.
     followed = np.bincount(view.owner, joined("followed", np.uint32), len(view.words))
     left = (PRIOR + DISCOUNT * followed) / (PRIOR + counts)
-    seen = np.where(codes > 0, 10 ** (-CODE_STEP * (codes - 1.0)), 0)
+    seen = np.maximum(COUNTS[codes] - DISCOUNT, 0) / (PRIOR + counts[view.left])
     pair = np.log10(seen + left[view.left] * alone[view.right])
     total = lambda x: np.bincount(view.doc, x, len(view.lengths))
     return pd.DataFrame({

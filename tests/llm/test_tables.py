@@ -5,8 +5,10 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,13 +61,13 @@ def test_elias_fano_round_trip():
 
 
 def plain_scores(texts, trained):
-    """The model's rule word by word, without quantisation."""
+    """The model's rule word by word, without quantisation; `trained` says how often each text is learnt."""
     tokens = [(t or "").lower().split() + ["\n"] for t in texts]
     single, pair = Counter(), Counter()
     for words, use in zip(tokens, trained):
-        if use:
-            single.update(words)
-            pair.update(zip(["\n", *words], words))
+        for a, b in zip(["\n", *words], words) if use else ():
+            single[b] += int(use)
+            pair[a, b] += int(use)
     n, v, once = sum(single.values()), len(single), sum(c == 1 for c in single.values())
     followed = Counter(a for a, _ in pair)
     unseen = (once + 1) / (n + 2)
@@ -95,6 +97,19 @@ def test_language_model_scores(spark, monkeypatch, frequent):
     assert ngram_trie.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_successor_of_a_very_frequent_word(monkeypatch):
+    monkeypatch.setattr(ngram_trie.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts, times = ["the common", "the rare"], [20_000_000, 1]
+    blocks = [next(ngram_trie._blocks(iter([pd.DataFrame({"doc_id": [i], "text": [t], "trained": [True]})]))) for i, t in enumerate(texts)]
+    requests = [r for i, b in enumerate(blocks) for r in ngram_trie._ask(iter([b.assign(block=i)]), 1, {})]
+    for column in ("counts", "pair_counts"):
+        requests[0][column] = [(np.frombuffer(b, np.uint32) * np.uint32(times[0])).tobytes() for b in requests[0][column]]
+    answers = ngram_trie._answer(pd.concat(requests, ignore_index=True))
+    n_words, n_once = answers[["n_words", "n_once"]].sum()
+    found = ngram_trie._score(blocks[1], answers[answers["block"] == 1], 1, {}, 3 * sum(times), n_words, n_once)
+    assert found["score"][0] == pytest.approx(list(plain_scores(texts, times))[1][4], abs=0.02)
+
+
 def plain_repair_cost(roles):
     """Cheapest repair, by trying every way to label and merge."""
     best = math.inf
