@@ -8,8 +8,14 @@ Elias-Fano form, and a level of successors with quantised counts, laid out in on
 successor search within its context's range. The answers return to the blocks,
 which add up the documents' scores.
 
-Each successor's count is discounted, and what that and a prior weight leave goes to the
-single words in proportion to their counts. Words that training never saw share, as one
+A successor after several words lies under the last of them, named by a hash of
+the earlier words and itself. How often a longer context occurs is the count of
+that same run of words one token earlier, so it needs no entry of its own.
+
+After one word, each successor's count is discounted, and what that and a prior weight
+leave goes to the single words in proportion to their counts. After more words, the
+share of the successor is mixed with its probability after one word less; a
+context that occurs often weighs more, and one that training never saw nothing. Words that training never saw share, as one
 word, the probability that training words seen once have together. Each text
 ends with an end token, which is also the context of the next text's first word.
 
@@ -37,7 +43,10 @@ SHARD_TOKENS = 1 << 21
 FREQUENT = 0.0005  # share of all tokens from which a context may be dealt over shards
 PRIOR = 5.0
 DISCOUNT = 0.9
+LONG_WEIGHT = 0.8  # of a frequent context of several words, against the context one word shorter
+ORDER = 3  # words of the longest n-gram
 COUNT_STEP = 1.01  # ratio of neighbouring quantised counts; small ones are exact
+LONG = np.uint64(1 << 31)  # marks successors after more than one word
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 
 
@@ -112,7 +121,7 @@ class TrieShard:
             levels[name][:] = level
             at += -(-level.nbytes // 8) * 8
         self.contexts, self.totals, self.words, self.codes = (levels[k] for k in ("contexts", "totals", "words", "codes"))
-        self.successors = np.diff(ends)
+        self.followed = np.bincount(owner[keys & LONG == 0], minlength=len(contexts))  # distinct single successors
         self.pointers = EliasFano(*(levels[f"pointer_{k}"] for k in ("width", "low", "high")))
 
     def find_contexts(self, hashes: np.ndarray) -> np.ndarray:
@@ -183,19 +192,40 @@ _BLOCK = (
 )
 
 
+def _joined_hash(name: np.ndarray, word: np.ndarray) -> np.ndarray:
+    h = (name ^ (word >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ (h >> np.uint64(31))
+
+
 class BlockView:
-    """A block's tokens, its distinct pairs of context and successor, and the shard of each."""
+    """A block's tokens, its distinct n-grams of two words and more, and the shard of each.
+
+    `left` is an n-gram's last context word, and `grams` has each token's n-gram of every length.
+    """
 
-    def __init__(self, row, shards: int, dealt: dict[int, int]):
+    def __init__(self, row, shards: int, dealt: dict[int, int], order: int):
         self.words = np.frombuffer(row.words, np.uint64)
         self.tokens = np.frombuffer(row.low, np.uint16) + (np.frombuffer(row.high, np.uint16).astype(np.int64) << 16)
         self.lengths = np.array(row.lengths, np.int64)
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.trained = np.array(row.trained, bool)[self.doc]
-        before = np.roll(self.tokens, 1)
-        before[np.append(0, np.cumsum(self.lengths)[:-1])] = self.tokens[-1]  # the end token
-        pairs, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.left, self.right = np.divmod(pairs, len(self.words))
+        self.starts = np.append(0, np.cumsum(self.lengths)[:-1])
+        self.end = self.tokens[-1]
+        before = self.earlier(self.tokens, self.end)
+        pairs, gram = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        left, right = np.divmod(pairs, len(self.words))
+        self.pair_right = right
+        lefts, names, self.grams = [left], [self.words[right] & ~LONG], [gram]
+        for _ in range(order - 2):
+            before = self.earlier(before, self.end)
+            longer, to_longer = np.unique(before * len(left) + gram, return_inverse=True)
+            first, shorter = np.divmod(longer, len(left))
+            left, gram = left[shorter], to_longer
+            lefts.append(left)
+            names.append(_joined_hash(names[-1][shorter], self.words[first]) | LONG)
+            self.grams.append(gram + sum(map(len, lefts[:-1])))
+        self.left, names = np.concatenate(lefts), np.concatenate(names)
         # A context has one entry for each shard that holds successors of it.
         spread = np.array([dealt.get(w, 1) for w in self.words.tolist()]) if dealt else np.ones(len(self.words), np.int64)
         first = np.cumsum(spread) - spread
@@ -206,20 +236,26 @@ class BlockView:
         order = np.lexsort((hashes, shard))
         self.owner, self.shard, self.is_first = self.owner[order], shard[order], turn[order] == 0
         place = np.argsort(order)
-        entry = place[first[self.left] + (self.words[self.right] % spread[self.left].astype(np.uint64)).astype(np.int64)]
-        self.short = self.words.astype(np.uint32)
-        self.pair_order = np.lexsort((self.short[self.right], entry))
+        entry = place[first[self.left] + ((names >> np.uint64(32)) % spread[self.left].astype(np.uint64)).astype(np.int64)]
+        self.short = names.astype(np.uint32)
+        self.gram_order = np.argsort(entry.astype(np.uint64) << np.uint64(32) | self.short)
         self.sizes = np.bincount(entry, minlength=len(self.owner))
 
+    def earlier(self, values: np.ndarray, at_start: int) -> np.ndarray:
+        """Each token's value of the token before it."""
+        out = np.roll(values, 1)
+        out[self.starts] = at_start
+        return out
+
     def requests(self) -> Iterator[dict]:
         """One request for each shard: contexts with their counts, successors with theirs."""
         counts = np.bincount(self.tokens[self.trained], minlength=len(self.words))[self.owner]
-        pair_counts = np.bincount(self.pair_of_token[self.trained], minlength=len(self.left))[self.pair_order]
-        successors = self.short[self.right[self.pair_order]]
-        pair_ends = np.append(0, np.cumsum(self.sizes))
+        gram_counts = sum(np.bincount(g[self.trained], minlength=len(self.left)) for g in self.grams)[self.gram_order]
+        successors = self.short[self.gram_order]
+        gram_ends = np.append(0, np.cumsum(self.sizes))
         shards, starts = np.unique(self.shard, return_index=True)
         for shard, a, b in zip(shards, starts, np.append(starts[1:], len(self.shard))):
-            of = slice(pair_ends[a], pair_ends[b])
+            of = slice(gram_ends[a], gram_ends[b])
             yield {
                 "shard": int(shard),
                 "contexts": self.words[self.owner[a:b]].tobytes(),
@@ -227,22 +263,22 @@ class BlockView:
                 "counts": counts[a:b].astype(np.uint32).tobytes(),
                 "sizes": self.sizes[a:b].astype(np.uint32).tobytes(),
                 "successors": successors[of].tobytes(),
-                "pair_counts": pair_counts[of].astype(np.uint32).tobytes(),
+                "gram_counts": gram_counts[of].astype(np.uint32).tobytes(),
             }
 
 
 _REQUEST = (
-    "block long, shard int, contexts binary, firsts binary, counts binary, sizes binary, successors binary, pair_counts binary"
+    "block long, shard int, contexts binary, firsts binary, counts binary, sizes binary, successors binary, gram_counts binary"
 )
 
 
 _ANSWER = "block long, shard int, totals binary, followed binary, codes binary, n_words long, n_once long"
 
 
-def _ask(parts: Iterator[pd.DataFrame], shards: int, dealt: dict[int, int]) -> Iterator[pd.DataFrame]:
+def _ask(parts: Iterator[pd.DataFrame], shards: int, dealt: dict[int, int], order: int) -> Iterator[pd.DataFrame]:
     for part in parts:
         for row in part.itertuples(index=False):
-            yield pd.DataFrame([{"block": row.block} | r for r in BlockView(row, shards, dealt).requests()])
+            yield pd.DataFrame([{"block": row.block} | r for r in BlockView(row, shards, dealt, order).requests()])
 
 
 def _answer(requests: pd.DataFrame) -> pd.DataFrame:
@@ -250,14 +286,14 @@ def _answer(requests: pd.DataFrame) -> pd.DataFrame:
     joined = lambda column, kind: np.concatenate([np.frombuffer(b, kind) for b in requests[column]])
     contexts, at = np.unique(joined("contexts", np.uint64), return_inverse=True)
     totals = np.bincount(at, joined("counts", np.uint32), len(contexts)).astype(np.int64)
-    pair_counts = joined("pair_counts", np.uint32)
+    gram_counts = joined("gram_counts", np.uint32)
     keys = np.repeat(at.astype(np.uint64) << np.uint64(32), joined("sizes", np.uint32)) | joined("successors", np.uint32)
-    seen = pair_counts > 0
-    keys, pair_counts = keys[seen], pair_counts[seen]
+    seen = gram_counts > 0
+    keys, gram_counts = keys[seen], gram_counts[seen]
     order = np.argsort(keys)
-    keys, pair_counts = keys[order], pair_counts[order]
+    keys, gram_counts = keys[order], gram_counts[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    summed = np.add.reduceat(pair_counts.astype(np.int64), starts) if len(keys) else pair_counts.astype(np.int64)
+    summed = np.add.reduceat(gram_counts.astype(np.int64), starts) if len(keys) else gram_counts.astype(np.int64)
     trie = TrieShard(contexts, totals, keys[starts], summed)
     firsts = np.zeros(len(contexts), bool)
     firsts[at[joined("firsts", bool)]] = True
@@ -265,42 +301,52 @@ def _answer(requests: pd.DataFrame) -> pd.DataFrame:
     for r in requests.itertuples(index=False):
         place = trie.find_contexts(np.frombuffer(r.contexts, np.uint64))
         codes = trie.lookup(place, np.frombuffer(r.sizes, np.uint32), np.frombuffer(r.successors, np.uint32))
-        followed = trie.successors[place].astype(np.uint32)
+        followed = trie.followed[place].astype(np.uint32)
         rows.append((r.block, r.shard, trie.totals[place].tobytes(), followed.tobytes(), codes.tobytes(), 0, 0))
     out = pd.DataFrame(rows, columns=["block", "shard", "totals", "followed", "codes", "n_words", "n_once"])
     out.loc[0, ["n_words", "n_once"]] = int((firsts & (totals > 0)).sum()), int((firsts & (totals == 1)).sum())
     return out
 
 
-def _score(block: pd.DataFrame, answers: pd.DataFrame, shards: int, dealt: dict[int, int], n: int, v: int, once: int) -> pd.DataFrame:
+def _score(
+    block: pd.DataFrame, answers: pd.DataFrame, shards: int, dealt: dict[int, int], order: int, n: int, v: int, once: int
+) -> pd.DataFrame:
     row = next(block.itertuples(index=False))
-    view, answers = BlockView(row, shards, dealt), answers.sort_values("shard")
+    view, answers = BlockView(row, shards, dealt, order), answers.sort_values("shard")
     joined = lambda column, kind: np.frombuffer(b"".join(answers[column]), kind)
     counts = np.zeros(len(view.words), np.int64)
     counts[view.owner] = joined("totals", np.int64)
     codes = np.zeros(len(view.left), np.uint16)
-    codes[view.pair_order] = joined("codes", np.uint16)
+    codes[view.gram_order] = joined("codes", np.uint16)
     base = np.log10((counts + 1) / (n + v + 1))
     unseen = (once + 1) / (n + 2)
     alone = np.where(counts > 0, counts / max(n, 1) * (1 - unseen), unseen)
     # A context that is dealt over shards has successors in each.
     followed = np.bincount(view.owner, joined("followed", np.uint32), len(view.words))
     left = (PRIOR + DISCOUNT * followed) / (PRIOR + counts)
-    seen = np.maximum(COUNTS[codes] - DISCOUNT, 0) / (PRIOR + counts[view.left])
-    pair = np.log10(seen + left[view.left] * alone[view.right])
+    found, pairs = COUNTS[codes], slice(len(view.pair_right))
+    context = view.left[pairs]
+    seen = np.maximum(found[pairs] - DISCOUNT, 0) / (PRIOR + counts[context])
+    chance = (seen + left[context] * alone[view.pair_right])[view.grams[0]]
+    for shorter, gram in zip(view.grams, view.grams[1:]):
+        times = view.earlier(found[shorter], counts[view.end])  # how often the context occurs
+        weight = LONG_WEIGHT / (PRIOR + times)
+        chance = weight * found[gram] + (1 - weight * times) * chance
     total = lambda x: np.bincount(view.doc, x, len(view.lengths))
     return pd.DataFrame({
         "doc_id": pd.array(row.doc_ids, "Int64"),
         "n_tokens": view.lengths,
         "n_known": total(counts[view.tokens] > 0).astype(np.int64),
         "base_score": total(base[view.tokens]),
-        "score": total(pair[view.pair_of_token]),
+        "score": total(np.log10(chance)),
     })
 
 
-def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
+def score_documents(docs: DataFrame, is_training: Column, order: int = ORDER) -> DataFrame:
     """Train on the documents that `is_training` selects and score all of them.
 
+    `order` is the length of the longest n-gram in words, 2 or more.
+
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability by single words, add-one smoothed) and score
     (log10 probability by the n-gram model).
@@ -321,12 +367,12 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         .where(F.col("n") >= FREQUENT * n_tokens)  # 1 / FREQUENT words at most
     )
     dealt = {r["often"] % 2**64: min(shards, -(-4 * r["n"] * shards // n_tokens)) for r in often.collect()}
-    requests = blocks.mapInPandas(lambda parts: _ask(parts, shards, dealt), _REQUEST)
+    requests = blocks.mapInPandas(lambda parts: _ask(parts, shards, dealt, order), _REQUEST)
     answers = requests.groupBy("shard").applyInPandas(_answer, _ANSWER)
     answers = kept(answers, "answers")
     n_words, n_once = (x or 0 for x in answers.agg(F.sum("n_words"), F.sum("n_once")).first())
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        lambda block, found: _score(block, found, shards, dealt, n_trained, n_words, n_once),
+        lambda block, found: _score(block, found, shards, dealt, order, n_trained, n_words, n_once),
         "doc_id long, n_tokens long, n_known long, base_score double, score double",
     )
     return scored.withColumn("train_tokens", F.lit(n_trained).cast("long"))

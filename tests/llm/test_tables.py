@@ -60,36 +60,47 @@ def test_elias_fano_round_trip():
         assert (ngram_trie.EliasFano(**ngram_trie.EliasFano.encode(values))[np.arange(len(values))] == values).all()
 
 
-def plain_scores(texts, trained):
+def plain_scores(texts, trained, order):
     """The model's rule word by word, without quantisation; `trained` says how often each text is learnt."""
     tokens = [(t or "").lower().split() + ["\n"] for t in texts]
-    single, pair = Counter(), Counter()
+    single, pair, after, runs = Counter(), Counter(), Counter(), Counter()
+    contexts = lambda words, i: [tuple((["\n"] * order + words)[i + order - k : i + order]) for k in range(2, order)]
     for words, use in zip(tokens, trained):
         for a, b in zip(["\n", *words], words) if use else ():
             single[b] += int(use)
             pair[a, b] += int(use)
+        for i, b in enumerate(words) if use else ():
+            for context in contexts(words, i):
+                after[context] += int(use)
+                runs[context, b] += int(use)
     n, v, once = sum(single.values()), len(single), sum(c == 1 for c in single.values())
     followed = Counter(a for a, _ in pair)
     unseen = (once + 1) / (n + 2)
     for words in tokens:
         score = 0
-        for a, b in zip(["\n", *words], words):
+        for i, (a, b) in enumerate(zip(["\n", *words], words)):
             left = (ngram_trie.PRIOR + ngram_trie.DISCOUNT * followed[a]) / (ngram_trie.PRIOR + single[a])
             alone = single[b] / n * (1 - unseen) if single[b] else unseen
             seen = (pair[a, b] - ngram_trie.DISCOUNT) / (single[a] + ngram_trie.PRIOR) if pair[a, b] else 0
-            score += math.log10(seen + left * alone)
+            chance = seen + left * alone
+            for context in contexts(words, i):
+                if after[context]:
+                    weight = ngram_trie.LONG_WEIGHT * after[context] / (after[context] + ngram_trie.PRIOR)
+                    chance = weight * runs[context, b] / after[context] + (1 - weight) * chance
+            score += math.log10(chance)
         yield len(words), sum(w in single for w in words), n, sum(math.log10((single[w] + 1) / (n + v + 1)) for w in words), score
 
 
-@pytest.mark.parametrize("frequent", [0.0005, 2])
-def test_language_model_scores(spark, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "order"), [(0.0005, 3), (2, 3), (0.0005, 2), (0.0005, 5)])
+def test_language_model_scores(spark, monkeypatch, frequent, order):
     monkeypatch.setattr(ngram_trie, "FREQUENT", frequent)
     monkeypatch.setattr(ngram_trie, "BLOCK_TOKENS", 700)
     rng = random.Random(6)
     texts = [" ".join(f"W{int(rng.paretovariate(0.7)) % 900}" for _ in range(rng.randrange(60))) for _ in range(200)] + [None, "", " \n", "new words only"]
+    texts += texts[:20]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    out = {r["doc_id"]: r for r in ngram_trie.score_documents(docs, F.col("doc_id") % 5 != 3).collect()}
-    for i, expected in enumerate(plain_scores(texts, [i % 5 != 3 for i in range(len(texts))])):
+    out = {r["doc_id"]: r for r in ngram_trie.score_documents(docs, F.col("doc_id") % 5 != 3, order).collect()}
+    for i, expected in enumerate(plain_scores(texts, [i % 5 != 3 for i in range(len(texts))], order)):
         r = out[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == expected[:3]
         assert r["base_score"] == pytest.approx(expected[3], rel=1e-9)
@@ -97,17 +108,25 @@ def test_language_model_scores(spark, monkeypatch, frequent):
     assert ngram_trie.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_word_order_beyond_pairs_counts(spark):
+    """Both held-out texts have the same pairs of words; only one repeats the longer runs."""
+    texts = ["x a b a c a x"] * 30 + ["x a b a c a x", "x a c a b a x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in ngram_trie.score_documents(docs, F.col("doc_id") < 30).collect()}
+    assert score[30] > score[31] + 1
+
+
 def test_rare_successor_of_a_very_frequent_word(monkeypatch):
     monkeypatch.setattr(ngram_trie.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
     texts, times = ["the common", "the rare"], [20_000_000, 1]
     blocks = [next(ngram_trie._blocks(iter([pd.DataFrame({"doc_id": [i], "text": [t], "trained": [True]})]))) for i, t in enumerate(texts)]
-    requests = [r for i, b in enumerate(blocks) for r in ngram_trie._ask(iter([b.assign(block=i)]), 1, {})]
-    for column in ("counts", "pair_counts"):
+    requests = [r for i, b in enumerate(blocks) for r in ngram_trie._ask(iter([b.assign(block=i)]), 1, {}, 3)]
+    for column in ("counts", "gram_counts"):
         requests[0][column] = [(np.frombuffer(b, np.uint32) * np.uint32(times[0])).tobytes() for b in requests[0][column]]
     answers = ngram_trie._answer(pd.concat(requests, ignore_index=True))
     n_words, n_once = answers[["n_words", "n_once"]].sum()
-    found = ngram_trie._score(blocks[1], answers[answers["block"] == 1], 1, {}, 3 * sum(times), n_words, n_once)
-    assert found["score"][0] == pytest.approx(list(plain_scores(texts, times))[1][4], abs=0.02)
+    found = ngram_trie._score(blocks[1], answers[answers["block"] == 1], 1, {}, 3, 3 * sum(times), n_words, n_once)
+    assert found["score"][0] == pytest.approx(list(plain_scores(texts, times, 3))[1][4], abs=0.02)
 
 
 def plain_repair_cost(roles):
