@@ -31,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that share no passage with the benchmark."""
     columns = docs.columns
     found = winnowing.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("found.items") == 0).select(columns)
+    return found.where(F.size("found.spans") == 0).select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

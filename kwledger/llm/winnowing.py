@@ -12,7 +12,8 @@ The index over the benchmark holds at most `INDEX_BYTES` of text. A larger
 benchmark is searched in several passes over the documents.
 
 Null and empty texts have no words and are never contaminated; an item without
-words, or without an id, takes no part. Repeated items count once for each id.
+words takes no part. Repeated items count once for each id. Passages of an item
+without an id are found like others, but add no id to a document's items.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def _winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 class PassageIndex:
     """Fingerprints and whole passages of some benchmark items."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]]):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]]):
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in items for w in words), 1)}
         by_length = defaultdict(list)
         for item, words in items:
@@ -85,14 +86,14 @@ class PassageIndex:
         k = GRAM_WORDS if length == PASSAGE_WORDS else length
         return k, length - k + 1
 
-    def _level(self, length: int, rows: list[tuple[str, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
+    def _level(self, length: int, rows: list[tuple[str | None, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         k, window = self._shape(length)
         prints, owners = [], defaultdict(set)
         for item, ids in rows:
             grams = _gram_hashes(ids, k)
             prints.append(grams[_winnow(grams, window)])
             for passage in np.unique(_gram_hashes(ids, length)).tolist():
-                owners[passage].add(item)
+                owners[passage].update([] if item is None else [item])
         passages = sorted(owners)
         return np.unique(np.concatenate(prints)), np.array(passages, np.uint64), [sorted(owners[p]) for p in passages]
 
@@ -125,7 +126,7 @@ def _found(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _indexes(benchmark: DataFrame, index_bytes: int) -> Iterator[PassageIndex]:
     """The benchmark's items in order of arrival, indexed in parts of bounded size."""
     items, size = [], 0
-    for row in benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = split_words(row["text"])
         items.append((row["item_id"], words))
         size += sum(map(len, words)) + len(words)

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kwledger.llm import jobs, pieces, quality, simhash, winnowing
 
 SCHEMA = "doc_id long, text string, found string"
@@ -92,21 +93,21 @@ def plain_contamination(text, items):
             if tuple(words[i : i + n]) in windows:
                 hit.update(range(i, i + n))
                 found.add(item)
-    return len(words), len(hit), sorted(map(str, found))
+    return len(words), len(hit), sorted(map(str, found - {None}))
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 60])
 def test_benchmark_passages(spark, index_bytes):
     rng = random.Random(3)
     items = [(i, prose(rng, n, 6 if i % 3 else 50)) for i, n in enumerate((1, 4, 9, 10, 11, 30, 60, 12, 25))]
-    items += [(10, items[5][1]), (10, items[5][1]), (11, None), (12, "...")]
+    items += [(10, items[5][1]), (10, items[5][1]), (11, None), (12, "..."), (None, prose(rng, 30, 50)), (None, None)]
     rows = [prose(rng, 500, 6), prose(rng, 500, 50), None, "", "w1", "- W1 -", items[6][1].upper().replace(" ", "--")]
     for _ in range(40):
-        source = rng.choice(items[3:9])[1].split()
+        source = rng.choice([*items[3:9], items[13]])[1].split()
         at, n = rng.randrange(len(source)), rng.randrange(8, 14)
         rows.append(" ".join([prose(rng, 20), *source[at : at + n], prose(rng, 20)]))
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(rows)], SCHEMA)
-    benchmark = spark.createDataFrame([*items, (None, rows[1])], "item_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     out = winnowing.find_passages(docs, benchmark, index_bytes).select("doc_id", "found.*").collect()
     for r in out:
         n_hit = sum(r["spans"][1::2]) - sum(r["spans"][::2])
@@ -117,6 +118,13 @@ def test_benchmark_passages(spark, index_bytes):
     assert report[6]["items_sha256"] == hashlib.sha256(",".join(expected[2]).encode()).hexdigest()
 
 
+def test_passages_of_items_without_id_are_dropped(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(12))
+    spark.createDataFrame([(None, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "other words")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [2]
+
+
 def test_pieces_match_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
