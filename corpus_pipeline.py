@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's piece ids, with the byte span of every piece in its text."""
+    """Each document's piece ids, the byte span of every piece in its text, and the digest of the decoded ids."""
     return pieces.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL))
 
 

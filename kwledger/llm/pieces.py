@@ -156,12 +156,15 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
     encoder, numbers = _encoder(model), pa.list_(pa.int32())
     for batch in batches:
         for at in range(0, batch.num_rows, ENCODED_ROWS):
-            part, rows = batch.slice(at, ENCODED_ROWS), []
+            part, rows, decoded = batch.slice(at, ENCODED_ROWS), [], []
             for text in part.column(1).to_pylist():
                 ids = encoder.encode(text or "")
                 rows.append([x.astype(np.int32) for x in (np.array(ids), *encoder.spans(text or "", ids))])
+                decoded.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
             columns = [pa.array(list(c), numbers) for c in zip(*rows)]
-            yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "ids", "begins", "ends"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *columns, pa.array(decoded, pa.string())], ["doc_id", "ids", "begins", "ends", "decoded_sha256"]
+            )
 
 
 def digest_pieces(text: Column, model: bytes) -> Column:
@@ -195,11 +198,15 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """doc_id with `ids`, and `begins` and `ends` in bytes, of each document's pieces."""
+    """doc_id with `ids`, and `begins` and `ends` in bytes, of each document's pieces.
+
+    `decoded_sha256` is the digest of the text that the ids decode to.
+    """
     ship_package(docs.sparkSession)
     with open(model_file, "rb") as f:
         model = f.read()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _encode_batches(batches, model), f"doc_id {id_type}, ids array<int>, begins array<int>, ends array<int>"
+        lambda batches: _encode_batches(batches, model),
+        f"doc_id {id_type}, ids array<int>, begins array<int>, ends array<int>, decoded_sha256 string",
     )

@@ -133,6 +133,7 @@ def test_pieces_match_the_library(docs, texts):
     for row in pieces.encoded_documents(docs, path).where("doc_id is not null").collect():
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode(text) + [library.eos_id()]
+        assert row["decoded_sha256"] == hashlib.sha256(library.decode(row["ids"]).encode()).hexdigest()
         spans = list(zip(row["begins"], row["ends"]))
         assert b"".join(text.encode()[a:b] for a, b in spans) == text.encode()
         for piece, (a, b) in zip(row["ids"], spans):
