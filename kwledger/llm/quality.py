@@ -131,7 +131,8 @@ def _statistics(text: Column) -> Column:
 def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
     """Fit the trees to `labels` (doc_id, quality), on `sample_rows` documents at most.
 
-    Labels without an id or a quality, or without a document, are not used.
+    Labels without an id or a quality, or without a document, are not used. Of
+    documents that share an id, the one with the greatest text hash is used.
     """
     ship_package(docs.sparkSession)
     chosen = (
@@ -140,10 +141,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(sample_rows)
     )
-    # `chosen` has at most `sample_rows` rows of two numbers.
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", _statistics(F.col("text")).alias("x"))
-    ).toPandas()
+    # `chosen` has at most `sample_rows` rows of two numbers, and so many rows are collected at most.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    vectors = labelled.select("doc_id", "label", F.struct(F.xxhash64("text").alias("hash"), _statistics(F.col("text")).alias("x")).alias("v"))
+    rows = vectors.groupBy("doc_id", "label").agg(F.max("v").alias("v")).select("label", "v.x").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(STATISTICS))
     order = np.lexsort([*x.T, rows["label"]])  # the sums don't depend on how rows arrive
     return fit_trees(x[order], rows["label"].to_numpy(float)[order])

@@ -176,6 +176,16 @@ def test_trees_learn_an_interaction():
     assert quality.fit_trees(np.zeros((0, 3)), np.zeros(0)).score(x[:2]).tolist() == [0.5, 0.5]
 
 
+def test_a_repeated_id_is_learnt_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "fit_trees", lambda x, y: fitted.append((x.tolist(), y.tolist())))
+    rows = [(1, f"text {'x' * i}") for i in range(50)] + [(2, "other text")]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    for order in (rows, rows[::-1]):
+        quality.train_quality(spark.createDataFrame(order, "doc_id long, text string").repartition(3), labels)
+    assert sorted(fitted[0][1]) == [0, 1] and fitted[0] == fitted[1]
+
+
 def test_quality_on_held_out_documents(spark, sf_mid):
     out = jobs.quality_scores(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").where("held_out")
     right = out.select(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
