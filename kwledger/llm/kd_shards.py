@@ -34,9 +34,17 @@ def _node_table(spark: SparkSession, nodes: dict[int, dict], columns: list[str])
     return F.broadcast(spark.createDataFrame(pa.table({c: pa.array(v, pa.int64()) for c, v in table.items()})))
 
 
-def text_place(column: str) -> Column:
-    """A number that orders texts by their first six bytes."""
-    return F.conv(F.rpad(F.hex(F.encode(F.substring(column, 1, 6), "UTF-8")), 12, "0"), 16, 10).cast("double")
+def with_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """Replaces a text column by its value's rank among the distinct values; null stays null."""
+    work_dir(rows.sparkSession)
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    # The id counts rows from 0 in its lower 33 bits and has the partition above them.
+    ordered = values.repartitionByRange(column).sortWithinPartitions(column).withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy(part.alias("part")).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    ranks = ordered.withColumn("part", part).join(F.broadcast(starts), "part").select(column, (F.col("start") + row).cast("double").alias(rank))
+    return rows.join(ranks, column, "left").drop(column)
 
 
 def _scaled(rows: DataFrame, places: list[str]) -> DataFrame:
@@ -149,8 +157,9 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.log1p(F.length(text)).alias("by_length"),
-        text_place("lang").alias("by_lang"),
-        text_place("source").alias("by_source"),
+        "lang",
+        "source",
         F.col("doc_id").cast("double").alias("by_id"),
     )
+    rows = with_rank(with_rank(rows, "lang", "by_lang"), "source", "by_source")
     return kd_shards(rows, ["by_length", "by_lang", "by_source", "by_id"], shards=shards)

@@ -54,6 +54,14 @@ def test_shards_have_equal_bytes(spark, shards):
     assert by_id.loc[3001, "size"] == 3 and by_id.loc[3001, "text_crc32"] == zlib.crc32("é".encode())
 
 
+def test_sources_with_a_common_prefix_are_parted(spark):
+    rows = [(i * 7919 % 4001, "same text", "en", f"https://example.org/{'abcd'[i % 4]}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    out = kd_shards.shard_documents(docs, 2).join(docs.select("doc_id", "source"), "doc_id")
+    found = {(r["source"][-1], r["shard"]) for r in out.collect()}
+    assert found == {("a", 0), ("b", 0), ("c", 1), ("d", 1)}
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(3)
     for values in (np.sort(rng.integers(0, 10**6, 5000)), np.zeros(70, np.int64), np.arange(3), np.array([0, 10**9])):
