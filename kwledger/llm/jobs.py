@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwledger.llm import (
+    centroids,
     chat_repair,
     kd_shards,
     licenses,
     ngram_trie,
+    parity_join,
     pieces,
     quality,
     simhash,
     top_products,
+    whitening,
     winnowing,
 )
 
@@ -88,3 +91,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with their roles in a legal order, rendered turn by turn."""
     return chat_repair.repair_roles(_table(spark, folder, "conversations"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding after three rounds from sixteen starting centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the sixteen principal components, scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word sequences."""
+    groups = parity_join.similar_groups(_table(spark, folder, "documents"), n=3, percent=90)
+    return groups.withColumnRenamed("n_ngrams", "n_shingles")
