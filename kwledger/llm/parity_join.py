@@ -37,6 +37,7 @@ from kwledger.session import ship_package, work_dir
 
 CELL = 1024
 PART_BITS = 1 << 16
+BAND_STEPS = 3  # wider bands have more parts, but fewer sets belong to two of them
 COLUMNS = 4096  # n-grams compared at once
 
 
@@ -69,13 +70,12 @@ def limit(sizes: int, percent: int) -> int:
 
 @cache
 def bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """The two bands where sets of a size meet others, each with its number of parts.
-
-    A set meets those of its own band and, in the next band, larger ones.
-    """
+    """The band of a size with its number of parts, and the next band if larger similar sets can be in it."""
     number, start, found = 0, 1, []
-    while len(found) < 2:
-        following = 100 * start // percent + 1
+    while not found or size * 100 // percent >= start:
+        following = start
+        for _ in range(BAND_STEPS):
+            following = 100 * following // percent + 1
         if size < following:
             found.append((number, limit(2 * (following - 1), percent) + 1))
         number, start = number + 1, following
@@ -189,12 +189,14 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield found(held)
 
 
-def _meetings(nodes: DataFrame) -> DataFrame:
-    """key, node, size and reference of nodes that share a part with another one.
+def _meetings(marked: DataFrame) -> DataFrame:
+    """key, node and reference of nodes that share a part with another one.
 
     Parts shared by the same nodes say the same; one of them stays.
     """
-    shared = nodes.select("node", "size", F.explode("parts").alias("key"))
+    parts = marked.where(F.size("parts") > 0).groupBy("node").agg(F.first("parts").alias("parts"))
+    # Counting and joining both use this one shuffle; the join would add the filter to its side only.
+    shared = parts.select("node", F.explode("parts").alias("key")).where(F.col("key").isNotNull()).repartition("key")
     groups = (
         shared.groupBy("key")
         .agg(F.min("node").alias("reference"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
@@ -242,10 +244,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     nodes = (
         marked.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(first, F.first("n_ngrams").alias("size"), F.first("parts").alias("parts"))
+        .agg(first)
         .checkpoint()
     )
-    met = _meetings(nodes).checkpoint()
+    met = _meetings(marked).checkpoint()
 
     involved = nodes.join(met.select("node").distinct(), "node", "left_semi").select("first.row_key")
     sets = (
@@ -260,8 +262,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     both = pairs.join(sets.toDF("reference", "theirs"), "reference").join(sets, "node")
     delta = F.concat(F.array_except("ngrams", "theirs"), F.array_except("theirs", "ngrams"))
     compared = (
-        both.select("node", "reference", delta.alias("delta"), (F.size("ngrams") + F.size("theirs")).alias("sizes"))
-        .select("node", "reference", "delta", (F.size("delta") * (100 + percent) <= F.col("sizes") * (100 - percent)).alias("linked"))
+        both.select("node", "reference", F.size("ngrams").alias("size"), F.size("theirs").alias("other"), delta.alias("delta"))
+        .withColumn("linked", F.size("delta") * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent))
+        .drop("other")
         .checkpoint()
     )
 
