@@ -37,6 +37,7 @@ from kwledger.session import ship_package, work_dir
 
 CELL = 1024
 PART_BITS = 1 << 16
+MARKS = 1 << 27  # 16 MB of bits
 BAND_STEPS = 3  # wider bands have more parts, but fewer sets belong to two of them
 COLUMNS = 4096  # n-grams compared at once
 
@@ -122,11 +123,25 @@ def _described(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Itera
             )
 
 
-def _node_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _node_sets(batches: Iterator[pa.RecordBatch], n: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """node and n-grams of the texts whose row_key is marked."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            sets = [ngrams(t.as_py(), n) for t in batch.column(0).slice(at, TEXTS)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), _longs(sets)], ["node", "ngrams"])
+        if batch.num_rows:
+            place = batch.column(0).to_numpy() % MARKS
+            texts = batch.column(1).filter(pa.array((marks[place >> 3] >> (place & 7)) & 1 == 1))
+            for at in range(0, len(texts), TEXTS):
+                sets = [ngrams(t.as_py(), n) for t in texts.slice(at, TEXTS)]
+                yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()), _longs(sets)], ["node", "ngrams"])
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for every row_key (and so for some others)."""
+    place = F.pmod("row_key", F.lit(MARKS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((MARKS // 8 // 4096, 4096), np.uint8)
+    for part, bits in parts.collect():
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
 
 
 def _connect(sizes: np.ndarray, deltas: list[np.ndarray], percent: int) -> np.ndarray:
@@ -250,26 +265,29 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     met = _meetings(marked).checkpoint()
 
     involved = nodes.join(met.select("node").distinct(), "node", "left_semi").select("first.row_key")
+    # The bitmap spares all other texts a second reading; joins leave out what it lets through in vain.
+    marks = spark.sparkContext.broadcast(_marks(involved))
     sets = (
-        texts.join(involved, "row_key", "left_semi")
-        .select("text")
-        .mapInArrow(lambda batches: _node_sets(batches, n), "node long, ngrams array<long>")
+        texts.select("row_key", "text")
+        .mapInArrow(lambda batches: _node_sets(batches, n, marks.value), "node long, ngrams array<long>")
         .dropDuplicates(["node"])
-        .checkpoint()
     )
     # The reference's n-grams join first, while the rows of a common reference are small.
-    pairs = met.select("node", "reference").distinct()
+    pairs = met.where(F.col("node") != F.col("reference")).select("node", "reference").distinct()
     both = pairs.join(sets.toDF("reference", "theirs"), "reference").join(sets, "node")
     delta = F.concat(F.array_except("ngrams", "theirs"), F.array_except("theirs", "ngrams"))
     compared = (
         both.select("node", "reference", F.size("ngrams").alias("size"), F.size("theirs").alias("other"), delta.alias("delta"))
         .withColumn("linked", F.size("delta") * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent))
-        .drop("other")
         .checkpoint()
     )
 
+    # The reference differs in nothing from itself.
+    itself = compared.groupBy("reference").agg(F.first("other").alias("size")).select(
+        F.col("reference").alias("node"), "reference", "size", F.array().cast("array<bigint>").alias("delta"), F.lit(True).alias("linked")
+    )
     links = (
-        _cells(met.join(compared, ["node", "reference"]))
+        _cells(met.join(compared.drop("other").unionByName(itself), ["node", "reference"]))
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(lambda batches: _links(batches, percent), "u long, v long")
