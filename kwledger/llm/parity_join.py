@@ -205,7 +205,7 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _meetings(marked: DataFrame) -> DataFrame:
-    """key, node and reference of nodes that share a part with another one.
+    """key, node, reference and number n of nodes that share a part with others.
 
     Parts shared by the same nodes say the same; one of them stays.
     """
@@ -219,7 +219,7 @@ def _meetings(marked: DataFrame) -> DataFrame:
         .groupBy("reference", "n", "members")
         .agg(F.min("key").alias("key"))
     )
-    return shared.join(groups.select("key", "reference"), "key")
+    return shared.join(groups.select("key", "reference", "n"), "key")
 
 
 def _cells(rows: DataFrame) -> DataFrame:
@@ -227,10 +227,16 @@ def _cells(rows: DataFrame) -> DataFrame:
 
     A row is copied once for each cell of the group that it has to meet.
     """
-    n = rows.groupBy("key").agg(F.count_if(~F.col("linked")).alias("n_far"), F.count("*").alias("n")).where(F.col("n_far") > 0).checkpoint()
+    n = (
+        rows.groupBy("key")
+        .agg(F.count_if(~F.col("linked")).alias("n_far"), F.count("*").alias("n"))
+        .where((F.col("n_far") > 0) & (F.col("n") > 1))
+        .checkpoint()
+    )
     far_cells, cells = F.ceil(F.col("n_far") / CELL), F.ceil((F.col("n") - F.col("n_far")) / CELL)
     mine = lambda of: F.pmod(F.xxhash64("node"), F.greatest(of, F.lit(1)))
-    each = lambda of, f: F.when(of > 0, F.transform(F.sequence(F.lit(1).cast("long"), of), lambda c: f(c - 1))).otherwise(F.array().cast("array<bigint>"))
+    none = F.array().cast("array<bigint>")
+    each = lambda of, f: F.when(of > 0, F.transform(F.sequence(F.lit(1).cast("long"), of), lambda c: f(c - 1))).otherwise(none)
     near = lambda far, other: F.xxhash64("key", F.lit("near"), far, other)
     far = lambda a, b: F.xxhash64("key", F.lit("far"), F.least(a, b), F.greatest(a, b))
     dealt = (
@@ -238,7 +244,7 @@ def _cells(rows: DataFrame) -> DataFrame:
         .when(F.col("linked"), each(far_cells, lambda c: near(c, mine(cells))))
         .otherwise(F.concat(each(far_cells, lambda c: far(c, mine(far_cells))), each(cells, lambda c: near(mine(far_cells), c))))
     )
-    return rows.join(n, "key").select(F.explode(dealt).alias("key"), "node", "size", "delta")
+    return rows.join(n, "key").select(F.explode(dealt).alias("key"), "node", "reference")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -273,21 +279,22 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .dropDuplicates(["node"])
     )
     # The reference's n-grams join first, while the rows of a common reference are small.
-    pairs = met.where(F.col("node") != F.col("reference")).select("node", "reference").distinct()
+    others = met.where(F.col("node") != F.col("reference"))
+    pairs = others.groupBy("node", "reference").agg(F.max("n").alias("n"))
     both = pairs.join(sets.toDF("reference", "theirs"), "reference").join(sets, "node")
     delta = F.concat(F.array_except("ngrams", "theirs"), F.array_except("theirs", "ngrams"))
     compared = (
-        both.select("node", "reference", F.size("ngrams").alias("size"), F.size("theirs").alias("other"), delta.alias("delta"))
+        both.select("node", "reference", "n", F.size("ngrams").alias("size"), F.size("theirs").alias("other"), delta.alias("delta"))
         .withColumn("linked", F.size("delta") * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent))
+        # In a group of two, nothing is left to compare.
+        .select("node", "reference", "size", "linked", F.when(F.col("n") > 2, F.col("delta")).alias("delta"))
         .checkpoint()
     )
-
-    # The reference differs in nothing from itself.
-    itself = compared.groupBy("reference").agg(F.first("other").alias("size")).select(
-        F.col("reference").alias("node"), "reference", "size", F.array().cast("array<bigint>").alias("delta"), F.lit(True).alias("linked")
-    )
+    pair = ["node", "reference"]
     links = (
-        _cells(met.join(compared.drop("other").unionByName(itself), ["node", "reference"]))
+        _cells(others.where(F.col("n") > 2).select("key", *pair).join(compared.select(*pair, "linked"), pair))
+        .join(compared, pair)
+        .select("key", "node", "size", "delta")
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(lambda batches: _links(batches, percent), "u long, v long")
