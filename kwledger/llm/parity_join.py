@@ -5,8 +5,10 @@ enough if and only if their symmetric difference stays within a limit. A parity
 sketch flips one bit for each n-gram, so two sketches differ in at most as many
 bits as the sets differ in n-grams. Documents are dealt to bands of similar
 sizes, and a band's sketches have one part more than its limit: if two sets
-differ by no more than the limit, at least one part is equal. Equal parts
-are joined, and every candidate is verified on the n-grams themselves.
+differ by no more than the limit, at least one part is equal. Parts that hold
+almost nothing are equal by chance, so there are some spare parts, and each set
+leaves out its emptiest ones. Equal parts are joined, and every candidate is
+verified on the n-grams themselves.
 
 Each part is known by a number: the combination (exclusive or) of one random
 number for each of its set bits. The documents that share a part are compared
@@ -38,7 +40,7 @@ from kwledger.session import ship_package, work_dir
 CELL = 1024
 PART_BITS = 1 << 16
 MARKS = 1 << 27  # 16 MB of bits
-BAND_STEPS = 3  # wider bands have more parts, but fewer sets belong to two of them
+BAND_STEPS = 2  # wider bands have more parts, but fewer sets belong to two of them
 COLUMNS = 4096  # n-grams compared at once
 
 
@@ -71,14 +73,14 @@ def limit(sizes: int, percent: int) -> int:
 
 @cache
 def bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """The band of a size with its number of parts, and the next band if larger similar sets can be in it."""
+    """The band of a size with its limit, and the next band if larger similar sets can be in it."""
     number, start, found = 0, 1, []
     while not found or size * 100 // percent >= start:
         following = start
         for _ in range(BAND_STEPS):
             following = 100 * following // percent + 1
         if size < following:
-            found.append((number, limit(2 * (following - 1), percent) + 1))
+            found.append((number, limit(2 * (following - 1), percent)))
         number, start = number + 1, following
     return found
 
@@ -86,14 +88,17 @@ def bands(size: int, percent: int) -> list[tuple[int, int]]:
 def sketch_parts(hashes: np.ndarray, percent: int) -> np.ndarray:
     """The numbers of all parts of a set's sketches. Bands where only equal sets are similar have none."""
     keys = []
-    for band, parts in bands(len(hashes), percent) if len(hashes) else ():
-        if parts > 1:
-            part = (hashes >> np.uint64(20)) % np.uint64(parts)
-            bit = part * np.uint64(PART_BITS) + hashes % np.uint64(PART_BITS)
-            # A bit that is flipped twice is combined twice, which leaves nothing of it.
+    for band, apart in bands(len(hashes), percent) if len(hashes) else ():
+        if apart:
+            # Each of two sets can leave out `spare` parts, and one equal part still remains.
+            spare = (apart + 1) // 16
+            parts = apart + 1 + 2 * spare
+            part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+            bit = part.astype(np.uint64) * np.uint64(PART_BITS) + hashes % np.uint64(PART_BITS)
             numbers = _mixed(np.arange(parts, dtype=np.uint64) + np.uint64((band + 1) << 32))
-            np.bitwise_xor.at(numbers, part.astype(np.int64), _mixed(bit + np.uint64(1 << 62)))
-            keys.append(numbers)
+            # A bit that is flipped twice is combined twice, which leaves nothing of it.
+            np.bitwise_xor.at(numbers, part, _mixed(bit + np.uint64(1 << 62)))
+            keys.append(numbers[np.argsort(np.bincount(part, minlength=parts), kind="stable")[spare:]])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
