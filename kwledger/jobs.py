@@ -501,10 +501,10 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     plan = _plan(spark, data_dir)
     folder = out_dir or new_run_dir(spark, "updates")
     rows = plan.merged.join(plan.manifest.select("batch", "sheet", "volume_header"), ["batch", "sheet"])
-    WB.export_workbooks(rows, folder).write.parquet(f"{folder}/_written")
-    cells = WB.read_workbooks(spark, folder)
-    file_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 2)
-    batch_part = F.regexp_extract("path", r"([^/]+)/([^/]+)\.xlsx$", 1)
+    headers = {"keywords": "Keywords", "search_volume": F.col("volume_header")}
+    WB.export_workbooks(rows, ["batch", "sheet"], folder, headers=headers).write.parquet(f"{folder}/_written")
+    written = spark.read.parquet(f"{folder}/_written")
+    cells = WB.decode_files(written)
     headers = cells.where((F.col("worksheet_index") == 0) & (F.col("row_no") == 1)).select(
         "path", F.get("cells", 1).alias("volume_header")
     )
@@ -513,9 +513,7 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         F.get("cells", 0).alias("keywords"),
         F.get("cells", 1).cast("long").alias("search_volume"),
     )
-    return data.join(headers, "path").select(
-        batch_part.alias("batch"), file_part.alias("sheet"), "keywords", "search_volume", "volume_header"
-    )
+    return data.join(headers, "path").join(written, "path").select("batch", "sheet", "keywords", "search_volume", "volume_header")
 
 
 # ---- estimates ----------------------------------------------------------------

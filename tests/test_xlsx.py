@@ -1,12 +1,15 @@
 import io
 import zipfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from kwledger import jobs
 from kwledger import schema as S
 from kwledger.session import new_run_dir
 from kwledger.sources import xlsx
 from kwledger.sources.master_table import read_master
-from kwledger.sources.workbooks import export_workbooks, read_workbooks, workbook_cells
+from kwledger.sources.workbooks import decode_files, export_workbooks, read_workbooks, workbook_cells
 
 
 def test_round_trip_in_memory():
@@ -61,7 +64,8 @@ def test_spark_export_then_read_back(spark, tmp_path):
         ],
         "batch string, sheet string, keywords string, search_volume long, volume_header string",
     )
-    written = export_workbooks(rows, str(tmp_path)).collect()
+    headers = {"keywords": "Keywords", "search_volume": F.col("volume_header")}
+    written = export_workbooks(rows, ["batch", "sheet"], str(tmp_path), headers=headers).collect()
     assert sorted((r["batch"], r["sheet"], r["rows"]) for r in written) == [
         ("2026-10", "hk en-0", 2), ("2026-10", "sg-0", 1), ("2026-11", "sg-0", 1)]
     # A lock file next to the workbooks is not read.
@@ -120,3 +124,81 @@ def test_refresh_from_files_equals_refresh_from_their_cells(spark, sf_small):
     n = first.count()
     assert n == recorded.select(*S.KEY).distinct().count()
     assert jobs.refresh_from_workbooks(spark, sf_small, master).count() == n
+
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+STRICT = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+STRICT_OFFICE = "http://purl.oclc.org/ooxml/officeDocument/relationships"
+
+
+def _package(book, texts, sheets, ns=MAIN, rel=OFFICE, names=str):
+    """A workbook whose parts have the given names. `sheets`: (name, kind, part, sheetData)."""
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    folder, name = book.rsplit("/", 1)
+    rels = "".join(f'<Relationship Id="r{i}" Type="{rel}/{kind}" Target="{part}"/>' for i, (_, kind, part, _) in enumerate(sheets))
+    tabs = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="r{i}"/>' for i, (n, *_) in enumerate(sheets))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("_rels/.rels", f'<Relationships xmlns="{pkg}"><Relationship Id="a" Type="{rel}/officeDocument" Target="/{book}"/></Relationships>')
+        z.writestr(book, f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>{tabs}</sheets></workbook>')
+        z.writestr(f"{folder}/_rels/{name}.rels", f'<Relationships xmlns="{pkg}">{rels}<Relationship Id="t" Type="{rel}/sharedStrings" Target="{texts}"/></Relationships>')
+        z.writestr(names(f"{folder}/{texts}"), f'<sst xmlns="{ns}"><si><t>first</t></si><si><r><t>a </t></r><r><t>run</t></r><rPh><t>aid</t></rPh></si></sst>')
+        for _, kind, part, data in sheets:
+            z.writestr(f"{folder}/{part}", f'<{kind} xmlns="{ns}"><sheetData>{data}</sheetData></{kind}>')
+    return buf.getvalue()
+
+
+UNNUMBERED = (
+    '<row><c t="s"><v>0</v></c><c/><c t="s"><v>1</v></c></row><row/><row><c><v>7</v></c></row>'
+    '<row r="9"><c r="C9"><v>1.50</v></c><c t="b"><v>1</v></c></row><row><c t="inlineStr"><is><t>end</t></is></c></row>'
+)
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"ns": STRICT, "rel": STRICT_OFFICE},
+        # The part's name is written in other letters than the relationship has it.
+        {"names": str.upper},
+    ],
+)
+def test_parts_are_found_by_relationship_and_rows_need_no_number(options):
+    sheets = [("Chart", "chartsheet", "charts/c.xml", ""), ("Data", "worksheet", "tabs/one.xml", UNNUMBERED)]
+    assert list(xlsx.read_workbook(_package("book/main.xml", "words/all.xml", sheets, **options))) == [
+        ("Data", 1, 1, ["first", None, "a run"]),
+        ("Data", 1, 2, []),
+        ("Data", 1, 3, ["7"]),
+        ("Data", 1, 9, [None, None, "1.50", "TRUE"]),
+        ("Data", 1, 10, ["end"]),
+    ]
+
+
+def test_damage_at_the_end_of_a_long_workbook_leaves_no_rows(spark, monkeypatch):
+    """A missing shared text, a broken tag and a wrong checksum each spoil only their own file."""
+    row, n = "<row><c><v>1</v></c></row>", xlsx.HELD_ROWS + 5
+    sheet = lambda end: _package("xl/workbook.xml", "s.xml", [("S", "worksheet", "w.xml", row * n + end)])
+    whole = sheet("")
+    flipped = bytearray(whole)
+    flipped[whole.rfind(b"<v>1</v>") + 3] = ord("2")
+    contents = [whole, sheet('<row><c t="s"><v>5</v></c></row>'), sheet("<row><c></row>"), bytes(flipped), b"PK", whole[:-30]]
+    rows = [(i, "/p", bytearray(c)) for i, c in enumerate(contents)]
+    files = spark.createDataFrame(rows, "file_id long, path string, content binary")
+    assert [tuple(r) for r in workbook_cells(files).groupBy("file_id").count().collect()] == [(0, n)]
+
+
+def test_exported_names_and_numbers_read_back(spark, tmp_path):
+    # Names that file listings hide, and numbers that floats can't hold, beside blanks.
+    rows = [("_u", "a", 2**53 + 1, 1.5), ("_u", "b", None, None), (".v w", "c", -7, 1e300), ("x/y", "d", 0, 0.1), (None, "e", 1, None)]
+    frame = spark.createDataFrame(rows, "sheet string, keywords string, volume long, share double")
+    written = export_workbooks(frame, "sheet", str(tmp_path), worksheet="Keywords")
+    written.write.parquet(str(tmp_path / "_written"))
+    written = spark.read.parquet(str(tmp_path / "_written"))
+    cells = decode_files(written)
+    assert {tuple(r["cells"]) for r in cells.where("row_no = 1").collect()} == {("keywords", "volume", "share")}
+    assert {r["worksheet"] for r in cells.collect()} == {"Keywords"}
+    data = cells.where("row_no > 1").join(written, "path").select(
+        "sheet", F.get("cells", 0), F.get("cells", 1).cast("long"), F.get("cells", 2).cast("double")
+    )
+    assert sorted(map(tuple, data.collect()), key=repr) == sorted(rows, key=repr)
