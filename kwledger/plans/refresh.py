@@ -109,33 +109,43 @@ def refresh(
     unit: tuple = FD.UNIT,
     plan: Prepared | None = None,
 ) -> DataFrame:
-    """Apply the selected batches, or a prepared `plan`, to the master table; returns the inserted rows.
+    """Apply the selected batches, or a prepared `plan`, to the master table; returns the inserted rows."""
+    plan = plan or prepare(inputs, batch_filter, legacy_defaults, files, unit)
+    staged = stage_new_rows(spark, inputs, master_path, run_dir, plan)
+    M.append_master(H.as_master_rows(staged), master_path)
+    return staged
+
+
+def stage_new_rows(spark: SparkSession, inputs: Inputs, master_path: str, run_dir: str, plan: Prepared) -> DataFrame:
+    """Write the rows that a plan inserts to `run_dir`, without changing a master table that exists.
 
     Order of work: (1) check every file (checkpointed once) and write the
     rejection report, the run's first write; (2) write the quarantined volume
     cells to a side table; a master table that doesn't exist yet is then
     imported from the history; (3) compute the inserted rows against only the
     touched master partitions (the winning updates are staged first, then the
-    master is semi-joined against their keys) and stage them; (4) append the
-    staged rows to the master. Batches apply as if one after another: for each
+    master is semi-joined against their keys) and stage them. Batches apply as if one after another: for each
     key the recorded row wins, then the earliest unit, the greatest sheet and
     the highest catalog row.
     """
-    plan = plan or prepare(inputs, batch_filter, legacy_defaults, files, unit)
     plan.rejected.write.parquet(f"{run_dir}/rejected_files")
     plan.quarantined.write.parquet(f"{run_dir}/quarantined_rows")
     if not path_exists(spark, master_path):
         import_master_table(inputs, master_path)
 
-    periods = touched_periods(plan.manifest)
-    master = M.read_master(spark, master_path).where(H.periods_filter(periods))
-    H.pick_updates(plan.updates, unit).write.parquet(f"{run_dir}/winning_updates")
+    master = M.read_master(spark, master_path).where(H.periods_filter(touched_periods(plan.manifest)))
+    H.pick_updates(plan.updates, plan.unit).write.parquet(f"{run_dir}/winning_updates")
     winners = spark.read.parquet(f"{run_dir}/winning_updates")
-    inserted = H.absent_from_table(winners, master).select(*unit, "sheet", *S.KEY, "date", "search_volume")
+    inserted = H.absent_from_table(winners, master).select(*plan.unit, "sheet", *S.KEY, "date", "search_volume")
     inserted.write.parquet(f"{run_dir}/inserted_rows")
-    staged = spark.read.parquet(f"{run_dir}/inserted_rows")
-    M.append_master(H.as_master_rows(staged), master_path)
-    return staged
+    return spark.read.parquet(f"{run_dir}/inserted_rows")
+
+
+def append_missing(spark: SparkSession, staged: DataFrame, master_path: str) -> None:
+    """Append those staged rows that a run which broke off has not appended yet."""
+    periods = touched_periods(staged)
+    master = M.read_master(spark, master_path).where(H.periods_filter(periods))
+    M.append_master(H.as_master_rows(H.absent_from_table(staged, master)), master_path)
 
 
 def backfill_new_rows(inputs: Inputs, batch_filter: Column | None = None, legacy_defaults: bool = False) -> DataFrame:
