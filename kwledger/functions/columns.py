@@ -68,8 +68,20 @@ def parse_volume(text: Column) -> Column:
     number, optionally with an exponent, whose value is whole and fits a bigint:
     '1200', ' 300', '1200.0' and '1.2E3' pass; '1,200', 'n/a' and '<10' do not.
     """
-    t = trim_white(text)
-    blank = t.isNull() | (t == "")
+    # Nearly all cells are blank or plain digits, which need no closer look.
+    plain = text.rlike("^[0-9]{1,18}$")
+    simple = text.isNull() | plain
+    t = trim_white(F.when(~simple, text))
+    blank = text.isNull() | F.coalesce(t == "", F.lit(False))
+    value = F.when(plain, text.try_cast("bigint")).when(~simple, _whole_number(t))
+    return F.struct(
+        (blank | value.isNotNull()).alias("valid"),
+        value.alias("value"),
+    )
+
+
+def _whole_number(t: Column) -> Column:
+    """The value of a decimal number that is whole and fits a bigint, else null."""
     # Wholeness is read off the digits, as a decimal type would round small fractions away.
     fraction, exponent = F.regexp_extract(t, r"\.([0-9]*)", 1), F.regexp_extract(t, r"[eE](.*)$", 1)
     digits = F.concat(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), fraction)
@@ -77,14 +89,10 @@ def parse_volume(text: Column) -> Column:
     zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
     shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int")) - F.length(fraction) + zeros
     whole = F.concat(F.when(t.startswith("-"), "-").otherwise(""), significant, F.repeat(F.lit("0"), F.least(shift, F.lit(20))))
-    value = F.when(
+    return F.when(
         t.rlike(_NUMBER),
         F.when(significant == "", F.lit(0).cast("bigint")).when(shift >= 0, whole.try_cast("bigint")),
     )
-    return F.struct(
-        (blank | value.isNotNull()).alias("valid"),
-        F.when(~blank, value).alias("value"),
-    )
 
 
 def utc_day(ts: Column) -> Column:

@@ -127,7 +127,7 @@ def catalog_header_report(catalog_cells: DataFrame) -> DataFrame:
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
 
     def absent(names):
-        return F.array_sort(F.filter(F.array(*[F.lit(h) for h in names]), lambda h: ~F.array_contains(header, h)))
+        return F.array_sort(F.filter(F.array(*[F.lit(h) for h in names]), lambda h: ~F.coalesce(F.array_contains(header, h), F.lit(False))))
 
     ignored = F.array_sort(
         F.array_distinct(F.filter(header, lambda h: h.isNotNull() & ~F.array_contains(known, h)))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kwledger import schema as S
-from kwledger.functions import utc_day
+from kwledger.functions import header_month, header_year, utc_day
 from kwledger.operators import feeds as FD
+from kwledger.operators import history as H
 from kwledger.operators.files import counted_files, list_feed_files
 from kwledger.plans import refresh as R
 from kwledger.session import path_exists
@@ -127,20 +128,22 @@ def apply_complete_deliveries(
     run_dir = f"{state_dir}/runs/{uuid.uuid4().hex[:12]}"
     due.write.parquet(f"{run_dir}/files")
     files = spark.read.parquet(f"{run_dir}/files")
-    R.refresh(spark, inputs, master_path, run_dir, files=files, unit=("delivery", "batch"))
-    outcomes = _file_outcomes(spark, files, run_dir)
+    plan = R.prepare(inputs, files=files, unit=("delivery", "batch"))
+    R.refresh(spark, inputs, master_path, run_dir, plan=plan)
+    outcomes = _file_outcomes(spark, plan, run_dir)
     # Logged before the files count as applied: a run that fails in between is repeated and logs the same again.
     _log_runs(spark, outcomes, master_path, state_dir)
     outcomes.write.mode("append").parquet(applied_path)
     return files.count()
 
 
-def _file_outcomes(spark: SparkSession, files: DataFrame, run_dir: str) -> DataFrame:
-    """Each file of a run with its delivery and batch, whether it was rejected, and its quarantined rows."""
+def _file_outcomes(spark: SparkSession, plan: R.Prepared, run_dir: str) -> DataFrame:
+    """Each file of a run with its delivery and batch, whether it was rejected, its quarantined rows and the month it reports."""
+    header = F.when((F.col("feed") == "primary") & (F.size("reasons") == 0), F.col("volume_header"))
     rejected = spark.read.parquet(f"{run_dir}/rejected_files").select("file_id").distinct().withColumn("rejected", F.lit(1))
     quarantined = spark.read.parquet(f"{run_dir}/quarantined_rows").groupBy("file_id").agg(F.count("*").alias("quarantined"))
     return (
-        files.select("file_id", "delivery", "batch")
+        plan.checked.select("file_id", "delivery", "batch", header_year(header).alias("year"), header_month(header).alias("month"))
         .join(rejected, "file_id", "left")
         .join(quarantined, "file_id", "left")
         .fillna(0, ["rejected", "quarantined"])
@@ -153,9 +156,11 @@ def _log_runs(spark: SparkSession, outcomes: DataFrame, master_path: str, state_
     files, applied_path = outcomes, f"{state_dir}/applied_files"
     if path_exists(spark, applied_path):
         files = files.unionByName(spark.read.parquet(applied_path).join(days, "delivery", "left_semi"))
+    # The days' rows all lie in the months that their files report.
+    months = R.touched_periods(files.where(F.col("month").isNotNull()))
     inserted = (
         M.read_master(spark, master_path)
-        .where(F.col("source_delivery").isNotNull())
+        .where(H.periods_filter(months) & F.col("source_delivery").isNotNull())
         .groupBy(F.col("source_delivery").alias("delivery"))
         .agg(F.count("*").alias("inserted_rows"))
     )

@@ -133,3 +133,11 @@ def test_one_batch_costs_its_own_rows(spark):
     text = plan.rows._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Aggregate") < text.index("Join")
     assert "cells" not in text[text.index("Aggregate") : text.index("Project")]
+
+
+def test_header_report_with_a_blank_header_cell(spark):
+    catalog = [("sg", ["Bank", None, "Keywords", "Notes"], [["A", "x", "gold card", "n"]])]
+    (row,) = C.catalog_header_report(build_inputs(spark, [], catalog, []).catalog_cells).collect()
+    assert row["missing_required"] == ["Country", "Keywords Grouping", "Language", "Segment"]
+    assert row["defaulted"] == sorted(C.S.OPTIONAL_HEADERS.values())
+    assert (row["ignored"], row["data_rows"]) == (["Notes"], 1)
