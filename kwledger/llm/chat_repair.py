@@ -4,7 +4,7 @@ A legal conversation may begin with a system turn, then user and assistant take
 turns, and the assistant speaks last. Dynamic programming over that automaton
 decides for each given turn whether it opens a turn (under its own role or
 another), or is merged into the turn before it, and where an empty turn is
-inserted. Equal costs are decided by fixed weights that depend on the turn
+inserted. Equal costs are decided by fixed weights that depend on the turn and its text
 alone, so the result doesn't depend on how rows are dealt out.
 
 Rows are range-partitioned by conversation and turn, and one conversation may
@@ -66,9 +66,9 @@ def _role(name: str | None) -> str | None:
     return name if name in STATES[1:] else None
 
 
-def _advance(costs: dict[str, Cost], turn: int | None, role: str | None) -> tuple[dict[str, Cost], dict[str, tuple]]:
+def _advance(costs: dict[str, Cost], turn: int | None, role: str | None, text_hash: int) -> tuple[dict[str, Cost], dict[str, tuple]]:
     """Lowest cost of each state after one more turn, and the choice that led there."""
-    weight = zlib.crc32(f"{turn} {role}".encode())
+    weight = zlib.crc32(f"{turn} {role} {text_hash}".encode())
     after, via = {}, {}
     for number, choice in enumerate(CHOICES[role], 1):
         before, state, cost, _ = choice
@@ -97,9 +97,9 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = []
     for conversation, rows in _runs(batches):
         costs = {s: {s: (0, 0)} for s in STATES}
-        for _, turn, role, part in rows:
+        for _, turn, role, text_hash, part in rows:
             known = _role(role)
-            costs = {s: _advance(c, turn, known)[0] for s, c in costs.items()}
+            costs = {s: _advance(c, turn, known, text_hash)[0] for s, c in costs.items()}
         flat = [(a, b, *costs[a][b]) for a in costs for b in costs[a]]
         ends[1:] = [(part, conversation, flat)]
     for part, conversation, flat in ends:
@@ -146,10 +146,10 @@ def _render(batches: Iterator[pa.RecordBatch], joints: dict, header: str, footer
 
     for conversation, rows in _runs(batches):
         rows = list(rows)
-        start, end, ends = joints.get((rows[0][4], conversation), (START, None, True))
+        start, end, ends = joints.get((rows[0][5], conversation), (START, None, True))
         costs, choices = {start: (0, 0)}, []
-        for _, turn, role, _, _ in rows:
-            costs, via = _advance(costs, turn, _role(role))
+        for _, turn, role, text_hash, _, _ in rows:
+            costs, via = _advance(costs, turn, _role(role), text_hash)
             choices.append(via)
         if end is None:
             last = _closed(costs)
@@ -158,7 +158,7 @@ def _render(batches: Iterator[pa.RecordBatch], joints: dict, header: str, footer
         for via in reversed(choices):
             path.append(via[state])
             state = via[state][0]
-        for i, ((_, turn, role, text, _), (before, state, cost, inserted)) in enumerate(zip(rows, reversed(path))):
+        for i, ((_, turn, role, _, text, _), (before, state, cost, inserted)) in enumerate(zip(rows, reversed(path))):
             if inserted is None:
                 opening = "\n\n"
             else:
@@ -186,17 +186,20 @@ def repair_roles(turns: DataFrame, header: str = "<|{role}|>\n", footer: str = "
     """
     ship_package(turns.sparkSession)
     work_dir(turns.sparkSession)
-    order = ["conv_id", "turn", "role", "text"]
+    # Turns that repeat conversation, turn and role go by their texts' hash, then by the text. Dealing and sorting
+    # share this order, so the number of partitions changes nothing.
+    order = ["conv_id", "turn", "role", "text_hash"]
     types = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
     dealt = (
         turns.select(*(F.col(c).cast(t) for c, t in types.items()))
-        .repartitionByRange(*order[:3], F.xxhash64("text"))
-        .sortWithinPartitions(*order)
+        .select("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash"), "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
         .withColumn("part", F.spark_partition_id())
         .checkpoint()
     )
     # Two conversations of each partition at most, with 16 costs each.
-    summaries = dealt.select("conv_id", "turn", "role", "part").mapInArrow(
+    summaries = dealt.select("conv_id", "turn", "role", "text_hash", "part").mapInArrow(
         _summaries, "part int, conv_id long, start string, end string, cost long, tie string"
     )
     joints = _joints(summaries.collect())

@@ -8,7 +8,7 @@ shortest. What a rule matches is used up, so a sentence counts for one licence o
 
 Licence texts are often wrapped at a line width, but a notice can also be a line
 among others. Both readings of the line ends are tried and the one that
-recognises more sentences counts. Everything runs as built-in Spark
+recognises more sentences counts. Repeated rows are scanned each by itself. Everything runs as built-in Spark
 expressions. Null and empty texts have no licence.
 """
 
@@ -17,14 +17,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Comes before wildcards, which could take in a negation: "is not dedicated to the public domain".
+_AFFIRMED = "(?!.{0,80}\\b(not|never|no longer|isnt|arent|wasnt|cannot|nor)\\b)"
+
+# The GNU licences: family, its name before "general public license", and versions as they are written.
+GNU = (
+    ("GPL", "", ("2.0", "3.0")),
+    ("LGPL", "(lesser |library )", ("2.0", "2.1", "3.0")),
+    ("AGPL", "affero ", ("3.0",)),
+)
+_LATER = "or,? (\\(?at your option\\)?,? )?(any )?(later|newer|greater)"
+
+
+def _gnu_sentences() -> list[tuple[str, str, str]]:
+    """Licence, identifier and pattern of the sentences that grant or name a GNU licence."""
+    found = []
+    for family, name, versions in GNU:
+        for version in versions:
+            major, minor = version.split(".")
+            number = f"(version |v)\\.? ?{major}" + ("(\\.0)?" if minor == "0" else f"\\.{minor}") + "(?!\\.?\\d)"
+            title = f"gnu {name}general public licen[sc]e"
+            grant = f"{_AFFIRMED}.{{1,80}}free software.{{0,20}}you can redistribute it and/or modify it under the terms of (?=.*{number})"
+            named = f"{_AFFIRMED}(this .{{1,60}} is )?(licensed|released|distributed) under (the terms of )?(the )?{title},? \\(?{number}\\)?( of the licen[sc]e)?"
+            marks = f"{family}{major}{minor}"
+            found += [
+                (f"{family}-{version}-or-later", f"{marks}LaterGrant", f"{grant}(?=.*{_LATER}).*{title}.*"),
+                (f"{family}-{version}-only", f"{marks}OnlyGrant", f"{grant}(?!.*{_LATER}).*{title}.*"),
+                (f"{family}-{version}-or-later", f"{marks}LaterName", f"{named},? {_LATER}( versions?)?"),
+                (f"{family}-{version}-only", f"{marks}OnlyName", f"{named},? only"),
+                (f"{family}-{version}", f"{marks}Name", named),
+            ]
+    return found
+
+
+_GNU_SENTENCES = _gnu_sentences()
+
 # Identifier and pattern of each known sentence, after normalisation (lower case, words parted by one space).
 SENTENCES = (
-    ("ApacheV2", "((this .{1,60} is )?licensed under|(.{1,60} )?licenses? this file to you under) the apache licen[sc]e,? (version )?2\\.0( \\(?the license\\)?)?"),
+    ("ApacheV2", _AFFIRMED + "((this .{1,60} is )?licensed under|(.{1,60} )?licenses? this file to you under) the apache licen[sc]e,? (version )?2\\.0( \\(?the license\\)?)?"),
     ("ApacheUse", "you may not use this file except in compliance with the license"),
     ("ApacheCopy", "you may obtain a copy of the license at( .{1,120})?"),
     ("ApacheWarranty", "unless required by applicable law or agreed to in writing, software distributed under the license is distributed on an as is basis.*"),
     ("ApacheSee", "see the license for the specific language governing permissions and limitations under the license"),
-    ("MitName", "(this .{1,60} is |code is )?(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e"),
+    ("MitName", _AFFIRMED + "(this .{1,60} is |code is )?(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e"),
     ("MitGrant", "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.*"),
     ("MitNotice", "the above copyright notice and this permission notice( \\(including the next paragraph\\))? shall be included in all copies or substantial portions of the software"),
     ("MitWarranty", "the software is provided as is, without warranty of any kind.*"),
@@ -35,17 +70,19 @@ SENTENCES = (
     ("BsdBinary", "(2\\. |- |\\* )?redistributions in binary form must reproduce the above copyright notice.*"),
     ("BsdEndorse", "(3\\. |- |\\* )?neither the name of .{1,200} may be used to endorse or promote products.*"),
     ("BsdWarranty", "this software is provided by .{1,200} as is and any express or implied warranties.*"),
-    ("BsdName", "(this .{1,60} is )?(released|licensed|distributed) under the (new |3-clause |2-clause )?bsd licen[sc]e"),
-    ("GplV3", "(this .{1,60} is )?licensed under the gnu general public licen[sc]e,? (version |v)3(\\.0)?"),
-    ("GplV2", "(this .{1,60} is )?licensed under the gnu general public licen[sc]e,? (version |v)2(\\.0)?"),
-    ("GplFree3", ".{1,60} free software: you can redistribute it and/or modify it under the terms of the gnu general public license.* version 3 .*"),
-    ("GplFree2", ".{1,60} free software; you can redistribute it and/or modify it under the terms of the gnu general public license.* version 2 .*"),
-    ("GplWarranty", "this program is distributed in the hope that it will be useful, but without any warranty.*"),
+    ("BsdName", _AFFIRMED + "(this .{1,60} is )?(released|licensed|distributed) under the (new |3-clause |2-clause )?bsd licen[sc]e"),
     ("MplV2", "this source code form is subject to the terms of the mozilla public license, v\\. 2\\.0"),
-    ("CcByNc4", "(this .{1,60} is )?licensed under (a |the )?(cc by-nc 4\\.0|creative commons attribution-noncommercial 4\\.0 international)( licen[sc]e)?"),
-    ("CcBySa4", "(this .{1,60} is )?licensed under (a |the )?(cc by-sa 4\\.0|creative commons attribution-sharealike 4\\.0 international)( licen[sc]e)?"),
-    ("CcBy4", "(this .{1,60} is )?licensed under (a |the )?(cc by 4\\.0|creative commons attribution 4\\.0 international)( licen[sc]e)?"),
-    ("Cc0", ".{0,80}(dedicated to the public domain|cc0 1\\.0).*"),
+    ("CcByNc4", _AFFIRMED + "(this .{1,60} is )?licensed under (a |the )?(cc by-nc 4\\.0|creative commons attribution-noncommercial 4\\.0 international)( licen[sc]e)?"),
+    ("CcBySa4", _AFFIRMED + "(this .{1,60} is )?licensed under (a |the )?(cc by-sa 4\\.0|creative commons attribution-sharealike 4\\.0 international)( licen[sc]e)?"),
+    ("CcBy4", _AFFIRMED + "(this .{1,60} is )?licensed under (a |the )?(cc by 4\\.0|creative commons attribution 4\\.0 international)( licen[sc]e)?"),
+    ("UnlicenseRelease", "this is free and unencumbered software released into the public domain"),
+    ("EplV2", _AFFIRMED + ".{1,80} made available under the terms of the eclipse public license,? (- )?(version |v\\.? ?)?2\\.0.*"),
+    ("EplV1", _AFFIRMED + ".{1,80} made available under the terms of the eclipse public license,? (- )?(version |v\\.? ?)?1\\.0.*"),
+    ("ZlibWarranty", "this software is provided as-is, without any express or implied warranty"),
+    ("ZlibGrant", "permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.*"),
+    ("GnuWarranty", "th(is|e) .{1,60} is distributed in the hope that it will be useful, but without any warranty.*"),
+    *((identifier, pattern) for _, identifier, pattern in _GNU_SENTENCES),
+    ("Cc0", _AFFIRMED + ".{0,80}(dedicated to the public domain|cc0 1\\.0).*"),
     ("AllRights", "(copyright .{1,120} )?all rights reserved"),
 )
 
@@ -56,13 +93,16 @@ RULES = (
     ("BSD-2-Clause", ("BsdGrant", "BsdSource", "BsdBinary", "BsdWarranty")),
     ("MIT", ("MitGrant", "MitNotice", "MitWarranty")),
     ("ISC", ("IscGrant", "IscWarranty")),
-    ("GPL-3.0-or-later", ("GplFree3", "GplWarranty")),
-    ("GPL-2.0-or-later", ("GplFree2", "GplWarranty")),
+    ("Unlicense", ("UnlicenseRelease", "MitWarranty")),
+    ("Zlib", ("ZlibWarranty", "ZlibGrant")),
+    *((name, (identifier, "GnuWarranty")) for name, identifier, _ in _GNU_SENTENCES if identifier.endswith("Grant")),
     ("Apache-2.0", ("ApacheV2",)),
     ("MIT", ("MitName",)),
     ("BSD", ("BsdName",)),
-    ("GPL-3.0", ("GplV3",)),
-    ("GPL-2.0", ("GplV2",)),
+    *((name, (identifier,)) for name, identifier, _ in _GNU_SENTENCES),
+    ("Unlicense", ("UnlicenseRelease",)),
+    ("EPL-2.0", ("EplV2",)),
+    ("EPL-1.0", ("EplV1",)),
     ("MPL-2.0", ("MplV2",)),
     ("CC-BY-NC-4.0", ("CcByNc4",)),
     ("CC-BY-SA-4.0", ("CcBySa4",)),
@@ -79,7 +119,7 @@ OPENINGS = (
     "permission is hereby granted, free of charge", "the above copyright notice and this permission notice (\\(|shall)",
     "the software is provided .?.?as is", "permission to use, copy, modify,", "redistribution and use in source and binary",
     "redistributions of source code must", "redistributions in binary form must", "neither the name of",
-    "this software is provided by", "this program is free software", "this program is distributed in the hope",
+    "this software is provided by", "this \\w+ is free software", "this \\w+ is distributed in the hope",
     "(?-i:Licensed) under the", "(?-i:This) source code form is subject",
 )
 

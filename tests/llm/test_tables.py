@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -322,8 +323,55 @@ GNU General Public License for more details.
 
 You should have received a copy of the GNU General Public License
 along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify it
+under the terms of the GNU General Public License version 2 as published by
+the Free Software Foundation.""",
+    "GPL-3.0-only": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, version 3.
+
+This program is distributed in the hope that it will be useful, but
+WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "Zlib": """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
 }
 
+DENIED = [
+    "This text is not dedicated to the public domain.",
+    "This library is not licensed under the MIT License.",
+    "This program is not free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 2.",
+    "This file was never made available under the terms of the Eclipse Public License 2.0.",
+    "These files are no longer licensed under the Apache License, Version 2.0.",
+]
+
 
 def test_official_notices_in_all_layouts(spark):
     marked = lambda mark: lambda t: "\n".join((mark + " " + line).rstrip() for line in t.split("\n"))
@@ -335,3 +383,56 @@ def test_official_notices_in_all_layouts(spark):
     rows = [(f"{name}, {layout}", shape(text)) for name, text in NOTICES.items() for layout, shape in layouts.items()]
     out = licenses.license_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {r["doc_id"]: (r["licenses"], r["n_unmatched"]) for r in out} == {i: ([i.split(",")[0].split(" ")[0]], 0) for i, _ in rows}
+
+
+def test_denied_licenses_are_not_found(spark):
+    out = licenses.license_scan(spark.createDataFrame([(t, t) for t in DENIED], "doc_id string, text string")).collect()
+    assert [r["licenses"] for r in out] == [[]] * len(DENIED)
+
+
+def _plain_licenses(sentences):
+    """Identifiers by full match, then the rules from the first to the last, each using up what it matches."""
+    found = [next((n for n, p in licenses.SENTENCES if re.fullmatch(p, s)), None) for s in sentences]
+    left = [i for i, g in itertools.groupby(f for f in found if f) for i in ([i] if i == "AllRights" else g)]
+    names = []
+    for name, rule in licenses.RULES:
+        at, matched = 0, False
+        while at <= len(left) - len(rule):
+            if tuple(left[at : at + len(rule)]) == rule:
+                left[at : at + len(rule)] = ["|"]
+                matched = True
+            at += 1
+        if matched and name and name not in names:
+            names.append(name)
+    return names, sum(i != "|" for i in left)
+
+
+def test_random_mixes_of_sentences_match_a_plain_matcher(spark):
+    rng = random.Random(9)
+    known = [
+        "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "the software is provided as is, without warranty of any kind", "all rights reserved", "released under the mit license",
+        "licensed under the gnu general public license, version 2 or later", "licensed under the gnu general public license v3 only",
+        "this tool is distributed in the hope that it will be useful, but without any warranty", "licensed under cc by 4.0", "some other words with a license",
+        "this tool is free software; you can redistribute it and/or modify it under the terms of the gnu lesser general public license version 2.1",
+        "this is free and unencumbered software released into the public domain",
+    ]
+    mixes = [[rng.choice(known) for _ in range(rng.randrange(1, 9))] for _ in range(150)]
+    docs = spark.createDataFrame([(i, ".\n\n".join(m) + ".") for i, m in enumerate(mixes)], "doc_id long, text string")
+    out = {r["doc_id"]: (r["licenses"], r["n_unmatched"]) for r in licenses.license_scan(docs).collect()}
+    assert out == {i: _plain_licenses(m) for i, m in enumerate(mixes)}
+
+
+def test_repeated_turns_render_alike_with_any_partitioning(spark):
+    # Made-up turns that repeat conversation, turn and role.
+    turns = [(1, 0, "user", f"text {i}") for i in range(300)] + [(1, 1, "assistant", "end")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rendered = []
+    for parts in (1, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rendered.append(["".join(r["rendered"] for r in chat_repair.repair_roles(frame.repartition(parts + 1)).collect())])
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rendered[0] == rendered[1]
