@@ -8,6 +8,7 @@ in a fresh folder under spark.checkpoint.dir unless given an output path.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +181,39 @@ def align_master(spark: SparkSession, data_dir: str, aligned_path: str | None =
     return M.read_master(spark, path).select(*S.IMPORTED)
 
 
+WITHDRAWN_BATCH = "2026-11"
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str, batch: str = WITHDRAWN_BATCH) -> DataFrame:
+    """Apply every batch, then withdraw one; returns the master as if it had never been delivered."""
+    inputs, run_dir = _inputs(spark, data_dir), new_run_dir(spark, "withdrawal")
+    plan = R.prepare(inputs)
+    R.refresh(spark, inputs, f"{run_dir}/master", run_dir, plan=plan)
+    UP.withdraw_batch(spark, plan, f"{run_dir}/master", batch, f"{run_dir}/without")
+    return M.master_view(M.read_master(spark, f"{run_dir}/without"))
+
+
+def adopt_catalog_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the master in the delivered catalog edition and apply the deliveries that came with it."""
+    run_dir = new_run_dir(spark, "adoption")
+    files, history = spark.read.parquet(f"{data_dir}/workbook_files.parquet"), read_table(spark, data_dir, "master_history")
+    inputs, master_path = delivered_inputs(files, history, f"{run_dir}/cells"), f"{run_dir}/master"
+    plan = R.prepare(inputs)
+    M.write_master(UP.align_to_catalog(history, plan.catalog), master_path)
+    restated = replace(plan, updates=UP.restate(plan.updates, plan.catalog))
+    R.refresh(spark, inputs, master_path, run_dir, plan=restated)
+    return M.master_view(M.read_master(spark, master_path))
+
+
+def compact_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the files that daily runs left in the master table; returns its rows with the file that holds each."""
+    master_path, _ = run_deliveries(spark, _inputs(spark, data_dir), data_dir)
+    UP.compact_master(spark, master_path, f"{master_path}-compact")
+    table = M.read_master(spark, f"{master_path}-compact")
+    # Files of different months can have the same last name.
+    return table.select(*S.MASTER, F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("data_file"))
+
+
 def apply_corrections(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Apply every batch and the volumes they correct; returns the corrected master.
 
@@ -548,6 +582,11 @@ def feed_volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.feed_volume_reconciliation(_plan(spark, data_dir))
 
 
+def demand_index(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
+    """Each bank's search demand per market, indexed over keywords recorded in neighbouring months."""
+    return MR.demand_index(_master(spark, data_dir, master_path=master_path))
+
+
 def bank_volume_change(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Each bank's monthly volume per market against the month before."""
     return MR.bank_volume_change(_master(spark, data_dir, master_path=master_path))

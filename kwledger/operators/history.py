@@ -73,6 +73,12 @@ def recorded_keys(master: DataFrame, updates: DataFrame) -> DataFrame:
     return master.select(*S.KEY).join(keys, key_match("u_"), "left_semi")
 
 
+def recorded_rows(updates: DataFrame, master: DataFrame) -> DataFrame:
+    """Updates whose key is in the master (null-safe semi-join)."""
+    m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])
+    return updates.join(m, key_match("r_"), "left_semi")
+
+
 def absent_from(updates: DataFrame, master: DataFrame) -> DataFrame:
     """Updates whose key is absent from the master (null-safe anti-join)."""
     m = master.select(*[F.col(c).alias(f"r_{c}") for c in S.KEY])

@@ -415,3 +415,38 @@ def bank_volume_change(master: DataFrame) -> DataFrame:
     return df.withColumn("change", change).withColumn(
         "pct_change", F.when(F.col("prev_volume") != 0, change / F.col("prev_volume")).cast("double")
     )
+
+
+def demand_index(master: DataFrame) -> DataFrame:
+    """Search demand per bank and market, chained over keywords with a volume in both neighbouring months.
+
+    The index starts at 100, follows the summed volume of those keywords from month to month, and starts
+    again at 100 where a month has no such keyword or no volume to compare. A keyword's volume is its largest of the month.
+    """
+    group = ["bank", "country", "language"]
+    volumes = (
+        _with_index(master)
+        .where(F.col("keywords").isNotNull() & F.col(_IDX).isNotNull() & F.col("search_volume").isNotNull())
+        .groupBy(*group, fold_keyword("keywords").alias("keywords"), _IDX)
+        .agg(F.max("search_volume").alias("volume"))
+    )
+    before = F.max("volume").over(Window.partitionBy(*group, "keywords").orderBy(_IDX).rangeBetween(-1, -1))
+    months = (
+        volumes.withColumn("before", before)
+        .groupBy(*group, _IDX)
+        .agg(
+            F.count("before").alias("matched_keywords"),
+            F.sum(F.when(F.col("before").isNotNull(), F.col("volume"))).alias("now"),
+            F.sum("before").alias("then"),
+        )
+        .withColumn("change", F.when((F.col("now") > 0) & (F.col("then") > 0), F.col("now") / F.col("then")))
+    )
+    order = Window.partitionBy(*group).orderBy(_IDX)
+    chain = Window.partitionBy(*group, "start").orderBy(_IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("start", F.count_if(F.col("change").isNull()).over(order)).select(
+        *group,
+        _index_to_date(F.col(_IDX)).alias("month"),
+        "matched_keywords",
+        "change",
+        (F.product(F.coalesce("change", F.lit(1.0))).over(chain) * 100).alias("demand_index"),
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kwledger import schema as S
 from kwledger.operators import catalog as C
@@ -109,13 +110,26 @@ def refresh(
     unit: tuple = FD.UNIT,
     plan: Prepared | None = None,
 ) -> DataFrame:
-    """Apply the selected batches, or a prepared `plan`, to the master table; returns the inserted rows."""
+    """Apply the selected batches, or a prepared `plan`, to the master table; returns the inserted rows.
+
+    Batches that were withdrawn from the table stay out, unless a prepared plan has them.
+    """
+    withdrawn = [] if plan else withdrawn_batches(spark, master_path)
+    if withdrawn:
+        delivered = ~F.col("batch").isin(withdrawn)
+        batch_filter = delivered if batch_filter is None else batch_filter & delivered
     plan = plan or prepare(inputs, batch_filter, legacy_defaults, files, unit)
     staged = stage_new_rows(spark, inputs, master_path, run_dir, plan)
     M.append_master(H.as_master_rows(staged), master_path)
     return staged
 
 
+def withdrawn_batches(spark: SparkSession, master_path: str) -> list[str]:
+    """Names of the batches that were withdrawn from a master table."""
+    log = f"{master_path}-withdrawn"
+    return [r[0] for r in spark.read.parquet(log).select("withdrawn_batch").distinct().collect()] if path_exists(spark, log) else []
+
+
 def stage_new_rows(spark: SparkSession, inputs: Inputs, master_path: str, run_dir: str, plan: Prepared) -> DataFrame:
     """Write the rows that a plan inserts to `run_dir`, without changing a master table that exists.
 

@@ -1,6 +1,6 @@
-"""Upkeep of a recorded master: descriptions restated, figures corrected.
+"""Upkeep of a recorded master: descriptions restated, figures corrected, batches withdrawn, files gathered.
 
-Recorded rows are never rewritten. Alignment gives a new table, and corrections
+Recorded rows are never rewritten in place. Alignment, withdrawal and compaction give a new table, and corrections
 go to a log of replaced figures that readers lay over the recorded ones.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kwledger import schema as S
 from kwledger.functions import fold_keyword
 from kwledger.operators import history as H
-from kwledger.plans.refresh import Prepared, touched_periods
+from kwledger.plans.refresh import Prepared, touched_periods, withdrawn_batches
 from kwledger.session import path_exists
 from kwledger.sources import master_table as M
 
@@ -20,13 +20,11 @@ from kwledger.sources import master_table as M
 MATCHED = ["bank", "segment", "country", "language"]
 
 
-def align_to_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The imported master in the catalog's descriptions, one row per key.
+def restate(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of history or of updates in the catalog's descriptions.
 
     Of several matching catalog rows the one from the greatest sheet, then the
     highest row, describes the keyword. Rows without a match stay as they are.
-    Rows that come to share a key collapse to the latest, so the history is
-    restated first and deduplicated once.
     """
     described = (
         catalog.withColumn("keywords", fold_keyword("keywords"))
@@ -37,10 +35,16 @@ def align_to_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
     for c in MATCHED:
         same = same & F.col(c).eqNullSafe(F.col(f"c_{c}"))
     restated = {c: F.when(F.col("found").isNotNull(), F.col(f"found.{c}")).otherwise(F.col(c)) for c in S.SERIES}
-    rows = history.join(described, same, "left").select(
-        history["row_no"], *[restated.get(c, F.col(c)).alias(c) for c in S.MASTER]
-    )
-    return H.import_master(rows)
+    return rows.join(described, same, "left").select(*[restated.get(c, F.col(c)).alias(c) for c in rows.columns])
+
+
+def align_to_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The imported master in the catalog's descriptions, one row per key.
+
+    Rows that come to share a key collapse to the latest, so the history is
+    restated first and deduplicated once.
+    """
+    return H.import_master(restate(history.select(*S.IMPORTED), catalog))
 
 
 def latest_figures(updates: DataFrame) -> DataFrame:
@@ -88,3 +92,41 @@ def apply_corrections(spark: SparkSession, plan: Prepared, master_path: str, log
         F.current_timestamp().alias("applied_at"),
     ).write.mode("append").parquet(log_path)
     return corrected_master(spark, master_path, log_path)
+
+
+def withdraw_batch(spark: SparkSession, plan: Prepared, master_path: str, batch: str, new_path: str) -> None:
+    """Write the master as it would be if `batch` had never been delivered, as a new table.
+
+    `plan` covers all delivered batches. The rows that the batch inserted go to `<new_path>-withdrawn`. Where
+    other batches delivered the same key, the one that would have inserted it does. A
+    refresh of the new table leaves the withdrawn batch out (`refresh.withdrawn_batches`).
+    """
+    master = M.read_master(spark, master_path)
+    removed = f"{new_path}-withdrawn"
+    mine = F.coalesce(F.col("source_batch") == batch, F.lit(False))
+    earlier = f"{master_path}-withdrawn"
+    if path_exists(spark, earlier):
+        spark.read.parquet(earlier).write.parquet(removed)
+    master.where(mine).withColumn("withdrawn_batch", F.lit(batch)).write.mode("append").parquet(removed)
+    # A row without a source marks the batch as withdrawn, even if it had inserted nothing.
+    marker = spark.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.MASTER_TABLE.fields], F.lit(batch).alias("withdrawn_batch")
+    )
+    others = plan.updates.where(~F.col("batch").isin(batch, *withdrawn_batches(spark, master_path)))
+    replaced = H.as_master_rows(H.pick_updates(H.recorded_rows(others, master.where(mine)), plan.unit))
+    M.write_master(master.where(~mine).unionByName(replaced, allowMissingColumns=True), new_path)
+    marker.write.mode("append").parquet(removed)
+
+
+ROWS_PER_FILE = 1_000_000
+
+
+def compact_master(spark: SparkSession, master_path: str, new_path: str) -> None:
+    """Write the master table anew with one file for each month, and one more for every full million of rows."""
+    master = M.read_master(spark, master_path)
+    months = master.groupBy(F.col("year").alias("y"), F.col("month").alias("m")).agg(F.floor(F.count("*") / ROWS_PER_FILE).alias("more"))
+    same = F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m"))
+    part = F.pmod(H.key_hash(), F.col("more") + 1)
+    # All rows of one month and part meet in one task, which writes them to one file.
+    dealt = master.join(months, same).withColumn("part", part).repartition("year", "month", "part").select(*master.columns)
+    dealt.write.mode("errorifexists").partitionBy("year", "month").parquet(new_path)
