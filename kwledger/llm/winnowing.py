@@ -1,15 +1,15 @@
-"""Benchmark passages in documents, found with winnowed fingerprints.
+"""Benchmark passages in documents, found by joining winnowed fingerprints.
 
 Every run of `PASSAGE_WORDS` words that a document shares with a benchmark item
 counts. Of each sliding window of k-gram hashes only the smallest is kept, on
-both sides. Any shared run of passage length holds one whole window, so both
-sides keep the same hash in it and no such run is missed. Where fingerprints
-meet, the hit is extended to all passages around it and each is looked up
-whole. An item shorter than a passage is one passage of its own length, with
-windows of one hash.
+both sides. A passage spans exactly one window, so wherever a passage is shared,
+both sides keep the same fingerprint in it and no shared run is missed. The join
+of the fingerprints compares the whole passages around them as well. An item
+shorter than a passage is one passage of its own length, with windows of one hash.
 
-The index over the benchmark holds at most `INDEX_BYTES` of text. A larger
-benchmark is searched in several passes over the documents.
+Both sides are tables that Spark joins as their sizes suggest. A bitmap of fixed
+size, set from the benchmark's fingerprints, spares the join most passages that
+no item holds; it decides nothing itself. Equal texts are found once, by digest.
 
 Null and empty texts have no words and are never contaminated; an item without
 words takes no part. Repeated items count once for each id. Passages of an item
@@ -18,171 +18,202 @@ without an id are found like others, but add no id to a document's items.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kwledger.session import ship_package, work_dir
+from kwledger.session import new_run_dir, ship_package
 
 PASSAGE_WORDS = 10
 GRAM_WORDS = 5
-INDEX_BYTES = 64 << 20
+MARKS = 1 << 26  # bits of the bitmap, 8 MB
+CHUNK_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20  # word hashes that a task remembers
 
 # ASCII letters (lower-cased), digits and all bytes of other characters make words; the rest parts them.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_WORD_PATTERN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_WORD_BYTES).split()
+class WordHashes(dict):
+    """Hashes of words, each computed when first asked for."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+    def of_text(self, text: str | None) -> np.ndarray:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = (text or "").encode().translate(_WORD_BYTES).split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _run_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """Hash of each run of k words."""
+    n = max(len(words) - k + 1, 0)
+    h = np.full(n, k, np.uint64)
+    for j in range(k):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + words[j : j + n]
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
     return h ^ (h >> np.uint64(31))
 
 
-def _gram_hashes(ids: np.ndarray, k: int) -> np.ndarray:
-    """Hash of each run of k word ids."""
-    n = max(len(ids) - k + 1, 0)
-    h = np.zeros(n, np.uint64)
-    for j in range(k):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + ids[j : j + n]
-    return _mixed(h)
-
-
-def _winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions that hold the smallest hash of some window."""
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-    low = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(1)
-    return np.unique(low + np.arange(len(low)))
-
-
-class PassageIndex:
-    """Fingerprints and whole passages of some benchmark items."""
-
-    def __init__(self, items: list[tuple[str | None, list[bytes]]]):
-        self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in items for w in words), 1)}
-        by_length = defaultdict(list)
-        for item, words in items:
-            if words:
-                by_length[min(len(words), PASSAGE_WORDS)].append((item, self.ids(words)))
-        self.levels = [(length, *self._level(length, rows)) for length, rows in sorted(by_length.items())]
-
-    def ids(self, words: list[bytes]) -> np.ndarray:
-        """Word ids; 0 for words in no item."""
-        known = self.vocabulary
-        return np.array([known.get(w, 0) for w in words], np.uint64)
-
-    @staticmethod
-    def _shape(length: int) -> tuple[int, int]:
-        """Words of a k-gram and hashes of a window that together span a passage."""
-        k = GRAM_WORDS if length == PASSAGE_WORDS else length
-        return k, length - k + 1
-
-    def _level(self, length: int, rows: list[tuple[str | None, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
-        k, window = self._shape(length)
-        prints, owners = [], defaultdict(set)
-        for item, ids in rows:
-            grams = _gram_hashes(ids, k)
-            prints.append(grams[_winnow(grams, window)])
-            for passage in np.unique(_gram_hashes(ids, length)).tolist():
-                owners[passage].update([] if item is None else [item])
-        passages = sorted(owners)
-        return np.unique(np.concatenate(prints)), np.array(passages, np.uint64), [sorted(owners[p]) for p in passages]
-
-    def search(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
-        """Which words lie in a shared passage, and the items that share one."""
-        ids, hit, items = self.ids(words), np.zeros(len(words) + 1, np.int64), set()
-        for length, prints, passages, owners in self.levels:
-            k, window = self._shape(length)
-            grams = _gram_hashes(ids, k)
-            anchors = _winnow(grams, window)
-            anchors = anchors[_found(prints, grams[anchors]) >= 0]
-            if not len(anchors):
-                continue
-            # A passage around an anchor begins at most window - 1 words before it.
-            starts = np.unique((anchors[:, None] - np.arange(window)).ravel())
-            starts = starts[(starts >= 0) & (starts + length <= len(ids))]
-            at = _found(passages, _gram_hashes(ids, length)[starts])
-            np.add.at(hit, starts[at >= 0], 1)
-            np.add.at(hit, starts[at >= 0] + length, -1)
-            items.update(*(owners[i] for i in np.unique(at[at >= 0])))
-        return np.cumsum(hit)[:-1] > 0, items
-
-
-def _found(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Position of each value in a sorted table, or -1."""
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
-
-
-def _indexes(benchmark: DataFrame, index_bytes: int) -> Iterator[PassageIndex]:
-    """The benchmark's items in order of arrival, indexed in parts of bounded size."""
-    items, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        words = split_words(row["text"])
-        items.append((row["item_id"], words))
-        size += sum(map(len, words)) + len(words)
-        if size >= index_bytes:
-            yield PassageIndex(items)
-            items, size = [], 0
-    yield PassageIndex(items)
-
-
-def _search_column(index: Broadcast):
-    @F.pandas_udf("n_words long, spans array<int>, items array<string>")
-    def search(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, earlier, found in zip(texts, spans, items):
-            words = split_words(text)
-            hit, new = index.value.search(words)
-            for begin, end in np.reshape(earlier, (-1, 2)):
-                hit[begin:end] = True
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0])).astype(np.int8)))
-            rows.append((len(words), edges, sorted(new.union(found))))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-    return search.asNondeterministic()  # so that Spark evaluates it once for each row
-
-
-def find_passages(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
-    """Adds a struct column `found` to the documents.
-
-    It holds n_words, `spans` (begin and end of each run of hit words, in turn)
-    and `items` (ids of the items found, sorted as text). A column of that name is replaced.
+def winnow(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of `length` words: its fingerprint, the smallest k-gram hash in it, and its own hash."""
+    grams = _run_hashes(words, GRAM_WORDS if length == PASSAGE_WORDS else length)
+    passages = _run_hashes(words, length)
+    if not len(passages):
+        return passages, passages
+    window = len(grams) - len(passages) + 1
+    return np.lib.stride_tricks.sliding_window_view(grams, window).min(1), passages
+
+
+def _item_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        for item, text in zip(batch.column(0), batch.column(1)):
+            words = hashes.of_text(text.as_py())
+            if len(words):
+                length = min(len(words), PASSAGE_WORDS)
+                prints, passages = winnow(words, length)
+                columns = [pa.array([x] * len(prints), t) for x, t in ((item.as_py(), pa.string()), (length, pa.int32()))]
+                columns += [pa.array(x.view(np.int64)) for x in (prints, passages)]
+                yield pa.RecordBatch.from_arrays(columns, ["item", "length", "print", "passage"])
+
+
+def _text_passages(batches: Iterator[pa.RecordBatch], lengths: list[int], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Passages whose fingerprint the bitmap holds, from many texts at a time."""
+    hashes = WordHashes()
+
+    def chunk(keys: list[bytes], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+        text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
+        for length in lengths:
+            prints, passages = winnow(words, length)
+            bits = (prints & np.uint64(MARKS - 1)).astype(np.int64)
+            at = np.flatnonzero(marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+            at = at[at + length <= ends[text[at]]]  # the others run on into the next text
+            begins = at - (ends - sizes)[text[at]]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys, pa.binary()).take(pa.array(text[at])),
+                    pa.array(begins.astype(np.int32)),
+                    pa.array((begins + length).astype(np.int32)),
+                    pa.array(prints[at].view(np.int64)),
+                    pa.array(passages[at].view(np.int64)),
+                ],
+                ["text_key", "begin", "end", "print", "passage"],
+            )
+
+    keys, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            keys.append(key.as_py())
+            texts.append(hashes.of_text(text.as_py()))
+            size += len(texts[-1])
+            if size >= CHUNK_WORDS:
+                yield from chunk(keys, texts)
+                keys, texts, size = [], [], 0
+    if keys:
+        yield from chunk(keys, texts)
+
+
+def _marks(prints: DataFrame) -> np.ndarray:
+    """The bitmap with a bit set for every fingerprint."""
+    place = F.pmod("print", F.lit(MARKS)) + 1
+    parts = prints.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    marks = np.zeros((MARKS // 8 // 4096, 4096), np.uint8)
+    for part, bits in parts.collect():
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row for each distinct text of the documents that shares a passage with the benchmark.
+
+    text_key is the text's MD5 digest, `spans` has begin and end of each run of
+    hit words in order, and `items` the ids of the items found, sorted as text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    none = F.struct(F.lit(0).alias("n_words"), F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    marked, passes = docs.withColumn("found", none), 0
-    for index in _indexes(benchmark, index_bytes):
-        if passes:
-            work_dir(spark)
-            marked = marked.checkpoint()  # a worker then holds one index at a time
-        search = _search_column(spark.sparkContext.broadcast(index))
-        marked = marked.withColumn("found", search("text", "found.spans", "found.items"))
-        passes += 1
-    return marked
+    run = new_run_dir(spark, "passages")
+    kept = lambda df, name: (df.write.parquet(f"{run}/{name}"), spark.read.parquet(f"{run}/{name}"))[1]
+
+    passages = benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(
+        _item_passages, "item string, length int, print long, passage long"
+    )
+    known = kept(passages.groupBy("length", "print", "passage").agg(F.sort_array(F.collect_set("item")).alias("items")), "benchmark")
+    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # PASSAGE_WORDS at most
+    marks = spark.sparkContext.broadcast(_marks(known))
+
+    found = (
+        docs.select(_text_key(F.col("text")), "text")
+        .where(F.col("text") != "")
+        .mapInArrow(
+            lambda batches: _text_passages(batches, lengths, marks.value),
+            "text_key binary, begin int, end int, print long, passage long",
+        )
+        .join(known, ["print", "passage"])
+        # Copies of a text meet here, before a whole text's passages do.
+        .groupBy("text_key", "begin")
+        .agg(F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    )
+    in_order = Window.partitionBy("text_key").orderBy("begin")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("begin") <= reached, 0).otherwise(1)
+    runs = (
+        found.withColumn("opens", opens)
+        .withColumn("run", F.sum("opens").over(in_order))
+        .groupBy("text_key", "run")
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.flatten(F.collect_set("items")).alias("items"))
+    )
+    texts = runs.groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+    )
+    return kept(texts, "texts")  # with its size known, a small table is broadcast to the documents
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Adds a struct column `found` to the documents.
+
+    It holds n_words and the `spans` and `items` of `contaminated_texts`, empty
+    for clean documents. A column of that name is replaced.
+    """
+    texts = contaminated_texts(docs, benchmark)
+    found = F.struct(
+        F.coalesce(F.regexp_count("text", F.lit(_WORD_PATTERN)), F.lit(0)).alias("n_words"),
+        F.coalesce("t.spans", F.array().cast("array<struct<begin:int,end:int>>")).alias("spans"),
+        F.coalesce("t.items", F.array().cast("array<string>")).alias("items"),
+    )
+    others = docs.drop("found").alias("d")
+    return others.join(texts.alias("t"), _text_key(F.col("d.text")) == F.col("t.text_key"), "left").select("d.*", found.alias("found"))
+
+
+def drop_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that share no passage with the benchmark."""
+    texts = contaminated_texts(docs, benchmark)
+    return docs.join(texts, _text_key(docs["text"]) == texts["text_key"], "left_anti")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, the words in benchmark passages, and the items they come from."""
-    spans = F.col("found.spans")
-    # Spans alternate begin, end: the ends' sum less the begins' sum is the number of words.
-    signed = F.transform(spans, lambda x, i: F.when(i % 2 == 1, x).otherwise(-x))
-    n_hit = F.aggregate(signed, F.lit(0), lambda total, x: total + x)
+    n_hit = F.aggregate("found.spans", F.lit(0), lambda total, span: total + span["end"] - span["begin"])
     return find_passages(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
-        F.col("found.n_words").alias("n_words"),
+        F.col("found.n_words").cast("long").alias("n_words"),
         n_hit.cast("long").alias("n_hit"),
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-        (F.size(spans) > 0).alias("contaminated"),
+        (F.size("found.spans") > 0).alias("contaminated"),
     )

@@ -96,8 +96,17 @@ def plain_contamination(text, items):
     return len(words), len(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 60])
-def test_benchmark_passages(spark, index_bytes):
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_limit(spark, request):
+    """Joins by broadcast, then by shuffle alone."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_benchmark_passages(spark, broadcast_limit):
     rng = random.Random(3)
     items = [(i, prose(rng, n, 6 if i % 3 else 50)) for i, n in enumerate((1, 4, 9, 10, 11, 30, 60, 12, 25))]
     items += [(10, items[5][1]), (10, items[5][1]), (11, None), (12, "..."), (None, prose(rng, 30, 50)), (None, None)]
@@ -106,11 +115,14 @@ def test_benchmark_passages(spark, index_bytes):
         source = rng.choice([*items[3:9], items[13]])[1].split()
         at, n = rng.randrange(len(source)), rng.randrange(8, 14)
         rows.append(" ".join([prose(rng, 20), *source[at : at + n], prose(rng, 20)]))
+    rows += [rows[-1]] * 30
+    rows.append(" ".join([prose(rng, 300_000), items[6][1], prose(rng, 300_000)]))
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(rows)], SCHEMA)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    out = winnowing.find_passages(docs, benchmark, index_bytes).select("doc_id", "found.*").collect()
+    out = winnowing.find_passages(docs, benchmark).select("doc_id", "found.*").collect()
+    assert len(out) == len(rows)
     for r in out:
-        n_hit = sum(r["spans"][1::2]) - sum(r["spans"][::2])
+        n_hit = sum(end - begin for begin, end in r["spans"])
         assert (r["n_words"], n_hit, r["items"]) == plain_contamination(rows[r["doc_id"]], items), r["doc_id"]
     report = {r["doc_id"]: r for r in winnowing.contamination_report(docs, benchmark).collect()}
     expected = plain_contamination(rows[6], items)
