@@ -29,11 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    # The search's own column takes the name "found"; a document column of that name steps aside meanwhile.
-    aside = docs.withColumnRenamed("found", "_found_in_documents")
-    marked = winnowing.find_passages(aside, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    clean = marked.where(F.size("found.spans") == 0).drop("found")
-    return clean.withColumnRenamed("_found_in_documents", "found").select(docs.columns)
+    return winnowing.drop_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
