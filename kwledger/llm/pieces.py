@@ -2,8 +2,9 @@
 
 The text is normalised by the model's own compiled character map, taking the
 longest matching prefix at each position, and each step records how many
-original bytes became how many normalised bytes. The pieces tile the normalised
-text, so their ends project through that record to byte spans of the original.
+original bytes became how many normalised bytes. The model's user-defined symbols
+stay as they are. The pieces tile the normalised text, so their ends project
+through that record to byte spans of the original, which cover all of it.
 
 A null text is treated as empty. Empty texts encode to the end id alone.
 """
@@ -11,6 +12,7 @@ A null text is treated as empty. Empty texts encode to the end id alone.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 
@@ -70,6 +72,8 @@ class PieceEncoder:
         self.space = SPACE_MARK if self.spec.escape_whitespaces else b" "
         self.rules = CharacterMap(self.spec.precompiled_charsmap) if self.spec.precompiled_charsmap else None
         kind = sentencepiece_model_pb2.ModelProto.SentencePiece
+        symbols = sorted((p.piece.encode() for p in proto.pieces if p.type == kind.USER_DEFINED), key=len, reverse=True)
+        self.symbols = re.compile(b"|".join(map(re.escape, symbols))) if symbols else None
         no_text = {kind.CONTROL: 0, kind.BYTE: 1}
         self.lengths = np.array([no_text.get(p.type, len(p.piece.encode())) for p in proto.pieces])
         self.made = np.ones(256, np.uint8)  # normalised bytes for each byte, if there are no rules
@@ -89,42 +93,53 @@ class PieceEncoder:
             made, used = self.made[np.frombuffer(data, np.uint8)], np.ones(len(data), np.uint8)
         else:
             made, used = self._steps(data)
-        if self.spec.add_dummy_prefix and len(made):
+        if self.spec.add_dummy_prefix and (made.any() or len(made) and not self.spec.remove_extra_whitespaces):
             mark = np.array([[len(self.space)], [0]], made.dtype)
             pair = ((made, mark[0]), (used, mark[1])) if self.space_last else ((mark[0], made), (mark[1], used))
             made, used = (np.concatenate(p) for p in pair)
         return np.cumsum(made, dtype=np.int64), np.cumsum(used, dtype=np.int64)
 
+    def _normalised(self, data: bytes, at: int) -> tuple[int, bytes]:
+        """Length of the next step and what becomes of it."""
+        symbol = self.symbols.match(data, at) if self.symbols else None
+        if symbol:
+            return len(symbol[0]), symbol[0]
+        rule = self.rules.longest_prefix(data, at) if self.rules else None
+        if rule:
+            return rule
+        first = data[at]
+        length = 1 + (first >= 0xC0) + (first >= 0xE0) + (first >= 0xF0)
+        return length, data[at : at + length]
+
     def _steps(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         made, used, at = [], [], 0
         squeeze = self.spec.remove_extra_whitespaces
         after_space = squeeze
         while at < len(data):
-            rule = self.rules.longest_prefix(data, at) if self.rules else None
-            if rule is None:
-                first = data[at]
-                length = 1 + (first >= 0xC0) + (first >= 0xE0) + (first >= 0xF0)
-                rule = length, data[at : at + length]
-            length, new = rule
+            length, new = self._normalised(data, at)
             if after_space:
                 new = new.lstrip(b" ")
             if new:
                 after_space = squeeze and new.endswith(b" ")
-            made.append(len(new) + new.count(b" ") * (len(self.space) - 1))
+            made.append(new.replace(b" ", self.space))
             used.append(length)
             at += length
-        if after_space:
+        last = len(made) - 1 if squeeze else -1
+        while last >= 0 and (not made[last] or made[last].endswith(self.space)):
             # The white space that ends the text is dropped.
-            last = next((i for i in range(len(made) - 1, -1, -1) if made[i]), None)
-            if last is not None:
-                made[last] -= len(self.space)
-        return np.array(made, np.int64), np.array(used, np.int64)
+            if made[last]:
+                made[last] = made[last][: -len(self.space)]
+            else:
+                last -= 1
+        return np.array([len(m) for m in made], np.int64), np.array(used, np.int64)
 
     def spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Begin and end of each piece in the bytes of `text`; the end id is empty.
 
         The mark put before the text has no source, so its piece begins at 0. A
-        piece that ends inside one normalisation step takes the whole step.
+        piece that ends inside one normalisation step takes the whole step. What
+        normalisation drops belongs to the piece before it, at the text's start to
+        the first piece, and to the end id if nothing is left.
         """
         lengths = self.lengths[np.array(ids)]
         if self.processor.unk_id() in ids:
@@ -135,8 +150,9 @@ class PieceEncoder:
         made, used = self.alignment(text)
         ends = np.cumsum(lengths)
         made, used = np.append(0, made), np.append(0, used)
-        stop = used[np.minimum(np.searchsorted(made, ends), len(used) - 1)]
+        stop = used[np.minimum(np.maximum(np.searchsorted(made, ends), np.searchsorted(made, ends, "right") - 1), len(used) - 1)]
         start = used[np.searchsorted(made, ends - lengths, "right") - 1]
+        start[0] = 0
         return np.minimum(start, stop), stop
 
 

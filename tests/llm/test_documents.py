@@ -157,6 +157,43 @@ def test_pieces_match_the_library(docs, texts):
     assert digests[2]["decoded_sha256"] == hashlib.sha256(texts[2].encode()).hexdigest()
 
 
+def normalising_model(squeeze, prefix, rules):
+    """The given vocabulary with a public character map and two user-defined symbols, made up for the test."""
+    from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL), "rb") as f:
+        proto = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    spec = proto.normalizer_spec
+    if rules:
+        source = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+        spec.precompiled_charsmap = sentencepiece_model_pb2.ModelProto.FromString(source).normalizer_spec.precompiled_charsmap
+    spec.remove_extra_whitespaces, spec.add_dummy_prefix = squeeze, prefix
+    for symbol in ("<tool>", "ﬁx"):
+        proto.pieces.add(piece=symbol, type=sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED)
+    return proto.SerializeToString()
+
+
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf", None])
+@pytest.mark.parametrize("squeeze", [True, False])
+@pytest.mark.parametrize("prefix", [True, False])
+def test_spans_of_normalised_texts(rules, squeeze, prefix):
+    encoder, rng = pieces.PieceEncoder(normalising_model(squeeze, prefix, rules)), random.Random(7)
+    parts = [" ", "  ", "a", "The", "ﬁ", "ﬁx", "<tool>", "ＡＢ", "㍿", "é", "É", "　", "​", "\x01", "\t", "½", "☃", "한", "▁", "ß"]
+    for _ in range(1500):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(9)))
+        ids = encoder.encode(text)
+        begins, ends = encoder.spans(text, ids)
+        assert begins[0] == 0 and ends[-1] == len(text.encode()), text
+        assert (begins[1:] <= ends[:-1]).all() and (np.diff(begins) >= 0).all(), text
+        # The library's own offsets, in characters, say where each piece's first character comes from.
+        normal, offsets = encoder.processor.normalize(text, with_offsets=True)
+        place = np.cumsum([0, *(encoder.lengths[i] for i in ids)])[:-1]
+        at_byte = {len(normal[:i].encode()): len(text[:o].encode()) for i, o in enumerate(offsets[: len(normal)])}
+        for k in range(1, len(ids) - 1):
+            if place[k] in at_byte:
+                assert begins[k] == at_byte[place[k]], (text, k)
+
+
 def test_character_map_takes_the_longest_prefix():
     """A hand-built double array with the rules "a" -> "x" and "ab" -> "yz"."""
     import struct
