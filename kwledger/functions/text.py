@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
+# Every character that counts as white space in Unicode, and the four separator controls.
+_SPACES = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
-@pandas_udf(T.StringType())
-def _nfc_squeezed(texts: pd.Series) -> pd.Series:
-    def one(s):
-        if s is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", s).split())
 
-    return texts.map(one)
+@F.arrow_udf(T.StringType())
+def _nfc(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, form="NFC")
 
 
 def loose_form(col: Column) -> Column:
     """Lower-cased, NFC-normalised, trimmed, inner white space runs reduced to one space.
 
-    Lower-casing runs in the JVM; only the NFC step crosses to Python, in Arrow
-    batches.
+    Only the NFC step leaves the JVM, as whole Arrow arrays.
     """
-    return _nfc_squeezed(F.lower(col))
+    return F.trim(F.regexp_replace(_nfc(F.lower(col)), _SPACES, " "))
