@@ -1,4 +1,4 @@
-"""Text normalisation that Spark has no built-in for (Unicode NFC)."""
+"""Text normalisation that Spark has no built-in for (Unicode normal forms)."""
 
 from __future__ import annotations
 
@@ -13,13 +13,14 @@ _SPACES = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u20
 
 
 @F.arrow_udf(T.StringType())
-def _nfc(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, form="NFC")
+def _decomposed(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, form="NFD")
 
 
 def loose_form(col: Column) -> Column:
-    """Lower-cased, NFC-normalised, trimmed, inner white space runs reduced to one space.
+    """Lower-cased, canonically decomposed (NFD), trimmed, inner white space runs reduced to one space.
 
-    Only the NFC step leaves the JVM, as whole Arrow arrays.
+    Texts that differ only in Unicode form, case or white space get the same loose
+    form. Only the decomposition leaves the JVM, as whole Arrow arrays.
     """
-    return F.trim(F.regexp_replace(_nfc(F.lower(col)), _SPACES, " "))
+    return F.trim(F.regexp_replace(_decomposed(F.lower(col)), _SPACES, " "))

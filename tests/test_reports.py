@@ -150,4 +150,4 @@ def test_keywords_of_several_markets(master):
 def test_loose_form_joins_spellings(spark):
     texts = ["  Cafe\u0301 \u3000 Card\x1c", "CAF\u00c9\tcard", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(loose_form("t")).collect()
-    assert [r[0] for r in rows] == ["caf\u00e9 card", "caf\u00e9 card", "", None]
+    assert [r[0] for r in rows] == ["cafe\u0301 card", "cafe\u0301 card", "", None]
