@@ -150,9 +150,9 @@ class PieceEncoder:
         made, used = self.alignment(text)
         ends = np.cumsum(lengths)
         made, used = np.append(0, made), np.append(0, used)
-        stop = used[np.minimum(np.maximum(np.searchsorted(made, ends), np.searchsorted(made, ends, "right") - 1), len(used) - 1)]
-        start = used[np.searchsorted(made, ends - lengths, "right") - 1]
-        start[0] = 0
+        at = np.searchsorted(made, ends, "right") - 1  # the last step that ends no later than the piece
+        stop = used[np.minimum(at + (made[at] < ends), len(used) - 1)]
+        start = np.append(0, used[at[:-1]])
         return np.minimum(start, stop), stop
 
 
