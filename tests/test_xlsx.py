@@ -202,3 +202,12 @@ def test_exported_names_and_numbers_read_back(spark, tmp_path):
         "sheet", F.get("cells", 0), F.get("cells", 1).cast("long"), F.get("cells", 2).cast("double")
     )
     assert sorted(map(tuple, data.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_long_workbook_is_decoded_once(monkeypatch):
+    buf, calls, read = io.BytesIO(), [], xlsx.read_workbook
+    xlsx.write_workbook(buf, "Keywords", ([f"k {i}", i] for i in range(50)))
+    monkeypatch.setattr(xlsx, "HELD_ROWS", 20)
+    monkeypatch.setattr(xlsx, "read_workbook", lambda data: calls.append(1) or read(data))
+    assert list(xlsx.read_whole_workbook(buf.getvalue())) == list(read(buf.getvalue()))
+    assert len(calls) == 1
