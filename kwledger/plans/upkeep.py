@@ -114,7 +114,7 @@ def withdraw_batch(spark: SparkSession, plan: Prepared, master_path: str, batch:
     )
     others = plan.updates.where(~F.col("batch").isin(batch, *withdrawn_batches(spark, master_path)))
     replaced = H.as_master_rows(H.pick_updates(H.recorded_rows(others, master.where(mine)), plan.unit))
-    M.write_master(master.where(~mine).unionByName(replaced, allowMissingColumns=True), new_path)
+    M.write_master(master.where(~mine).unionByName(M.gathered(replaced), allowMissingColumns=True), new_path)
     marker.write.mode("append").parquet(removed)
 
 
