@@ -211,7 +211,7 @@ def compact_master(spark: SparkSession, data_dir: str) -> DataFrame:
     UP.compact_master(spark, master_path, f"{master_path}-compact")
     table = M.read_master(spark, f"{master_path}-compact")
     # Files of different months can have the same last name.
-    return table.select(*S.MASTER, F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("data_file"))
+    return table.select(*S.MASTER, F.substring_index("_metadata.file_path", "/", -3).alias("data_file"))
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:

@@ -6,6 +6,9 @@ go to a log of replaced figures that readers lay over the recorded ones.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,11 +125,12 @@ ROWS_PER_FILE = 1_000_000
 
 
 def compact_master(spark: SparkSession, master_path: str, new_path: str) -> None:
-    """Write the master table anew with one file for each month, and one more for every full million of rows."""
+    """Write the master table anew with one file for each month, and one more for every full million of rows.
+
+    The files of a month are read one after another by as many tasks as it gets new files, so no row is shuffled.
+    """
     master = M.read_master(spark, master_path)
-    months = master.groupBy(F.col("year").alias("y"), F.col("month").alias("m")).agg(F.floor(F.count("*") / ROWS_PER_FILE).alias("more"))
-    same = F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m"))
-    part = F.pmod(H.key_hash(), F.col("more") + 1)
-    # All rows of one month and part meet in one task, which writes them to one file.
-    dealt = master.join(months, same).withColumn("part", part).repartition("year", "month", "part").select(*master.columns)
-    dealt.write.mode("errorifexists").partitionBy("year", "month").parquet(new_path)
+    # One row for each month of the table.
+    months = master.groupBy("year", "month").count().collect()
+    parts = [master.where(H.periods_filter([(year, month)])).coalesce(1 + n // ROWS_PER_FILE) for year, month, n in months]
+    M.write_master(reduce(DataFrame.unionAll, parts, master.limit(0)), new_path)
