@@ -238,7 +238,9 @@ def blocked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes offered for recorded keys that the insert-only rule ignores."""
     inputs = _inputs(spark, data_dir)
     plan = R.prepare(inputs)
-    return H.blocked_corrections(plan.enriched, H.import_master(inputs.master_history, ("search_volume",)))
+    # Only months that were delivered again can hold a recorded key of the deliveries.
+    history = inputs.master_history.where(H.periods_filter(R.touched_periods(plan.manifest)))
+    return H.blocked_corrections(plan.enriched, H.import_master(history, ("search_volume",)))
 
 
 # ---- feed and catalog reports ---------------------------------------------
