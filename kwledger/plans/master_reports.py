@@ -215,7 +215,8 @@ def keyword_rank_within_bank(master: DataFrame) -> DataFrame:
     for c in group:
         cond = cond & F.col(c).eqNullSafe(F.col(f"r_{c}"))
     r = ranks.select(*[F.col(c).alias(f"r_{c}") for c in group + ["search_volume"]], "rank")
-    return rows.join(r, cond).select(*S.KEY, "search_volume", "rank")
+    # The ranks of a part are looked up in a hash table, so that the long rows need no sorting.
+    return rows.join(r.hint("shuffle_hash"), cond).select(*S.KEY, "search_volume", "rank")
 
 
 def bank_share_of_search(master: DataFrame) -> DataFrame:
