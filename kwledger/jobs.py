@@ -176,8 +176,9 @@ def refresh_from_workbooks(spark: SparkSession, data_dir: str, master_path: str
 def align_master(spark: SparkSession, data_dir: str, aligned_path: str | None = None) -> DataFrame:
     """Write the master in the current catalog's descriptions as a new table and return it."""
     inputs = _inputs(spark, data_dir)
-    path = aligned_path or new_run_dir(spark, "aligned") + "/master"
-    M.write_master(UP.align_to_catalog(inputs.master_history, C.catalog_rows(inputs.catalog_cells)), path)
+    run_dir = new_run_dir(spark, "aligned")
+    path = aligned_path or f"{run_dir}/master"
+    UP.write_aligned_master(inputs, C.catalog_rows(inputs.catalog_cells), f"{run_dir}/restated", path)
     return M.read_master(spark, path).select(*S.IMPORTED)
 
 
@@ -199,7 +200,7 @@ def adopt_catalog_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     files, history = spark.read.parquet(f"{data_dir}/workbook_files.parquet"), read_table(spark, data_dir, "master_history")
     inputs, master_path = delivered_inputs(files, history, f"{run_dir}/cells"), f"{run_dir}/master"
     plan = R.prepare(inputs)
-    M.write_master(UP.align_to_catalog(history, plan.catalog), master_path)
+    UP.write_aligned_master(inputs, plan.catalog, f"{run_dir}/restated", master_path)
     restated = replace(plan, updates=UP.restate(plan.updates, plan.catalog))
     R.refresh(spark, inputs, master_path, run_dir, plan=restated)
     return M.master_view(M.read_master(spark, master_path))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from kwledger import schema as S
 from kwledger.functions import fold_keyword
 from kwledger.operators import history as H
-from kwledger.plans.refresh import Prepared, touched_periods, withdrawn_batches
+from kwledger.plans.refresh import Prepared, import_master_table, touched_periods, withdrawn_batches
 from kwledger.session import path_exists
 from kwledger.sources import master_table as M
+from kwledger.sources.tables import Inputs
 
 # A master row and a catalog row speak of the same keyword if these and the lower-cased keyword are equal.
 MATCHED = ["bank", "segment", "country", "language"]
@@ -50,6 +51,16 @@ def align_to_catalog(history: DataFrame, catalog: DataFrame) -> DataFrame:
     return H.import_master(restate(history.select(*S.IMPORTED), catalog))
 
 
+def write_aligned_master(inputs: Inputs, catalog: DataFrame, staged_path: str, master_path: str) -> None:
+    """Write the rows of `align_to_catalog` as a master table.
+
+    The restated history is staged, as the import reads it more than once.
+    """
+    restate(inputs.master_history.select(*S.IMPORTED), catalog).write.parquet(staged_path)
+    staged = catalog.sparkSession.read.schema(S.MASTER_HISTORY).parquet(staged_path)
+    import_master_table(replace(inputs, master_history=staged), master_path)
+
+
 def latest_figures(updates: DataFrame) -> DataFrame:
     """The figure that counts for each delivered key: the greatest batch's, then the greatest sheet's; blanks never count."""
     return (
