@@ -8,7 +8,9 @@ from kwledger.functions.columns import (
     month_index,
     month_number,
     month_start,
+    pack,
     parse_volume,
     trim_white,
+    unpack,
     utc_day,
 )

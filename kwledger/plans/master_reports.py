@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwledger import schema as S
-from kwledger.functions import fold_keyword, month_index, month_number, month_start
+from kwledger.functions import fold_keyword, month_index, month_number, month_start, pack, unpack
 
 _IDX = "_month_idx"
+# A series' eleven descriptions as one text, so that its months meet in a shuffle of short rows.
+_SERIES = "_series"
 
 
 def _with_index(master: DataFrame) -> DataFrame:
@@ -276,22 +278,21 @@ def cross_market_keywords(master: DataFrame) -> DataFrame:
 
 def descriptor_drift(master: DataFrame) -> DataFrame:
     """Keywords whose other descriptive columns took several values over time."""
-    others = [c for c in S.SERIES if c not in ("bank", "keywords", "country", "language")]
-    idx = month_index(F.col("year"), F.col("month"))
+    tracked = ["bank", "keywords", "country", "language"]
+    others = [c for c in S.SERIES if c not in tracked]
     return (
-        master.groupBy("bank", "keywords", "country", "language")
+        _with_index(master)
+        .select(pack(tracked).alias("_tracked"), pack(others).alias("_others"), _IDX)
+        .groupBy("_tracked")
         .agg(
-            F.countDistinct(F.struct(*others)).cast("int").alias("variants"),
+            F.countDistinct("_others").cast("int").alias("variants"),
             F.count("*").alias("rows"),
-            F.min(idx).alias("lo"),
-            F.max(idx).alias("hi"),
+            F.min(_IDX).alias("lo"),
+            F.max(_IDX).alias("hi"),
         )
         .where(F.col("variants") > 1)
         .select(
-            "bank",
-            "keywords",
-            "country",
-            "language",
+            *unpack("_tracked", tracked),
             "variants",
             "rows",
             _index_to_date(F.col("lo")).alias("first_month"),

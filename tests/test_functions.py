@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kwledger.functions import fold_keyword, header_month, header_period_ok, header_year, month_start, parse_volume, utc_day
+from kwledger.functions import fold_keyword, header_month, header_period_ok, header_year, month_start, pack, parse_volume, unpack, utc_day
 
 
 def test_parse_volume_accepts_whole_numbers_only(spark):
@@ -69,3 +69,12 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(utc_day(F.col("t"))).first()[0] == dt.date(2026, 11, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_packed_columns_come_back_whole(spark):
+    # Made up for the test: texts that hold the characters which part packed columns.
+    texts = [None, "", "n", "a\x01b", "\x02n", "\x02a", "\x01", "\x02\x01\x02b", "kredit \u5361"]
+    pairs = [(a, b) for a in texts for b in texts]
+    packed = spark.createDataFrame(pairs, "a string, b string").select(pack(["a", "b"]).alias("p"))
+    assert [tuple(r) for r in packed.select(*unpack("p", ["a", "b"])).collect()] == pairs
+    assert packed.distinct().count() == len(pairs)
