@@ -28,8 +28,13 @@ def _index_to_date(idx: F.Column) -> F.Column:
     return F.make_date((F.floor(idx / 12)).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))
 
 
+def _by_series(master: DataFrame) -> DataFrame:
+    """Months and volumes of the master beside their packed series."""
+    return _with_index(master).select(pack(S.SERIES).alias(_SERIES), "year", "month", "search_volume", _IDX)
+
+
 def _series_window() -> Window:
-    return Window.partitionBy(*S.SERIES).orderBy(F.col(_IDX))
+    return Window.partitionBy(_SERIES).orderBy(F.col(_IDX))
 
 
 def volume_by_bank_month(master: DataFrame) -> DataFrame:
@@ -69,13 +74,13 @@ def series_gaps(master: DataFrame) -> DataFrame:
     """Series with months missing between their first and last recorded month."""
     idx = F.col(_IDX)
     return (
-        _with_index(master)
-        .groupBy(*S.SERIES)
+        _by_series(master)
+        .groupBy(_SERIES)
         .agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"), F.countDistinct(idx).alias("present"))
         .withColumn("months_missing", (F.col("hi") - F.col("lo") + 1 - F.col("present")).cast("int"))
         .where(F.col("months_missing") > 0)
         .select(
-            *S.SERIES,
+            *unpack(_SERIES, S.SERIES),
             _index_to_date(F.col("lo")).alias("first_month"),
             _index_to_date(F.col("hi")).alias("last_month"),
             F.col("present").cast("int").alias("months_present"),
@@ -113,11 +118,11 @@ def _previous_month_volume() -> F.Column:
 
 def volume_spikes(master: DataFrame, factor: int = 3, floor: int = 10) -> DataFrame:
     """Keyword-months whose volume reached `factor` times the previous month's (at least `floor`)."""
-    df = _with_index(master).withColumn("prev_volume", _previous_month_volume())
+    df = _by_series(master).withColumn("prev_volume", _previous_month_volume())
     return df.where(
         (F.col("prev_volume") >= floor) & (F.col("search_volume") >= F.col("prev_volume") * factor)
     ).select(
-        *S.SERIES,
+        *unpack(_SERIES, S.SERIES),
         "year",
         "month",
         "search_volume",
@@ -134,20 +139,20 @@ def _change_columns(df: DataFrame, prev_col: str) -> DataFrame:
 
 def keyword_month_over_month(master: DataFrame) -> DataFrame:
     """Each series' volume against the calendar month before."""
-    df = _with_index(master).withColumn("prev_volume", _previous_month_volume())
+    df = _by_series(master).withColumn("prev_volume", _previous_month_volume())
     return _change_columns(df, "prev_volume").select(
-        *S.SERIES, "year", "month", "search_volume", "prev_volume", "change", "pct_change"
+        *unpack(_SERIES, S.SERIES), "year", "month", "search_volume", "prev_volume", "change", "pct_change"
     )
 
 
 def keyword_year_over_year(master: DataFrame) -> DataFrame:
     """Each series' volume against the same month name a year earlier."""
-    w = Window.partitionBy(*S.SERIES, "month").orderBy("year").rangeBetween(-1, -1)
+    w = Window.partitionBy(_SERIES, "month").orderBy("year").rangeBetween(-1, -1)
     prev = F.max(F.struct(F.col("year"), F.col("search_volume"))).over(w)
     dated = F.col("year").isNotNull() & F.col("month").isNotNull()
-    df = master.withColumn("prev_year_volume", F.when(dated, prev["search_volume"]))
+    df = _by_series(master).withColumn("prev_year_volume", F.when(dated, prev["search_volume"]))
     return _change_columns(df, "prev_year_volume").select(
-        *S.SERIES, "year", "month", "search_volume", "prev_year_volume", "change", "pct_change"
+        *unpack(_SERIES, S.SERIES), "year", "month", "search_volume", "prev_year_volume", "change", "pct_change"
     )
 
 
@@ -156,13 +161,14 @@ def rolling_three_month_volume(master: DataFrame) -> DataFrame:
     w = _previous(-2, 0)
     dated = F.col(_IDX).isNotNull()
     used = F.size(F.collect_set(F.when(F.col("search_volume").isNotNull(), F.col(_IDX))).over(w))
-    return _with_index(master).select(
-        *S.SERIES,
+    months = _by_series(master).select(
+        _SERIES,
         "year",
         "month",
         F.when(dated, F.avg("search_volume").over(w)).cast("double").alias("avg_volume"),
         F.when(dated, used).otherwise(F.lit(0)).cast("int").alias("months_used"),
     )
+    return months.select(*unpack(_SERIES, S.SERIES), "year", "month", "avg_volume", "months_used")
 
 
 def _keyword_volumes(master: DataFrame, group: list[str]) -> DataFrame:
@@ -256,7 +262,8 @@ def keyword_year_pivot(master: DataFrame, year: int) -> DataFrame:
     cols = [
         F.max(F.when(month_lower == m.lower(), F.col("search_volume"))).alias(m.lower()) for m in S.MONTHS
     ]
-    return master.where(F.col("year") == year).groupBy(*S.SERIES, "year").agg(*cols)
+    volumes = _by_series(master.where(F.col("year") == year)).groupBy(_SERIES, "year").agg(*cols)
+    return volumes.select(*unpack(_SERIES, S.SERIES), "year", *[m.lower() for m in S.MONTHS])
 
 
 def keyword_search(master: DataFrame, term: str) -> DataFrame:
