@@ -559,7 +559,9 @@ def export_sheet_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def forecast_next_month_volume(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Next month's volume per keyword series, from a damped linear trend."""
-    return ML.forecast_next_month(_master(spark, data_dir, master_path=master_path))
+    # The import keeps every month of the history.
+    months = None if master_path else _inputs(spark, data_dir).master_history
+    return ML.forecast_next_month(_master(spark, data_dir, master_path=master_path), months=months)
 
 
 def impute_missing_volumes(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:

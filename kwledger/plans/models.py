@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwledger import schema as S
-from kwledger.functions import fold_keyword, month_index
+from kwledger.functions import fold_keyword, month_index, pack, unpack
 
 _IDX = "_idx"
 
@@ -26,7 +26,7 @@ def _index_to_date(idx: F.Column) -> F.Column:
 
 
 def forecast_next_month(
-    master: DataFrame, half_life: float = 12.0, damping: float = 0.0, retired_after: int = 3
+    master: DataFrame, half_life: float = 12.0, damping: float = 0.0, retired_after: int = 3, months: DataFrame | None = None
 ) -> DataFrame:
     """Forecast each series' volume for the month after the master's latest month.
 
@@ -34,14 +34,16 @@ def forecast_next_month(
     the months before the latest one. A volume's weight halves every `half_life`
     months. The forecast is a + damping * b, floored at zero; with fewer than
     three points it is their weighted mean. A series without a row in the last
-    `retired_after` months is marked retired and gets no forecast.
+    `retired_after` months is marked retired and gets no forecast. `months` can
+    name a cheaper table with the master's months, such as the history it is imported from.
     """
-    rows = master.withColumn(_IDX, month_index(F.col("year"), F.col("month"))).where(F.col(_IDX).isNotNull())
-    latest = rows.agg(F.max(_IDX)).first()[0]
+    index = month_index(F.col("year"), F.col("month"))
+    rows = master.select(pack(S.SERIES).alias("_series"), "search_volume", index.alias(_IDX)).where(F.col(_IDX).isNotNull())
+    latest = (master if months is None else months).agg(F.max(index)).first()[0]
     y = F.col("search_volume").cast("double")
     x = F.when(y.isNotNull(), (F.col(_IDX) - F.lit(latest)).cast("double"))
     w = F.pow(F.lit(0.5), -x / half_life)
-    stats = rows.groupBy(*S.SERIES).agg(
+    stats = rows.groupBy("_series").agg(
         F.max(_IDX).alias("last_idx"),
         F.count(y).alias("n"),
         F.sum(w).alias("sw"),
@@ -60,7 +62,7 @@ def forecast_next_month(
         F.when(retired, "retired").when(n >= 3, "linear_trend_level").when(n > 0, "recent_mean").otherwise("no_history")
     )
     return stats.select(
-        *S.SERIES,
+        *unpack("_series", S.SERIES),
         _index_to_date(F.col("last_idx")).alias("last_month"),
         _index_to_date(F.lit(latest) + 1).alias("forecast_month"),
         F.when(~retired & (n > 0), F.greatest(level + F.lit(damping) * slope, F.lit(0.0))).alias("forecast_volume"),
