@@ -79,9 +79,15 @@ def impute_missing_volumes(master: DataFrame) -> DataFrame:
     the median of the same keyword at other banks of the market that month;
     the median of its keyword group in the market that month.
     """
-    rows = master.withColumn(_IDX, month_index(F.col("year"), F.col("month")))
+    # The months of a series meet by a 128-bit hash, so that only blank rows carry their descriptions through the shuffle.
+    rows = master.select(
+        F.unhex(F.md5(pack(S.SERIES))).alias("_series"),
+        month_index(F.col("year"), F.col("month")).alias(_IDX),
+        "search_volume",
+        F.when(F.col("search_volume").isNull(), F.struct(*S.KEY, "date")).alias("blank"),
+    )
     dated = F.col(_IDX).isNotNull()
-    w = Window.partitionBy(*S.SERIES).orderBy(F.col(_IDX))
+    w = Window.partitionBy("_series").orderBy(F.col(_IDX))
     point = F.when(dated & F.col("search_volume").isNotNull(), F.struct(F.col(_IDX).alias("i"), F.col("search_volume").alias("v")))
     rows = rows.withColumn(
         "before", F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -95,7 +101,11 @@ def impute_missing_volumes(master: DataFrame) -> DataFrame:
     same_group = known.groupBy(
         *[F.col(c).alias(f"g_{c}") for c in period + ["keywords_grouping"]]
     ).agg(F.percentile_approx("search_volume", 0.5).alias("group_median"))
-    blanks = rows.where(F.col("search_volume").isNull()).withColumn("kw", fold_keyword("keywords"))
+    blanks = (
+        rows.where(F.col("search_volume").isNull())
+        .select("blank.*", _IDX, "before", "after")
+        .withColumn("kw", fold_keyword("keywords"))
+    )
     kw_cond = F.lit(True)
     for c in period + ["kw"]:
         kw_cond = kw_cond & F.col(c).eqNullSafe(F.col(f"k_{c}"))

@@ -5,12 +5,15 @@ volume, a row without a month, equal volumes and a keyword of two banks.
 """
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kwledger import schema as S
 from kwledger.functions.text import loose_form
 from kwledger.plans import master_reports as M
+from kwledger.plans.models import forecast_next_month, impute_missing_volumes
 
 # country, bank, keyword, month, year, volume
 ROWS = [
@@ -151,3 +154,16 @@ def test_loose_form_joins_spellings(spark):
     texts = ["  Cafe\u0301 \u3000 Card\x1c", "CAF\u00c9\tcard", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(loose_form("t")).collect()
     assert [r[0] for r in rows] == ["cafe\u0301 card", "cafe\u0301 card", "", None]
+
+
+@pytest.mark.parametrize("report", [M.keyword_year_over_year, M.descriptor_drift, forecast_next_month, impute_missing_volumes])
+def test_a_series_is_shuffled_as_one_short_column(master, report):
+    plan = report(master)._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert dealt_by and not [keys for keys in dealt_by if "bank#" in keys or "local_bank_name#" in keys]
+
+
+def test_descriptions_with_nulls_are_told_apart(spark, master):
+    spellings = master.where("keywords = 'loan' and country = 'SG' and month is not null")
+    drifted = spellings.unionByName(spellings.withColumn("en_translations", F.lit(""))).unionByName(spellings.withColumn("en_translations", F.lit("-")))
+    same(found(M.descriptor_drift(drifted), "bank", "keywords", "country", "language", "variants", "rows"), [("A", "loan", "SG", "EN", 3, 3)])
