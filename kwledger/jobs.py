@@ -224,6 +224,7 @@ def apply_corrections(spark: SparkSession, data_dir: str, master_path: str | Non
     master_path = master_path or f"{run_dir}/master"
     plan = R.prepare(inputs)
     R.refresh(spark, inputs, master_path, run_dir, plan=plan)
+    plan = replace(plan, updates=R.staged_updates(spark, run_dir))
     return M.master_view(UP.apply_corrections(spark, plan, master_path, f"{master_path}-corrections"))
 
 

@@ -63,12 +63,13 @@ def write_aligned_master(inputs: Inputs, catalog: DataFrame, staged_path: str, m
 
 def latest_figures(updates: DataFrame) -> DataFrame:
     """The figure that counts for each delivered key: the greatest batch's, then the greatest sheet's; blanks never count."""
-    return (
-        updates.where(F.col("search_volume").isNotNull())
-        .groupBy(H.key_hash(), *S.KEY)
+    latest = (
+        H.packed_keys(updates.where(F.col("search_volume").isNotNull()))
+        .groupBy("_key")
         .agg(F.max(F.struct("batch", "sheet", "search_volume")).alias("latest"))
-        .select(*S.KEY, "latest.*")
+        .select("_key", "latest.*")
     )
+    return H.whole_keys(latest, [*S.KEY, "batch", "sheet", "search_volume"])
 
 
 def corrected_master(spark: SparkSession, master_path: str, log_path: str) -> DataFrame:
@@ -76,17 +77,16 @@ def corrected_master(spark: SparkSession, master_path: str, log_path: str) -> Da
     master = M.read_master(spark, master_path)
     if not path_exists(spark, log_path):
         return master
-    newest = (
-        spark.read.parquet(log_path)
-        .groupBy(*[F.col(c).alias(f"n_{c}") for c in S.KEY])
-        .agg(F.max(F.struct("applied_at", "new_volume")).alias("newest"))
-    )
-    return master.join(newest, H.key_match("n_"), "left").select(
-        *[
-            F.coalesce("newest.new_volume", "search_volume").alias(c) if c == "search_volume" else F.col(c)
-            for c in master.columns
-        ]
+    log = spark.read.parquet(log_path)
+    newest = H.packed_keys(log, "applied_at", "new_volume").groupBy("_key").agg(F.max(F.struct("applied_at", "new_volume")).alias("newest"))
+    # Only months with a logged figure meet the log, so all others are read without a shuffle.
+    logged = F.coalesce(H.periods_filter(touched_periods(log)), F.lit(False))
+    figures = (
+        H.packed_keys(master.where(logged))
+        .join(newest, "_key", "left")
+        .withColumn("search_volume", F.coalesce("newest.new_volume", "search_volume"))
     )
+    return master.where(~logged).unionAll(H.whole_keys(figures, master.columns))
 
 
 def apply_corrections(spark: SparkSession, plan: Prepared, master_path: str, log_path: str) -> DataFrame:
